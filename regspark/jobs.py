@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 
 from regspark.operators import approx, ingest, integrity, reports
 from regspark.operators import files as file_ops
+from regspark import schemas
+from regspark.operators.numbering import with_positions
+from regspark.plans.load import load_registry
+from regspark.plans.warehouse import Warehouse
+from regspark.session import fresh_run_folder
 from regspark.sources.tables import read_table, scan_table as _scan_table
 
 
@@ -307,3 +312,45 @@ def sample_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """About one percent of stored facility rows, drawn independently."""
     facts, _ = _stored(spark, data_dir)
     return approx.sample_rows(facts)
+
+
+# Writing jobs ---------------------------------------------------------------
+
+def reject_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine every refused data line with its reason, written as its own table."""
+    out = fresh_run_folder(spark, "rejects")
+    ingest.reject_rows(_classified(spark, data_dir)).write.parquet(out)
+    return spark.read.schema(schemas.nullable(schemas.REJECTS)).parquet(out)
+
+
+def dedup_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stored facility per distinct content, written as a new table."""
+    facts, _ = _stored(spark, data_dir)
+    out = fresh_run_folder(spark, "dedup")
+    integrity.dedup_facilities(facts).write.parquet(out)
+    return spark.read.schema(schemas.nullable(schemas.FACILITIES)).parquet(out)
+
+
+def format_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Printable listing line of every stored facility, also written as text."""
+    lines = reports.format_lines(*_stored(spark, data_dir))
+    out = fresh_run_folder(spark, "listing")
+    lines.write.parquet(out + "/table")
+    lines.select("line").write.text(out + "/text")
+    return spark.read.parquet(out + "/table")
+
+
+def rebuild_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the regions and facilities tables from all delivered lines alone."""
+    (lines,) = _tables(spark, data_dir, "registry_lines")
+    warehouse = Warehouse(spark, fresh_run_folder(spark, "rebuild"))
+    return load_registry(lines, warehouse, mode="overwrite")
+
+
+def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense object ids above the largest stored one, in (file, line) order."""
+    facts, _ = _stored(spark, data_dir)
+    start = int(facts.agg(F.coalesce(F.max("object_id"), F.lit(0)).alias("m")).first()["m"])
+    numbered = with_positions(_parsed(spark, data_dir), ["file_id", "line_no"], name="object_id",
+                              start=start)
+    return numbered.select("file_id", "line_no", "object_id")
