@@ -216,3 +216,61 @@ def load_status_by_file(files: DataFrame, log: DataFrame, keep_unlogged: bool =
               .otherwise(F.lit("never")))
     return base.select("file_id", status.alias("status"), "committed_at",
                        F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"))
+
+
+# Reference SQL (DuckDB dialect) for the views over registry_files and load_log.
+
+LATE_FILES_SQL = """
+SELECT f.file_id, f.file_name, f.snapshot_date, f.received_at,
+       CAST(FLOOR((EPOCH_US(f.received_at) - EPOCH_US(CAST(f.snapshot_date AS TIMESTAMP)))
+                  / 3600000000.0) AS BIGINT) AS lag_hours
+FROM registry_files f
+WHERE f.snapshot_date IS NOT NULL AND f.received_at IS NOT NULL
+  AND EXISTS (SELECT 1 FROM registry_files g
+              WHERE g.snapshot_date > f.snapshot_date AND g.received_at < f.received_at)
+"""
+
+LATEST_DELIVERY_PER_FILE_NAME_SQL = """
+SELECT file_name, file_id, received_at, deliveries FROM (
+  SELECT file_name, file_id, received_at, COUNT(*) OVER (PARTITION BY file_name) AS deliveries,
+         ROW_NUMBER() OVER (PARTITION BY file_name
+                            ORDER BY received_at DESC NULLS LAST, file_id DESC) AS rn
+  FROM registry_files) WHERE rn = 1
+"""
+
+LOAD_STATUS_BY_FILE_SQL = """
+WITH s AS (
+  SELECT file_id, BOOL_OR(event = 'committed') AS committed,
+         MIN(CASE WHEN event = 'committed' THEN logged_at END) AS committed_at,
+         COUNT(DISTINCT run_id) AS attempts
+  FROM load_log GROUP BY file_id),
+l AS (
+  SELECT file_id, event FROM (
+    SELECT file_id, event, ROW_NUMBER() OVER (PARTITION BY file_id
+                                              ORDER BY logged_at DESC, (event = 'failed') DESC) AS rn
+    FROM load_log) WHERE rn = 1)
+SELECT f.file_id,
+       CASE WHEN s.committed THEN 'committed' WHEN l.event IS NOT NULL THEN l.event ELSE 'never' END
+         AS status,
+       s.committed_at, COALESCE(s.attempts, 0) AS attempts
+FROM (SELECT DISTINCT file_id FROM registry_files) f
+LEFT JOIN s ON s.file_id = f.file_id LEFT JOIN l ON l.file_id = f.file_id
+"""
+
+REDELIVERED_FILES_SQL = """
+WITH firsts AS (
+  SELECT file_name, file_id AS first_file_id FROM (
+    SELECT file_name, file_id,
+           ROW_NUMBER() OVER (PARTITION BY file_name ORDER BY received_at NULLS LAST, file_id) AS rn
+    FROM registry_files) WHERE rn = 1),
+pairs AS (
+  SELECT f.file_id, p.first_file_id FROM registry_files f JOIN firsts p USING (file_name)
+  WHERE f.file_id <> p.first_file_id)
+SELECT p.file_id, p.first_file_id,
+       NOT EXISTS (
+         SELECT 1 FROM (SELECT line_no, raw FROM registry_lines WHERE file_id = p.file_id) a
+         FULL JOIN (SELECT line_no, raw FROM registry_lines WHERE file_id = p.first_file_id) b
+           ON a.line_no = b.line_no
+         WHERE a.line_no IS NULL OR b.line_no IS NULL OR a.raw <> b.raw) AS identical
+FROM pairs p
+"""

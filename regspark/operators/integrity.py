@@ -109,3 +109,60 @@ def region_key_variants(dim: DataFrame) -> DataFrame:
     shared = (keyed.groupBy("variant_key").agg(F.count_distinct("region").alias("texts"))
               .where(F.col("texts") > 1).select("variant_key"))
     return keyed.join(shared, "variant_key", "left_semi").select("variant_key", "region_id", "region")
+
+
+# Reference SQL (DuckDB dialect) stating what the checks return.
+
+def _null_sql(table: str, id_col: str, column: str) -> str:
+    return (f"SELECT '{table}' AS table_name, {id_col} AS id, '{column}' AS column_name, "
+            f"COUNT(*) AS occurrences FROM {table} WHERE {column} IS NULL GROUP BY {id_col}")
+
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    [_null_sql("facility_store", "object_id", c) for c in FACT_REQUIRED]
+    + [_null_sql("region_dim", "region_id", c) for c in DIM_REQUIRED])
+
+
+def _dup_sql(table: str, column: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, "
+            f"CAST({column} AS VARCHAR) AS value, COUNT(*) AS occurrences FROM {table} "
+            f"WHERE {column} IS NOT NULL GROUP BY {column} HAVING COUNT(*) > 1")
+
+
+CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(
+    [_dup_sql("facility_store", "object_id"), _dup_sql("region_dim", "region_id"),
+     _dup_sql("region_dim", "region")])
+
+CHECK_FOREIGN_KEY_SQL = """
+SELECT object_id, region_id FROM facility_store f
+WHERE region_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM region_dim r WHERE r.region_id = f.region_id)
+"""
+
+INTEGRITY_REPORT_SQL = f"""
+SELECT 'null_required' AS check_name, COALESCE(SUM(occurrences), 0) AS violations
+  FROM ({CHECK_NOT_NULL_SQL})
+UNION ALL SELECT 'duplicate_object_id', COUNT(*) FROM ({CHECK_UNIQUE_SQL}) WHERE column_name = 'object_id'
+UNION ALL SELECT 'duplicate_region_id', COUNT(*) FROM ({CHECK_UNIQUE_SQL}) WHERE column_name = 'region_id'
+UNION ALL SELECT 'duplicate_region_name', COUNT(*) FROM ({CHECK_UNIQUE_SQL}) WHERE column_name = 'region'
+UNION ALL SELECT 'orphan_region_id', COUNT(*) FROM ({CHECK_FOREIGN_KEY_SQL})
+UNION ALL SELECT 'null_region_id', COUNT(*) FROM facility_store WHERE region_id IS NULL
+"""
+
+DUPLICATE_FACILITY_GROUPS_SQL = """
+SELECT name, address, date, region_id, COUNT(*) AS rows, COUNT(DISTINCT object_id) AS ids,
+       MIN(object_id) AS min_object_id
+FROM facility_store GROUP BY name, address, date, region_id HAVING COUNT(*) >= 2
+"""
+
+DEDUP_FACILITIES_SQL = """
+SELECT MIN(object_id) AS object_id, name, address, date, region_id
+FROM facility_store GROUP BY name, address, date, region_id
+"""
+
+REGION_KEY_VARIANTS_SQL = """
+WITH k AS (SELECT LOWER(TRIM(REPLACE(region, '"', ''), ' ')) AS variant_key, region_id, region
+           FROM region_dim WHERE region IS NOT NULL)
+SELECT variant_key, region_id, region FROM k
+WHERE variant_key IN (SELECT variant_key FROM k GROUP BY variant_key HAVING COUNT(DISTINCT region) > 1)
+"""

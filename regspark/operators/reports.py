@@ -178,3 +178,112 @@ def incoming_vs_stored_counts(parsed: DataFrame, facts: DataFrame, dim: DataFram
     return (incoming.join(stored, "region", "full")
             .select("region", F.coalesce("incoming", F.lit(0)).cast("long").alias("incoming"),
                     F.coalesce("stored", F.lit(0)).cast("long").alias("stored")))
+
+
+# Reference SQL (DuckDB dialect) stating what the reports return, over tables
+# registered under their stored names.
+
+_JOINED_SQL = """
+  FROM facility_store f JOIN region_dim r ON f.region_id = r.region_id"""
+
+_MERGED_LABEL_SQL = """CASE WHEN r.region IN ('"Москва"', '"Московская область"')
+              THEN '"Москва и Московская область"' ELSE r.region END"""
+
+JOIN_DIMENSION_SQL = f"""
+SELECT f.object_id, f.name, f.address, f.date, f.region_id, r.region{_JOINED_SQL}
+"""
+
+COUNT_BY_GROUP_SQL = f"""
+SELECT r.region, COUNT(f.name) AS count{_JOINED_SQL}
+GROUP BY r.region
+"""
+
+SORT_BY_COUNT_SQL = f"""
+SELECT ROW_NUMBER() OVER (ORDER BY count DESC, region) AS rank, region, count
+FROM ({COUNT_BY_GROUP_SQL})
+"""
+
+TOP_K_GROUPS_SQL = f"""
+SELECT * FROM ({SORT_BY_COUNT_SQL}) WHERE rank <= 3
+"""
+
+TOP_K_SUMMARY_LINE_SQL = f"""
+SELECT COALESCE(STRING_AGG(region, ', ' ORDER BY rank), '') AS summary FROM ({TOP_K_GROUPS_SQL})
+"""
+
+_MERGED_COUNTS_SQL = f"""
+SELECT {_MERGED_LABEL_SQL} AS label, COUNT(f.name) AS value{_JOINED_SQL}
+GROUP BY 1
+"""
+
+MERGED_HISTOGRAM_SQL = f"""
+SELECT ROW_NUMBER() OVER (ORDER BY value DESC, label) AS rank,
+       label AS series, label AS category, value
+FROM ({_MERGED_COUNTS_SQL})
+"""
+
+HISTOGRAM_SHARES_SQL = f"""
+SELECT ROW_NUMBER() OVER (ORDER BY value DESC, label) AS rank, label, value,
+       CASE WHEN SUM(value) OVER () = 0 THEN 0.0
+            ELSE ((20000 * value + SUM(value) OVER ()) // (2 * SUM(value) OVER ())) / 100.0 END AS share
+FROM ({_MERGED_COUNTS_SQL})
+"""
+
+TOP_K_MERGED_SQL = f"""
+SELECT rank, category AS label, value FROM ({MERGED_HISTOGRAM_SQL}) WHERE rank <= 3
+"""
+
+AVERAGE_PER_GROUP_SQL = """
+SELECT f.n AS facilities, r.n AS regions,
+       CASE WHEN r.n = 0 THEN 0.0 ELSE ((200 * f.n + r.n) // (2 * r.n)) / 100.0 END AS average
+FROM (SELECT COUNT(*) AS n FROM facility_store) f, (SELECT COUNT(*) AS n FROM region_dim) r
+"""
+
+LIST_WITH_DIMENSION_SQL = """
+SELECT f.object_id, f.name, r.region, f.address, f.date
+FROM facility_store f LEFT JOIN region_dim r ON f.region_id = r.region_id
+"""
+
+FORMAT_LINES_SQL = """
+SELECT f.object_id,
+       CONCAT_WS(', ', COALESCE(f.name, 'null'), COALESCE(r.region, 'null'),
+                 COALESCE(f.address, 'null'), COALESCE(f.date, 'null')) AS line
+FROM facility_store f LEFT JOIN region_dim r ON f.region_id = r.region_id
+"""
+
+TOP_REGIONS_LISTING_SQL = f"""
+SELECT t.rank, f.object_id,
+       CONCAT_WS(', ', COALESCE(f.name, 'null'), r.region,
+                 COALESCE(f.address, 'null'), COALESCE(f.date, 'null')) AS line
+FROM facility_store f JOIN region_dim r ON f.region_id = r.region_id
+JOIN ({TOP_K_GROUPS_SQL}) t ON t.region = r.region
+"""
+
+REGION_COUNTS_WITH_EMPTY_SQL = """
+SELECT r.region_id, r.region, COUNT(f.object_id) AS facilities
+FROM region_dim r LEFT JOIN facility_store f ON f.region_id = r.region_id
+GROUP BY r.region_id, r.region
+"""
+
+EMPTY_REGIONS_SQL = """
+SELECT region_id, region FROM region_dim r
+WHERE NOT EXISTS (SELECT 1 FROM facility_store f WHERE f.region_id = r.region_id)
+"""
+
+MERGE_LABELS_SQL = f"""
+SELECT r.region_id, r.region, {_MERGED_LABEL_SQL} AS label FROM region_dim r
+"""
+
+SCAN_TABLE_SQL = """
+SELECT name, address, date, region_id FROM facility_store
+"""
+
+COUNT_ROWS_SQL = """
+SELECT t.table_name, t.rows,
+       (SELECT COUNT(*) FROM region_dim WHERE region = '"Москва"') AS moscow_regions
+FROM (SELECT 'registry_files' AS table_name, COUNT(*) AS rows FROM registry_files
+      UNION ALL SELECT 'registry_lines', COUNT(*) FROM registry_lines
+      UNION ALL SELECT 'region_dim', COUNT(*) FROM region_dim
+      UNION ALL SELECT 'facility_store', COUNT(*) FROM facility_store
+      UNION ALL SELECT 'load_log', COUNT(*) FROM load_log) t
+"""
