@@ -19,6 +19,7 @@ from regspark.plans.load import load_registry
 from regspark.plans.warehouse import Warehouse
 from regspark.session import fresh_run_folder
 from regspark.sources.tables import read_table, scan_table as _scan_table
+from regspark.streaming import jobs as stream_jobs
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -354,3 +355,42 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered = with_positions(_parsed(spark, data_dir), ["file_id", "line_no"], name="object_id",
                               start=start)
     return numbered.select("file_id", "line_no", "object_id")
+
+
+# Streams ----------------------------------------------------------------------
+
+def _table_stream(spark: SparkSession, data_dir: str, name: str):
+    schema = {"registry_lines": schemas.REGISTRY_LINES, "facility_store": schemas.FACILITIES,
+              "load_log": schemas.LOAD_LOG}[name]
+    return stream_jobs.read_stream(spark, data_dir, schema, file_glob=f"{name}.parquet")
+
+
+def stream_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running accepted-line counts per region over the line stream, read when it has caught up."""
+    root = fresh_run_folder(spark, "stream-regions")
+    stream_jobs.stream_line_counts(_table_stream(spark, data_dir, "registry_lines"), root,
+                                   outcomes=False)
+    return stream_jobs.current_region_counts(spark, root)
+
+
+def stream_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running validation outcome counts per file over the line stream."""
+    root = fresh_run_folder(spark, "stream-outcomes")
+    stream_jobs.stream_line_counts(_table_stream(spark, data_dir, "registry_lines"), root,
+                                   regions=False)
+    return stream_jobs.current_outcome_counts(spark, root)
+
+
+def stream_merged_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged histogram kept current over the stream of stored facts."""
+    root = fresh_run_folder(spark, "stream-histogram")
+    _, dim = _stored(spark, data_dir)
+    stream_jobs.stream_merged_histogram(_table_stream(spark, data_dir, "facility_store"), dim, root)
+    return stream_jobs.current_histogram(spark, root)
+
+
+def stream_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load state per file over the load log read as an event stream."""
+    root = fresh_run_folder(spark, "stream-status")
+    stream_jobs.stream_load_status(_table_stream(spark, data_dir, "load_log"), root)
+    return stream_jobs.current_load_status(spark, root)
