@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regspark.operators import approx, ingest, integrity, reports
+from regspark.operators import approx, entity, ingest, integrity, reports, suggest
 from regspark.operators import files as file_ops
 from regspark import schemas
 from regspark.operators.numbering import with_positions
@@ -394,3 +394,16 @@ def stream_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_run_folder(spark, "stream-status")
     stream_jobs.stream_load_status(_table_stream(spark, data_dir, "load_log"), root)
     return stream_jobs.current_load_status(spark, root)
+
+
+# Matching and suggestion --------------------------------------------------------
+
+def facility_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of stored facility records that describe the same facility."""
+    facts, _ = _stored(spark, data_dir)
+    return entity.facility_clusters(facts)
+
+
+def region_for_unresolved_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested regions for facilities whose region id is null or unknown."""
+    return suggest.suggest_regions(*_stored(spark, data_dir))
