@@ -54,19 +54,31 @@ def _best(scored: DataFrame, score: str) -> DataFrame:
 
 
 def _token_predictions(train: DataFrame, targets: DataFrame) -> DataFrame:
-    """Naive Bayes over words: ``object_id, suggested_region_id, confidence`` per target."""
-    region_sizes = train.groupBy("region_id").agg(F.count(F.lit(1)).alias("n_r"))
-    token_counts = _tokens(train).groupBy("token", "region_id").agg(F.count(F.lit(1)).alias("c"))
+    """Multinomial naive Bayes over words: ``object_id, suggested_region_id, confidence``.
+
+    A region's score is log P(r) + sum over the record's words of
+    log((c(w, r) + a) / (N_r + a V)), with N_r the region's word total and V the
+    vocabulary size. Words a region never saw add log(a / (N_r + a V)); written
+    as that term times the record's word count plus a correction for the words
+    the region did see, only regions sharing a word with the record need a row.
+    """
+    train_words = _tokens(train)
+    token_counts = train_words.groupBy("token", "region_id").agg(F.count(F.lit(1)).alias("c"))
+    region_words = train_words.groupBy("region_id").agg(F.count(F.lit(1)).alias("words"))
+    region_rows = train.groupBy("region_id").agg(F.count(F.lit(1)).alias("n_r"))
     vocabulary = token_counts.select("token").distinct().agg(F.count(F.lit(1))).scalar()
     total = train.agg(F.count(F.lit(1))).scalar()
-    sizes = broadcast_if_small(region_sizes)
-    word_score = F.log(F.col("c") + SMOOTHING) - F.log(F.col("n_r") + SMOOTHING * vocabulary)
-    evidence = (_tokens(targets).select("object_id", "token").distinct()
-                .join(token_counts, "token")
-                .join(sizes, "region_id")
-                .groupBy("object_id", F.col("region_id").alias("suggested_region_id"))
-                .agg(F.sum(word_score).alias("s"), F.first("n_r").alias("n_r")))
-    scored = evidence.withColumn("score", F.col("s") + F.log(F.col("n_r") / total))
+    sizes = broadcast_if_small(region_rows.join(region_words, "region_id"))
+    target_words = _tokens(targets).select("object_id", "token").distinct()
+    word_counts = target_words.groupBy("object_id").agg(F.count(F.lit(1)).alias("n_words"))
+    unseen = F.log(F.lit(SMOOTHING)) - F.log(F.col("words") + SMOOTHING * vocabulary)
+    evidence = (target_words.join(token_counts, "token")
+                .groupBy("object_id", "region_id")
+                .agg(F.sum(F.log(F.col("c") + SMOOTHING) - F.log(F.lit(SMOOTHING))).alias("seen")))
+    scored = (evidence.join(word_counts, "object_id").join(sizes, "region_id")
+              .select("object_id", F.col("region_id").alias("suggested_region_id"),
+                      (F.log(F.col("n_r") / total) + F.col("n_words") * unseen + F.col("seen"))
+                      .alias("score")))
     per_object = Window.partitionBy("object_id")
     posterior = scored.withColumn("p", F.exp(F.col("score") - F.max("score").over(per_object)))
     shares = posterior.withColumn("share", F.col("p") / F.sum("p").over(per_object))
