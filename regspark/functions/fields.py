@@ -20,7 +20,7 @@ the same tokenising applies. One regular expression then walks each line once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regspark.functions.codepage import has_unmapped_byte
@@ -75,6 +75,30 @@ def split_quoted_fields(rest: Column | str) -> Column:
             .otherwise(tokens))
 
 
+def with_split_fields(df: DataFrame, rest: str = "rest", out: str = "fields") -> DataFrame:
+    """``df`` with ``out`` = :func:`split_quoted_fields` of ``rest``, computed in stages.
+
+    The trimmed text, its quote parity and the tokens are separate projections,
+    which Spark keeps apart because each is used more than once; every line is
+    then trimmed, counted and matched once.
+    """
+    t, odd, tok = "_rs_trimmed", "_rs_odd", "_rs_tokens"
+    staged = df.withColumn(t, F.rtrim(F.col(rest), F.lit(",")))
+    staged = staged.withColumn(
+        odd, ((F.length(t) - F.length(F.replace(F.col(t), F.lit('"'), F.lit("")))) % 2) == 1)
+    staged = staged.withColumn(tok, F.regexp_extract_all(
+        F.concat(F.when(F.col(odd), F.lit('"')).otherwise(F.lit("")), F.col(t), F.lit(",")),
+        F.lit(_FIELD_PATTERN), 1))
+    tokens = F.col(tok)
+    unpadded = F.concat(F.array(F.substr(F.get(tokens, 0), F.lit(2))),
+                        F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))))
+    fields = (F.when(F.col(rest).isNull(), F.lit(None))
+              .when(F.col(t) == "", F.array().cast("array<string>"))
+              .when(F.col(odd), unpadded)
+              .otherwise(tokens))
+    return staged.withColumn(out, fields).drop(t, odd, tok)
+
+
 def reject_reason(line: Column | str, fields: Column | str) -> Column:
     """The first validation outcome that applies to a decoded data line, else ``ok``.
 

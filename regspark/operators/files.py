@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regspark.functions.codepage import decode_cp1251
-from regspark.functions.fields import drop_leading_field, reject_reason, split_quoted_fields
+from regspark.functions.fields import drop_leading_field, reject_reason, with_split_fields
 from regspark.functions.numeric import rounded_ratio
 from regspark.operators.sizing import broadcast_if_small, evaluate_once, materialize
 
@@ -62,7 +62,7 @@ def header_rows_in_data(lines: DataFrame, headers: DataFrame) -> DataFrame:
              .where(F.col("raw") == F.col("header_raw")))
     decoded = exact.select("file_id", "line_no", decode_cp1251("raw").alias("line"))
     rest = evaluate_once(decoded.withColumn("rest", drop_leading_field("line")))
-    split = rest.withColumn("fields", split_quoted_fields("rest"))
+    split = with_split_fields(rest, "rest", "fields")
     return split.select("file_id", "line_no", "line", reject_reason("line", "fields").alias("reason"))
 
 

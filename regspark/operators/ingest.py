@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from regspark.functions.codepage import decode_cp1251, has_unmapped_byte
 from regspark.functions.fields import (
     CITY_MARKER_PATTERN, drop_leading_field, normalize_key, reject_reason,
-    split_quoted_fields,
+    with_split_fields,
 )
 from regspark.operators.sizing import (
     DEFAULT_BROADCAST_ROWS, broadcast_if_small, evaluate_once, materialize,
@@ -47,9 +47,10 @@ def header_positions(lines: DataFrame, search_lines: int = HEADER_SEARCH_LINES)
              .groupBy("file_id").agg(F.min("line_no").alias("header_line_no")))
     early = materialize(early)
     files = lines.select("file_id").distinct()
-    pending = materialize(files.join(early, "file_id", "left_anti"))
+    pending = files.join(broadcast_if_small(early), "file_id", "left_anti")
     if pending.isEmpty():
         return early
+    pending = materialize(pending)
     late = (lines.join(broadcast_if_small(pending), "file_id", "left_semi")
             .where(nonempty)
             .groupBy("file_id").agg(F.min("line_no").alias("header_line_no")))
@@ -91,7 +92,7 @@ def split_lines(decoded: DataFrame) -> DataFrame:
     line rather than once per reference.
     """
     rest = evaluate_once(decoded.withColumn("rest", drop_leading_field("line")))
-    return rest.withColumn("fields", split_quoted_fields("rest"))
+    return with_split_fields(rest, "rest", "fields")
 
 
 def classify_lines(decoded: DataFrame) -> DataFrame:
