@@ -407,3 +407,9 @@ def facility_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_for_unresolved_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested regions for facilities whose region id is null or unknown."""
     return suggest.suggest_regions(*_stored(spark, data_dir))
+
+
+def incoming_region_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unstored incoming region spellings that match stored regions up to quotes, spaces or case."""
+    _, dim = _stored(spark, data_dir)
+    return integrity.incoming_region_variants(_parsed(spark, data_dir), dim)

@@ -166,3 +166,21 @@ WITH k AS (SELECT LOWER(TRIM(REPLACE(region, '"', ''), ' ')) AS variant_key, reg
 SELECT variant_key, region_id, region FROM k
 WHERE variant_key IN (SELECT variant_key FROM k GROUP BY variant_key HAVING COUNT(DISTINCT region) > 1)
 """
+
+
+def incoming_region_variants(parsed: DataFrame, dim: DataFrame) -> DataFrame:
+    """Incoming region texts not stored exactly, with stored regions of the same variant key.
+
+    ``region, lines, stored_region_id, stored_region``: one row per such text
+    and matching stored region, so a loader can map spellings such as
+    ``Москва`` or ``"Москва "`` to ``"Москва"`` before a load adds them.
+    """
+    stored = dim.where(F.col("region").isNotNull()).select(
+        F.col("region_id").alias("stored_region_id"), F.col("region").alias("stored_region"),
+        variant_key("region").alias("variant_key"))
+    stored = broadcast_if_small(stored)
+    incoming = parsed.groupBy("region").agg(F.count(F.lit(1)).alias("lines"))
+    unknown = incoming.join(stored.select(F.col("stored_region").alias("region")), "region", "left_anti")
+    return (unknown.withColumn("variant_key", variant_key("region"))
+            .join(stored, "variant_key")
+            .select("region", "lines", "stored_region_id", "stored_region"))
