@@ -45,12 +45,16 @@ def link_edges(facts: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``node, component``: the smallest node id reachable from each node."""
+    """``node, component``: the smallest node id reachable from each node.
+
+    Only nodes with an edge take part in the rounds; the rest are their own
+    component and are added at the end, so the rounds' work follows the
+    number of linked records, not the table size.
+    """
     edges = materialize(edges)
-    labels = materialize(
-        nodes.select(F.col("node")).distinct()
-        .join(edges.groupBy("src").agg(F.min("dst").alias("m")), F.col("node") == F.col("src"), "left")
-        .select("node", F.least("node", F.coalesce("m", "node")).alias("label")))
+    linked = edges.groupBy("src").agg(F.min("dst").alias("m"))
+    labels = materialize(linked.select(F.col("src").alias("node"),
+                                       F.least("src", "m").alias("label")))
     for _ in range(max_rounds):
         neighbour = (edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst")
                      .groupBy("src").agg(F.min("nl").alias("nl")))
@@ -64,7 +68,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
         if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
+            alone = nodes.select("node").distinct().join(labels.select("node"), "node", "left_anti")
+            return (labels.select("node", F.col("label").alias("component"))
+                    .unionByName(alone.select("node", F.col("node").alias("component"))))
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 

@@ -70,21 +70,32 @@ def region_ids(warehouse: Warehouse) -> DataFrame:
             .groupBy("region").agg(F.min("region_id").alias("region_id")))
 
 
-def append_facts(parsed: DataFrame, warehouse: Warehouse, load_id: str, mode: str = "append",
-                 order_cols: Sequence[str | Column] = ("file_id", "line_no")) -> DataFrame:
-    """Append every parsed row as a facility under its region's id, without deduplication.
+def number_rows(parsed: DataFrame, warehouse: Warehouse, mode: str = "append",
+                order_cols: Sequence[str | Column] = ("file_id", "line_no")) -> DataFrame:
+    """Parsed rows with dense ``object_id`` above the largest stored id, in ``order_cols`` order.
 
-    Regions must be inserted first. Object ids are dense above the largest
-    stored id, in ``order_cols`` order. Returns the written rows with lineage.
+    The numbering materialises the rows once; regions and facts of a load are
+    both taken from that copy, so the input is parsed a single time for them.
+    """
+    stored = warehouse.empty(schemas.FACILITIES) if mode == "overwrite" else warehouse.facilities()
+    start = 0 if mode == "overwrite" else _max_id(stored, "object_id")
+    return with_positions(parsed, list(order_cols), name="object_id", start=start)
+
+
+def append_facts(numbered: DataFrame, warehouse: Warehouse, load_id: str,
+                 mode: str = "append") -> DataFrame:
+    """Append numbered rows as facilities under their region's id, without deduplication.
+
+    Regions must be inserted first. Refuses ids that are not dense above the
+    stored ones and rows whose region text is not stored. Returns the written
+    rows with lineage.
     """
     stored = warehouse.empty(schemas.FACILITIES) if mode == "overwrite" else warehouse.facilities()
     start = 0 if mode == "overwrite" else _max_id(stored, "object_id")
-    numbered = with_positions(parsed, list(order_cols), name="object_id", start=start)
     ids = broadcast_if_small(materialize(region_ids(warehouse)))
     facts = numbered.join(ids, "region", "left").select(
         "object_id", "name", "address", "date", "region_id",
         "file_id", "line_no", "region", F.lit(load_id).alias("load_id"))
-    facts = materialize(facts)
     bounds = facts.agg(F.min("object_id").alias("lo"), F.max("object_id").alias("hi"),
                        F.count(F.lit(1)).alias("n"),
                        F.count(F.when(F.col("region_id").isNull(), F.lit(1))).alias("unresolved")).first()
@@ -113,8 +124,9 @@ def load_registry(lines: DataFrame, warehouse: Warehouse, mode: str = "append",
     headers = ingest.header_positions(lines)
     classified = ingest.classify_registry_lines(lines, headers)
     parsed = ingest.clean_rows(ingest.project_fields(classified))
-    insert_if_absent(parsed, warehouse, mode)
-    loaded = append_facts(parsed, warehouse, load_id, mode, order_cols)
+    numbered = number_rows(parsed, warehouse, mode, order_cols)
+    insert_if_absent(numbered, warehouse, mode)
+    loaded = append_facts(numbered, warehouse, load_id, mode)
     if write_rejects:
         rejects = ingest.reject_rows(classified)
         if mode == "overwrite":
@@ -179,8 +191,9 @@ def resume_registry_load(lines: DataFrame, files: DataFrame, warehouse: Warehous
     classified = ingest.classify_registry_lines(todo.select("file_id", "line_no", "raw"), headers)
     parsed = ingest.clean_rows(ingest.project_fields(classified)).join(
         broadcast_if_small(pending.select("file_id", "order_key")), "file_id")
-    insert_if_absent(parsed.drop("order_key"), warehouse)
-    loaded = append_facts(parsed, warehouse, load_id, order_cols=("order_key", "file_id", "line_no"))
+    numbered = number_rows(parsed, warehouse, order_cols=("order_key", "file_id", "line_no"))
+    insert_if_absent(numbered, warehouse)
+    loaded = append_facts(numbered, warehouse, load_id)
     warehouse.append("rejects", ingest.reject_rows(classified))
     warehouse.append("load_log", _log_events(runs, "committed", None, dt.datetime.now()))
     return loaded

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from regspark import schemas
 from regspark.functions.labels import merge_labels
 from regspark.operators import ingest, reports
-from regspark.plans.load import append_facts, insert_if_absent
+from regspark.plans.load import append_facts, insert_if_absent, number_rows
 from regspark.plans.warehouse import FACILITIES_WITH_LINEAGE, Warehouse, create_tables
 from regspark.streaming.lines import decide_batch
 
@@ -73,8 +73,9 @@ def registry_load_handler(warehouse: Warehouse, stream_root: str, prefix: str):
         load_id = f"{prefix}-{batch_id}"
         facts = warehouse.read("facilities", FACILITIES_WITH_LINEAGE)
         if facts.where(F.col("load_id") == load_id).isEmpty():
-            insert_if_absent(parsed, warehouse)
-            append_facts(parsed, warehouse, load_id)
+            numbered = number_rows(parsed, warehouse)
+            insert_if_absent(numbered, warehouse)
+            append_facts(numbered, warehouse, load_id)
         ingest.reject_rows(classified).write.mode("overwrite").parquet(
             f"{stream_root}/rejects/batch={batch_id}")
 
