@@ -167,3 +167,22 @@ def nest_by_key(rows: DataFrame, key: str = "region",
             .agg(F.array_sort(F.collect_list(F.struct(F.col("_pos"), elem.alias("_e"))))
                  .alias("_items"))
             .select(key, F.transform("_items", lambda x: x["_e"]).alias("objects"), "part"))
+
+
+def unnest_by_key(nested: DataFrame, key: str = "region") -> DataFrame:
+    """The inverse of :func:`nest_by_key`: one row per element, ``key`` plus the element's fields."""
+    return nested.select(key, "part", F.inline("objects")).drop("part")
+
+
+# Outcomes on which the registry's original loader stopped the whole import.
+ABORTING_REASONS = ("bad_encoding", "no_delimiter", "too_few_fields")
+
+
+def refuse_aborting_lines(classified: DataFrame) -> None:
+    """Raise when a data line has an outcome on which a strict import must stop."""
+    found = classified.where(F.col("reason").isin(*ABORTING_REASONS)).select("file_id", "line_no", "reason")
+    first = found.limit(1).collect()
+    if first:
+        row = first[0]
+        raise ValueError(f"strict import stopped: file {row['file_id']} line {row['line_no']} "
+                         f"is {row['reason']}")

@@ -113,17 +113,22 @@ def append_facts(numbered: DataFrame, warehouse: Warehouse, load_id: str,
 
 def load_registry(lines: DataFrame, warehouse: Warehouse, mode: str = "append",
                   load_id: str | None = None, write_rejects: bool = True,
-                  order_cols: Sequence[str | Column] = ("file_id", "line_no")) -> DataFrame:
+                  order_cols: Sequence[str | Column] = ("file_id", "line_no"),
+                  strict: bool = False) -> DataFrame:
     """Import delivered lines: new regions, then facilities, then rejected lines.
 
     ``mode='append'`` adds to the stored tables; ``mode='overwrite'`` rebuilds
-    them from these lines alone. Returns the loaded rows: ``file_id, line_no,
-    object_id, name, region, address, date, region_id``.
+    them from these lines alone. With ``strict`` a line with an unmapped byte,
+    no comma or fewer than two fields stops the import before anything is
+    written; otherwise such lines are only rejected. Returns the loaded rows:
+    ``file_id, line_no, object_id, name, region, address, date, region_id``.
     """
     load_id = load_id or uuid.uuid4().hex
     create_tables(warehouse)
     headers = ingest.header_positions(lines)
     classified = ingest.classify_registry_lines(lines, headers)
+    if strict:
+        ingest.refuse_aborting_lines(classified)
     parsed = ingest.clean_rows(ingest.project_fields(classified))
     numbered = number_rows(parsed, warehouse, mode, order_cols)
     insert_if_absent(numbered, warehouse, mode)

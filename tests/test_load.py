@@ -91,3 +91,23 @@ def test_rebuild_replaces_and_append_keeps(spark, scratch):
     assert warehouse.facilities().count() == 3 and warehouse.regions().count() == 1
     ids = [r[0] for r in warehouse.facilities().select("object_id").collect()]
     assert sorted(ids) == [1, 2, 3]
+
+
+def test_strict_import_stops_before_writing(spark, scratch):
+    warehouse = Warehouse(spark, scratch)
+    rows = _file(1, 2) + [(1, 9, b"junk")]
+    with pytest.raises(ValueError, match="no_delimiter"):
+        load_registry(_lines(spark, rows), warehouse, strict=True)
+    assert warehouse.facilities().count() == 0 and warehouse.regions().count() == 0
+    assert load_registry(_lines(spark, rows), warehouse).count() == 2
+
+
+def test_nested_lists_flatten_back(spark):
+    parsed = ingest.parse_registry_lines(_lines(spark, _file(1, 5) + _file(2, 3, region=b"Q")))
+    nested = ingest.nest_by_key(parsed, max_elements=2)
+    assert nested.where("region = 'R'").count() == 3
+    flat = ingest.unnest_by_key(nested)
+    assert sorted(tuple(r) for r in flat.collect()) == sorted(
+        tuple(r) for r in parsed.select("region", "name", "address", "date").collect())
+    firsts = {r["part"]: [o["name"] for o in r["objects"]] for r in nested.where("region = 'R'").collect()}
+    assert firsts == {1: ["n1", "n2"], 2: ["n3", "n4"], 3: ["n5"]}
