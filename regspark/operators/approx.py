@@ -7,7 +7,7 @@ instead of every distinct value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regspark.operators.integrity import CONTENT
@@ -37,11 +37,13 @@ def heavy_groups(rows: DataFrame, group: str = "region", share: float = 0.01,
     """Groups holding at least ``share`` of all rows, with their row counts.
 
     Counts are combined per task before the shuffle, so they are exact at the
-    cost of one scan; the threshold uses the exact total as a scalar subquery.
+    cost of one scan. The total is summed over the grouped counts, whose number
+    is that of the groups, so the input is read once.
     """
     counts = rows.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    return (counts.where(F.col("n") >= total * F.lit(share))
+    total = F.sum("n").over(Window.partitionBy())
+    return (counts.withColumn("total", total)
+            .where(F.col("n") >= F.col("total") * F.lit(share))
             .select(group, F.col("n").cast("double").alias(name)))
 
 

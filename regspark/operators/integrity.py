@@ -56,24 +56,29 @@ def check_foreign_key(facts: DataFrame, dim: DataFrame) -> DataFrame:
             .join(ids, "region_id", "left_anti").select("object_id", "region_id"))
 
 
+def _count(df: DataFrame) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("violations"))
+
+
 def integrity_report(facts: DataFrame, dim: DataFrame) -> DataFrame:
-    """All six checks with their number of violations, 0 when none."""
-    nulls = check_not_null(facts, dim).agg(
-        F.coalesce(F.sum("occurrences"), F.lit(0)).alias("violations"))
-    unique = check_unique(facts, dim)
+    """All six checks with their number of violations, 0 when none.
 
-    def dup(column: str, table: str) -> DataFrame:
-        return (unique.where((F.col("column_name") == column) & (F.col("table_name") == table))
-                .agg(F.count(F.lit(1)).alias("violations")))
+    Null counts are summed per task without a shuffle; each uniqueness check
+    is one aggregation of its own column.
+    """
+    def nulls_in(df: DataFrame, required: tuple[str, ...]) -> DataFrame:
+        per_row = sum((F.col(c).isNull().cast("long") for c in required), F.lit(0))
+        return df.agg(F.coalesce(F.sum(per_row), F.lit(0)).alias("violations"))
 
+    null_required = nulls_in(facts, FACT_REQUIRED).unionByName(nulls_in(dim, DIM_REQUIRED)) \
+        .agg(F.sum("violations").alias("violations"))
     parts = [
-        ("null_required", nulls),
-        ("duplicate_object_id", dup("object_id", "facility_store")),
-        ("duplicate_region_id", dup("region_id", "region_dim")),
-        ("duplicate_region_name", dup("region", "region_dim")),
-        ("orphan_region_id", check_foreign_key(facts, dim).agg(F.count(F.lit(1)).alias("violations"))),
-        ("null_region_id", facts.where(F.col("region_id").isNull())
-         .agg(F.count(F.lit(1)).alias("violations"))),
+        ("null_required", null_required),
+        ("duplicate_object_id", _count(_duplicates(facts, "facility_store", "object_id"))),
+        ("duplicate_region_id", _count(_duplicates(dim, "region_dim", "region_id"))),
+        ("duplicate_region_name", _count(_duplicates(dim, "region_dim", "region"))),
+        ("orphan_region_id", _count(check_foreign_key(facts, dim))),
+        ("null_region_id", _count(facts.where(F.col("region_id").isNull()))),
     ]
     out = None
     for name, df in parts:
