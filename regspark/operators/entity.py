@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regspark.functions.text import match_key
-from regspark.operators.sizing import materialize
+from regspark.operators.sizing import materialize, spread_small_input
 
 # Rounds allowed before giving up; star edges and pointer jumping converge in a
 # handful of rounds, so reaching this means the input is far from expected.
@@ -23,24 +23,33 @@ MAX_ROUNDS = 100
 
 
 def blocking_keys(facts: DataFrame) -> DataFrame:
-    """``object_id, key`` for every matchable record; records sharing a key link."""
-    region = F.col("region_id")
-    addr = match_key("address")
-    name = match_key("name")
-    by_address = F.when(region.isNotNull() & addr.isNotNull() & (addr != ""),
+    """``object_id, key`` for every matchable record; records sharing a key link.
+
+    The normalised texts are their own projection, so each is computed once
+    per record however often the key expressions refer to it.
+    """
+    staged = spread_small_input(facts).where(F.col("object_id").isNotNull()).select(
+        "object_id", "region_id", "date",
+        match_key("address").alias("_addr"), match_key("name").alias("_name"))
+    region, addr, name = F.col("region_id"), F.col("_addr"), F.col("_name")
+    by_address = F.when(region.isNotNull() & (addr != ""),
                         F.concat_ws("\u0001", F.lit("a"), region.cast("string"), addr))
-    by_name = F.when(region.isNotNull() & name.isNotNull() & (name != "") & F.col("date").isNotNull(),
+    by_name = F.when(region.isNotNull() & (name != "") & F.col("date").isNotNull(),
                      F.concat_ws("\u0001", F.lit("n"), region.cast("string"), name, F.col("date")))
-    keys = facts.select("object_id", F.explode(F.array_compact(F.array(by_address, by_name))).alias("key"))
-    return keys.where(F.col("object_id").isNotNull())
+    return staged.select("object_id", F.explode(F.array_compact(F.array(by_address, by_name))).alias("key"))
 
 
 def link_edges(facts: DataFrame) -> DataFrame:
-    """Undirected edges ``src, dst`` from each record to the smallest id of each of its keys."""
-    keys = blocking_keys(facts)
+    """Undirected edges ``src, dst`` from each record to the smallest id of each of its keys.
+
+    The keys are materialised once and feed both the per-key minimum and the
+    join back to it; the join is keyed by the text, and adaptive execution
+    splits a key held by very many records over several tasks.
+    """
+    keys = materialize(blocking_keys(facts))
     smallest = keys.groupBy("key").agg(F.min("object_id").alias("root"))
-    star = (keys.join(smallest, "key").where(F.col("object_id") != F.col("root"))
-            .select(F.col("object_id").alias("src"), F.col("root").alias("dst")).distinct())
+    star = materialize(keys.join(smallest, "key").where(F.col("object_id") != F.col("root"))
+                       .select(F.col("object_id").alias("src"), F.col("root").alias("dst")).distinct())
     return star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
