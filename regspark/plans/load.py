@@ -16,7 +16,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regspark import schemas
@@ -32,12 +32,21 @@ def _max_id(df: DataFrame, column: str) -> int:
     return int(df.agg(F.coalesce(F.max(column), F.lit(0)).alias("m")).first()["m"])
 
 
-def refuse_duplicate_keys(stored: DataFrame, new: DataFrame, key: str) -> None:
-    """Raise when a new key is already stored or appears twice among the new rows."""
-    clash = new.select(key).join(stored.select(key), key, "left_semi")
-    twice = new.groupBy(key).count().where(F.col("count") > 1)
-    if not clash.isEmpty() or not twice.isEmpty():
-        raise ValueError(f"refused: new {key} values collide with stored or repeated ones")
+def refuse_duplicate_keys(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> None:
+    """Raise when a new key is already stored or appears twice among the new rows (one job)."""
+    found = None
+    for key in keys:
+        clash = new.select(key).join(stored.select(key).distinct(), key, "left_semi")
+        twice = new.groupBy(key).count().where(F.col("count") > 1).select(key)
+        part = clash.unionByName(twice).select(F.lit(key).alias("key"))
+        found = part if found is None else found.unionByName(part)
+    hit = found.limit(1).collect()
+    if hit:
+        raise ValueError(f"refused: new {hit[0]['key']} values collide with stored or repeated ones")
+
+
+# New region texts per load are few; up to this many are numbered in one ordered window.
+SMALL_NUMBERING_ROWS = 100_000
 
 
 def insert_if_absent(parsed: DataFrame, warehouse: Warehouse, mode: str = "append") -> DataFrame:
@@ -51,12 +60,16 @@ def insert_if_absent(parsed: DataFrame, warehouse: Warehouse, mode: str = "appen
     stored = warehouse.empty(schemas.REGIONS) if mode == "overwrite" else warehouse.regions()
     start = 0 if mode == "overwrite" else _max_id(stored, "region_id")
     texts = parsed.select("region").distinct()
-    known = broadcast_if_small(stored.select("region").where(F.col("region").isNotNull()).distinct())
-    new_texts = texts.join(known, "region", "left_anti")
-    new = materialize(with_positions(new_texts, ["region"], name="region_id", start=start)
-                      .select("region_id", "region"))
-    refuse_duplicate_keys(stored, new, "region_id")
-    refuse_duplicate_keys(stored, new, "region")
+    known = stored.select("region").where(F.col("region").isNotNull()).distinct()
+    new_texts = materialize(texts.join(known, "region", "left_anti"))
+    if new_texts.count() <= SMALL_NUMBERING_ROWS:
+        order = Window.orderBy("region")
+        numbered = new_texts.select(
+            (F.lit(start) + F.row_number().over(order)).cast("long").alias("region_id"), "region")
+    else:
+        numbered = with_positions(new_texts, ["region"], name="region_id", start=start)
+    new = materialize(numbered.select("region_id", "region"))
+    refuse_duplicate_keys(stored, new, ["region_id", "region"])
     if mode == "overwrite":
         warehouse.overwrite("regions", new)
     else:

@@ -103,6 +103,7 @@ def create_tables(warehouse: Warehouse) -> DataFrame:
             if found.get(field.name) != field.dataType:
                 raise ValueError(f"table {table} holds {field.name} as {found.get(field.name)}, "
                                  f"declared {field.dataType.simpleString()}")
-            rows.append((table, position, field.name, field.dataType.simpleString(), field.nullable))
+            rows.append((table, position, field.name, field.dataType.simpleString().upper(),
+                         field.nullable))
     schema = "table_name string, position int, column_name string, data_type string, nullable boolean"
     return warehouse.spark.createDataFrame(rows, schema)
