@@ -111,7 +111,9 @@ def line_counts_handler(stream_root: str, regions: bool = True, outcomes: bool =
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         data = decide_batch(batch, f"{stream_root}/pending", batch_id)
-        classified = _classify(data).checkpoint(eager=True)
+        classified = _classify(data)
+        if regions and outcomes:
+            classified = classified.checkpoint(eager=True)
         if regions:
             parsed = ingest.clean_rows(ingest.project_fields(classified))
             (parsed.groupBy("region").agg(F.count(F.lit(1)).alias("lines"))

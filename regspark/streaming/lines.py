@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regspark.operators.sizing import broadcast_if_small
+
 STATE_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
     T.StructField("line_no", T.LongType()),
@@ -45,15 +47,15 @@ def decide_batch(batch: DataFrame, state_root: str, batch_id: int) -> DataFrame:
 
     Returns ``file_id, line_no, raw`` for every line known to follow a
     non-empty line of its file, among the pending lines and the new ones.
-    The result is materialised, so it can feed several writes.
+    A micro-batch can be read again from its source, so only the per-file
+    minimum (one row per file) is materialised.
     """
     spark = batch.sparkSession
     arrived = batch.select("file_id", "line_no", "raw").where(F.length("raw") > 0)
     candidates = read_state(spark, state_root, batch_id - 1).unionByName(arrived)
-    candidates = candidates.checkpoint(eager=True)
     smallest = candidates.groupBy("file_id").agg(F.min("line_no").alias("first_line_no"))
     smallest = smallest.checkpoint(eager=True)
-    keyed = candidates.join(smallest, "file_id")
+    keyed = candidates.join(broadcast_if_small(smallest), "file_id")
     pending = keyed.where(F.col("line_no") == F.col("first_line_no")).select("file_id", "line_no", "raw")
     pending.write.mode("overwrite").parquet(state_path(state_root, batch_id))
     return keyed.where(F.col("line_no") > F.col("first_line_no")).select("file_id", "line_no", "raw")
