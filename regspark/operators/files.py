@@ -218,7 +218,7 @@ def load_status_by_file(files: DataFrame, log: DataFrame, keep_unlogged: bool =
                        F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"))
 
 
-# Reference SQL (DuckDB dialect) for the views over registry_files and load_log.
+# Expected-result SQL (DuckDB dialect) for the views over registry_files and load_log.
 
 LATE_FILES_SQL = """
 SELECT f.file_id, f.file_name, f.snapshot_date, f.received_at,

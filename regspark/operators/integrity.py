@@ -116,7 +116,7 @@ def region_key_variants(dim: DataFrame) -> DataFrame:
     return keyed.join(shared, "variant_key", "left_semi").select("variant_key", "region_id", "region")
 
 
-# Reference SQL (DuckDB dialect) stating what the checks return.
+# Expected-result SQL (DuckDB dialect) stating what the checks return.
 
 def _null_sql(table: str, id_col: str, column: str) -> str:
     return (f"SELECT '{table}' AS table_name, {id_col} AS id, '{column}' AS column_name, "

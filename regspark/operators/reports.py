@@ -180,7 +180,7 @@ def incoming_vs_stored_counts(parsed: DataFrame, facts: DataFrame, dim: DataFram
                     F.coalesce("stored", F.lit(0)).cast("long").alias("stored")))
 
 
-# Reference SQL (DuckDB dialect) stating what the reports return, over tables
+# Expected-result SQL (DuckDB dialect) stating what the reports return, over tables
 # registered under their stored names.
 
 _JOINED_SQL = """

@@ -1,4 +1,4 @@
-"""Each query against reference SQL run by DuckDB over the same tables."""
+"""Each query against SQL stating its expected result, run by DuckDB over the same tables."""
 
 import os
 
@@ -53,7 +53,7 @@ def _folders():
 
 @pytest.mark.parametrize("folder", _folders(), ids=os.path.basename)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, name, folder):
+def test_query_matches_expected_sql(spark, name, folder):
     job, sql = CASES[name]
     df = job(spark, folder)
     ours = spark_rows(df)
