@@ -413,3 +413,8 @@ def incoming_region_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unstored incoming region spellings that match stored regions up to quotes, spaces or case."""
     _, dim = _stored(spark, data_dir)
     return integrity.incoming_region_variants(_parsed(spark, data_dir), dim)
+
+
+def variant_merged_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facilities per region with spelling variants of a region counted together."""
+    return reports.variant_merged_histogram(*_stored(spark, data_dir))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from regspark.functions.labels import MOSCOW_LABELS, MOSCOW_MERGED, merge_labels
 from regspark.functions.numeric import rounded_ratio
-from regspark.functions.text import format_line
+from regspark.functions.text import format_line, variant_key
 from regspark.operators.sizing import broadcast_if_small
 
 TOP_K = 3
@@ -180,6 +180,24 @@ def incoming_vs_stored_counts(parsed: DataFrame, facts: DataFrame, dim: DataFram
                     F.coalesce("stored", F.lit(0)).cast("long").alias("stored")))
 
 
+def variant_merged_histogram(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """Facilities per region with spelling variants counted together.
+
+    Stored regions whose texts differ only by quotes, surrounding spaces or
+    case (the same variant key) form one group, shown under the text of the
+    group's smallest region id. ``rank, variant_key, label, value``; value
+    counts joined facts with a name, ties ranked by label.
+    """
+    keyed = dim.where(F.col("region").isNotNull()).select(
+        "region_id", "region", variant_key("region").alias("variant_key"))
+    label = keyed.groupBy("variant_key").agg(
+        F.min_by("region", "region_id").alias("label"))
+    groups = broadcast_if_small(keyed.join(label, "variant_key").select("region_id", "variant_key", "label"))
+    counts = (counts_per_region_id(facts).join(groups, "region_id")
+              .groupBy("variant_key", "label").agg(F.sum("count").cast("long").alias("value")))
+    return _ranked(counts, "value", "label").select("rank", "variant_key", "label", "value")
+
+
 # Expected-result SQL (DuckDB dialect) stating what the reports return, over tables
 # registered under their stored names.
 
@@ -287,3 +305,13 @@ FROM (SELECT 'registry_files' AS table_name, COUNT(*) AS rows FROM registry_file
       UNION ALL SELECT 'facility_store', COUNT(*) FROM facility_store
       UNION ALL SELECT 'load_log', COUNT(*) FROM load_log) t
 """
+
+VARIANT_MERGED_HISTOGRAM_SQL = f"""
+WITH k AS (SELECT region_id, region, LOWER(TRIM(REPLACE(region, '"', ''), ' ')) AS variant_key
+           FROM region_dim WHERE region IS NOT NULL),
+g AS (SELECT variant_key, ARG_MIN(region, region_id) AS label FROM k GROUP BY variant_key),
+c AS (SELECT k.variant_key, g.label, COUNT(f.name) AS value
+      FROM facility_store f JOIN k ON f.region_id = k.region_id JOIN g USING (variant_key)
+      GROUP BY k.variant_key, g.label)
+SELECT ROW_NUMBER() OVER (ORDER BY value DESC, label) AS rank, variant_key, label, value FROM c
+"""
