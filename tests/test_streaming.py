@@ -80,3 +80,24 @@ def test_stream_load_matches_batch_load(spark, scratch, shuffled_chunks):
     per_text = loaded.groupBy("region").agg(F.countDistinct("region_id").alias("ids"))
     assert per_text.where("ids != 1").count() == 0
     assert warehouse.regions().groupBy("region").count().where("count > 1").count() == 0
+
+
+def test_replayed_batch_repeats_nothing(spark, scratch, shuffled_chunks):
+    lines, chunks = shuffled_chunks
+    warehouse = Warehouse(spark, f"{scratch}/warehouse")
+    from regspark.plans.warehouse import create_tables
+    create_tables(warehouse)
+    load = stream_jobs.registry_load_handler(warehouse, f"{scratch}/load", "stream")
+    counts = stream_jobs.line_counts_handler(f"{scratch}/counts")
+    first = spark.createDataFrame(chunks[0], lines_schema())
+    second = spark.createDataFrame(chunks[1], lines_schema())
+    for handler in (load, counts):
+        handler(first, 0)
+        handler(second, 1)
+        handler(second, 1)  # the same batch again, as after a restart
+    loaded = stream_jobs.stream_loaded_rows(warehouse)
+    assert loaded.count() == loaded.select("file_id", "line_no").distinct().count()
+    regions = stream_jobs.current_region_counts(spark, f"{scratch}/counts")
+    loaded_per_region = _rows(loaded.groupBy("region").agg(F.count(F.lit(1)).alias("lines")),
+                              ["region", "lines"])
+    assert _rows(regions, ["region", "lines"]) == loaded_per_region
