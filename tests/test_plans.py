@@ -36,3 +36,11 @@ def test_parse_reads_only_line_columns(spark, capsys):
     plan = _plan(jobs.parse_registry_lines(spark, os.path.join(data_root(), "sf0.001")), capsys)
     assert "ReadSchema: struct<file_id:bigint,line_no:bigint,raw:binary>" in plan
     assert "Generate inline" in plan
+
+
+@pytest.mark.parametrize("name", ["join_dimension", "list_with_dimension", "format_lines",
+                                  "dedup_facilities", "check_foreign_key", "parse_registry_lines",
+                                  "assign_surrogate_keys"])
+def test_fact_rows_never_funnel_into_one_partition(spark, capsys, name):
+    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")), capsys)
+    assert "SinglePartition" not in plan
