@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from regspark.operators import ingest, reports
 from regspark.plans.load import load_registry

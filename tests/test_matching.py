@@ -3,7 +3,6 @@
 import os
 import re
 
-from pyspark.sql import functions as F
 
 from regspark.operators.entity import facility_clusters
 from regspark.operators.suggest import suggest_regions, token_accuracy, _resolved
