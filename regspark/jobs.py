@@ -22,8 +22,12 @@ from regspark.sources.tables import read_table, scan_table as _scan_table
 from regspark.streaming import jobs as stream_jobs
 
 
+# Tables whose rows go through costly text work; they are spread over all cores when small.
+_TEXT_TABLES = ("registry_lines",)
+
+
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, n) for n in names]
+    return [read_table(spark, data_dir, n, spread=n in _TEXT_TABLES) for n in names]
 
 
 def _stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -400,7 +404,7 @@ def stream_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facility_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of stored facility records that describe the same facility."""
-    facts, _ = _stored(spark, data_dir)
+    facts = read_table(spark, data_dir, "facility_store", spread=True)
     return entity.facility_clusters(facts)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regspark.functions.text import match_key
-from regspark.operators.sizing import materialize, spread_small_input
+from regspark.operators.sizing import materialize
 
 # Rounds allowed before giving up; star edges and pointer jumping converge in a
 # handful of rounds, so reaching this means the input is far from expected.
@@ -28,7 +28,7 @@ def blocking_keys(facts: DataFrame) -> DataFrame:
     The normalised texts are their own projection, so each is computed once
     per record however often the key expressions refer to it.
     """
-    staged = spread_small_input(facts).where(F.col("object_id").isNotNull()).select(
+    staged = facts.where(F.col("object_id").isNotNull()).select(
         "object_id", "region_id", "date",
         match_key("address").alias("_addr"), match_key("name").alias("_name"))
     region, addr, name = F.col("region_id"), F.col("_addr"), F.col("_name")

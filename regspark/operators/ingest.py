@@ -18,7 +18,6 @@ from regspark.functions.fields import (
 )
 from regspark.operators.sizing import (
     DEFAULT_BROADCAST_ROWS, broadcast_if_small, evaluate_once, materialize,
-    spread_small_input,
 )
 
 # Header lines are looked for first among each file's leading lines; parquet
@@ -74,7 +73,7 @@ def data_lines(lines: DataFrame, headers: DataFrame | None = None,
     """
     headers = headers if headers is not None else header_positions(lines)
     h = broadcast_if_small(headers.select("file_id", "header_line_no"), max_broadcast_rows)
-    return (spread_small_input(lines).where(F.length("raw") > 0)
+    return (lines.where(F.length("raw") > 0)
             .join(h, "file_id")
             .where(F.col("line_no") > F.col("header_line_no"))
             .drop("header_line_no"))

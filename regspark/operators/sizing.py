@@ -58,6 +58,8 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     A small table stored as one parquet row group is read by a single task, and
     the costly per-line text work would then run on one core. Large inputs have
     many more splits than cores and pass through unchanged, without a shuffle.
+    Apply it to a plain scan: counting the partitions of a plan with joins
+    would run their stages.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:

@@ -25,13 +25,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of ``data_dir`` under its declared column types."""
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one table of ``data_dir`` under its declared column types.
+
+    With ``spread`` a table stored in fewer splits than the cluster has cores
+    is spread over the cores (see :func:`regspark.operators.sizing.spread_small_input`);
+    use it for tables whose rows carry costly text work.
+    """
     df = spark.read.parquet(table_path(data_dir, name))
     schema = KNOWN_SCHEMAS.get(name)
-    if schema is None:
-        return df
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    if schema is not None:
+        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    if spread:
+        from regspark.operators.sizing import spread_small_input
+        df = spread_small_input(df)
+    return df
 
 
 def scan_table(facilities: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
