@@ -1,9 +1,15 @@
-"""Run one job from the command line.
+"""Command line.
 
-    python -m regspark <job> <data folder> [--out <folder>] [--show N]
+    python -m regspark list
+    python -m regspark run <job> <data folder> [--out <folder>] [--show N]
+    python -m regspark import <warehouse> <delivered file>... [--strict]
+    python -m regspark reports <warehouse>
 
-Without ``--out`` the first rows are printed; with it the result is written as
-parquet to that folder. ``python -m regspark --list`` names the jobs.
+``run`` executes one job over a folder of registry tables; without ``--out``
+the first rows are printed, with it the result is written as parquet.
+``import`` loads delivered windows-1251 files into a warehouse and prints the
+histogram, the average and the top three, as the registry's main run does;
+``reports`` prints those three for a warehouse as it stands.
 """
 
 from __future__ import annotations
@@ -12,7 +18,10 @@ import argparse
 import inspect
 
 from regspark import jobs
+from regspark.plans.main_run import registry_main_run, registry_reports
+from regspark.plans.warehouse import Warehouse
 from regspark.session import build_session
+from regspark.sources import read_delimited_files
 
 
 def available_jobs() -> dict:
@@ -20,27 +29,47 @@ def available_jobs() -> dict:
             if fn.__module__ == jobs.__name__ and not name.startswith("_")}
 
 
+def _print_reports(df) -> None:
+    df.orderBy("report", "rank").show(1000, truncate=False)
+
+
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="regspark", description="Run a registry job.")
-    parser.add_argument("job", nargs="?")
-    parser.add_argument("data_dir", nargs="?")
-    parser.add_argument("--out")
-    parser.add_argument("--show", type=int, default=20)
-    parser.add_argument("--list", action="store_true")
+    parser = argparse.ArgumentParser(prog="regspark", description="Registry jobs on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="name the jobs")
+    run = commands.add_parser("run", help="run one job over a data folder")
+    run.add_argument("job")
+    run.add_argument("data_dir")
+    run.add_argument("--out")
+    run.add_argument("--show", type=int, default=20)
+    load = commands.add_parser("import", help="load delivered files, then print the reports")
+    load.add_argument("warehouse")
+    load.add_argument("files", nargs="+")
+    load.add_argument("--strict", action="store_true")
+    show = commands.add_parser("reports", help="print the reports of a warehouse")
+    show.add_argument("warehouse")
     args = parser.parse_args(argv)
+
     names = available_jobs()
-    if args.list or not args.job:
+    if args.command == "list":
         for name, fn in sorted(names.items()):
             print(f"{name:38s} {(fn.__doc__ or '').strip().splitlines()[0]}")
         return
-    if args.job not in names or not args.data_dir:
-        parser.error(f"unknown job or missing data folder: {args.job}")
-    spark = build_session(app_name=f"regspark-{args.job}")
-    result = names[args.job](spark, args.data_dir)
-    if args.out:
-        result.write.parquet(args.out)
+    spark = build_session(app_name=f"regspark-{args.command}")
+    if args.command == "run":
+        if args.job not in names:
+            parser.error(f"unknown job: {args.job}")
+        result = names[args.job](spark, args.data_dir)
+        if args.out:
+            result.write.parquet(args.out)
+        else:
+            result.show(args.show, truncate=False)
+    elif args.command == "import":
+        lines = read_delimited_files(spark, args.files).select("file_id", "line_no", "raw")
+        _print_reports(registry_main_run(lines, Warehouse(spark, args.warehouse), strict=args.strict))
     else:
-        result.show(args.show, truncate=False)
+        warehouse = Warehouse(spark, args.warehouse)
+        _print_reports(registry_reports(warehouse.facilities(), warehouse.regions()))
 
 
 if __name__ == "__main__":

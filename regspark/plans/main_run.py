@@ -24,9 +24,9 @@ def registry_reports(facts: DataFrame, dim: DataFrame, k: int = reports.TOP_K) -
     return histogram.unionByName(average).unionByName(top)
 
 
-def registry_main_run(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+def registry_main_run(lines: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Load ``lines`` into the warehouse, save the histogram's chart cells, return all reports."""
-    load_registry(lines, warehouse)
+    load_registry(lines, warehouse, strict=strict)
     facts, dim = warehouse.facilities(), warehouse.regions()
     reports.merged_histogram(facts, dim).write.mode("overwrite").parquet(warehouse.path("chart_cells"))
     return registry_reports(facts, dim)
