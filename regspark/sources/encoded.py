@@ -1,15 +1,10 @@
 """Delivered registry files read straight from storage as line bytes.
 
 The files are windows-1251 text, one record per physical line, ended by LF,
-CR or CRLF. They are read with the CSV reader in ISO-8859-1, which maps each
-byte to one character, with quoting switched off and a separator no text
-line holds, so that every line arrives whole as one value; re-encoding in
-ISO-8859-1 gives back its exact bytes. The result has the shape of the
-``registry_lines`` table (``file_id, line_no, raw``), so the same ingestion
-operators serve both.
-
-The CSV reader skips empty lines. Empty lines carry no data and are skipped by
-ingestion anyway, so ``line_no`` here numbers the non-empty lines of each file.
+CR or CRLF. Spark's text reader splits them into lines without decoding the
+bytes, and casting a line to binary gives back exactly those bytes; empty
+lines are kept. The result has the shape of the ``registry_lines`` table
+(``file_id, line_no, raw``), so the same ingestion operators serve both.
 """
 
 from __future__ import annotations
@@ -18,36 +13,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from regspark.operators.numbering import with_positions
 
-# A separator of four NUL characters: a delivered text line holding it would be cut.
-_NO_SEPARATOR = "\x00\x00\x00\x00"
-
 
 def read_delimited_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """``file_id, line_no, raw, file_path`` for every non-empty line of the given files.
+    """``file_id, line_no, raw, file_path`` for every physical line of the given files.
 
     ``file_id`` numbers the files by path from 1; ``line_no`` numbers each
-    file's lines in order from 1, computed without moving a file's lines to
-    one task.
+    file's lines in order from 1, empty lines included, computed without
+    moving a file's lines to one task.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    schema = T.StructType([T.StructField("line", T.StringType())])
-    text = (spark.read.schema(schema)
-            .option("encoding", "ISO-8859-1").option("sep", _NO_SEPARATOR)
-            .option("quote", "\u0000").option("escape", "\u0000").option("comment", "\u0000")
-            .option("header", "false").option("multiLine", "false")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("nullValue", None).option("emptyValue", "")
-            .option("mode", "PERMISSIVE")
-            .csv(paths))
+    text = spark.read.text(paths)
     tagged = text.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("seq"),
-        F.encode(F.coalesce("line", F.lit("")), "ISO-8859-1").alias("raw"))
+        F.col("value").cast("binary").alias("raw"))
     files = with_positions(tagged.select("file_path").distinct(), ["file_path"], name="file_id")
     numbered = with_positions(tagged, ["block_start", "seq"], ["file_path"], name="line_no")
     return (numbered.join(F.broadcast(files), "file_path")

@@ -116,3 +116,17 @@ def test_file_reader_numbers_lines_in_order(spark, scratch):
     expected = [s.encode("cp1251") for s in GOLDEN.split("\n") if s]
     assert [bytes(r["raw"]) for r in lines] == expected
     assert [r["line_no"] for r in lines] == list(range(1, len(expected) + 1))
+
+
+def test_file_reader_keeps_empty_lines_and_bytes(spark, scratch):
+    # Made-up delivered file: a blank first line, CR-only and CRLF ends, an unmapped byte.
+    lines = [b"", b"id,name,region,address,date", b"1,n,\xe3. \xcc,a,d", b"", b"2,n\x98,r,a,d"]
+    path = os.path.join(scratch, "mixed.csv")
+    with open(path, "wb") as fh:
+        fh.write(lines[0] + b"\r\n" + lines[1] + b"\r" + lines[2] + b"\n" + lines[3] + b"\r\n" + lines[4])
+    read = read_delimited_files(spark, path).orderBy("line_no").collect()
+    assert [bytes(r["raw"]) for r in read] == lines
+    assert [r["line_no"] for r in read] == [1, 2, 3, 4, 5]
+    parsed = ingest.classify_registry_lines(read_delimited_files(spark, path).select(
+        "file_id", "line_no", "raw")).collect()
+    assert sorted((r["line_no"], r["reason"]) for r in parsed) == [(3, "ok"), (5, "bad_encoding")]
