@@ -131,6 +131,7 @@ def top_k_summary_line(top: DataFrame, label: str = "region", sep: str = ", ") -
 def top_regions_listing(facts: DataFrame, dim: DataFrame, k: int = TOP_K) -> DataFrame:
     """Listing lines of every fact whose region text is among the ``k`` largest groups."""
     top = top_k_groups(count_by_group(facts, dim), k)
+    # ``top`` holds at most k rows by construction.
     ids = broadcast_if_small(dim.select("region_id", "region").join(F.broadcast(top), "region")
                              .select("region_id", "region", "rank"))
     return (facts.join(ids, "region_id", "inner")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regspark.operators.numbering import with_positions
+from regspark.operators.sizing import broadcast_if_small
 
 
 def read_delimited_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -33,5 +34,5 @@ def read_delimited_files(spark: SparkSession, paths: str | Sequence[str]) -> Dat
         F.col("value").cast("binary").alias("raw"))
     files = with_positions(tagged.select("file_path").distinct(), ["file_path"], name="file_id")
     numbered = with_positions(tagged, ["block_start", "seq"], ["file_path"], name="line_no")
-    return (numbered.join(F.broadcast(files), "file_path")
+    return (numbered.join(broadcast_if_small(files), "file_path")
             .select("file_id", "line_no", "raw", "file_path"))

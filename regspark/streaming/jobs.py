@@ -24,6 +24,7 @@ from regspark.functions.labels import merge_labels
 from regspark.operators import ingest, reports
 from regspark.plans.load import append_facts, insert_if_absent, number_rows
 from regspark.plans.warehouse import FACILITIES_WITH_LINEAGE, Warehouse, create_tables
+from regspark.operators.sizing import broadcast_if_small
 from regspark.streaming.lines import decide_batch
 
 
@@ -159,7 +160,7 @@ def stream_merged_histogram(facts: DataFrame, dim: DataFrame, stream_root: str,
     out = f"{stream_root}/histogram"
 
     def handle(counts: DataFrame, batch_id: int) -> None:
-        labelled = (counts.join(F.broadcast(dim.select("region_id", "region")), "region_id")
+        labelled = (counts.join(broadcast_if_small(dim.select("region_id", "region")), "region_id")
                     .select(merge_labels("region").alias("label"), "count")
                     .groupBy("label").agg(F.sum("count").cast("long").alias("value")))
         ranked = reports.sort_by_count(labelled, label="label", value="value")
