@@ -60,3 +60,18 @@ def test_histogram_sums_to_facts_with_a_region(spark):
     total = jobs.merged_histogram(spark, folder).agg(F.sum("value")).first()[0]
     joined = jobs.join_dimension(spark, folder).where(F.col("name").isNotNull()).count()
     assert total == joined
+
+
+def test_a_hot_group_is_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up rows: one group holds nine rows in ten.
+    df = spark.range(40000).select(
+        F.when(F.col("id") % 10 != 0, F.lit("hot")).otherwise(F.concat(F.lit("g"), (F.col("id") % 7).cast("string"))).alias("g"),
+        F.col("id").alias("k"))
+    numbered = with_positions(df, ["k"], ["g"], name="pos", partitions=8)
+    sizes = [r["n"] for r in numbered.groupBy(F.spark_partition_id().alias("p"))
+             .agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert len(sizes) >= 6 and max(sizes) <= 2 * (40000 / len(sizes))
+    hot = numbered.where("g = 'hot'").agg(F.min("pos"), F.max("pos"), F.countDistinct("pos")).first()
+    assert tuple(hot) == (1, 36000, 36000)
