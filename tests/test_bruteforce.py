@@ -173,3 +173,58 @@ def test_estimates_within_bounds(spark, model):
     assert all(rows[k] >= c for k, c in sample.items())
     size, mean = sum(sample.values()), 0.01 * len(facts)
     assert abs(size - mean) <= 4 * math.sqrt(mean) + 1
+
+
+def test_incoming_against_stored(spark, model):
+    acc, dim = model["accepted"], model["dim"]
+    incoming = Counter(r for _, _, _, _, r, _, _ in acc)
+    region_of = {d["region_id"]: d["region"] for d in dim}
+    stored = Counter(region_of[f["region_id"]] for f in model["facts"]
+                     if f["region_id"] in region_of and f["name"] is not None)
+    expected = Counter((r, incoming.get(r, 0), stored.get(r, 0)) for r in set(incoming) | set(stored))
+    assert _got(spark, model, "incoming_vs_stored_counts") == expected
+
+    def vkey(text):
+        return text.replace('"', "").strip(" ").lower()
+
+    stored_texts = {d["region"] for d in dim if d["region"] is not None}
+    variants = Counter()
+    for r, n in incoming.items():
+        if r in stored_texts:
+            continue
+        for d in dim:
+            if d["region"] is not None and vkey(d["region"]) == vkey(r):
+                variants[(r, n, d["region_id"], d["region"])] += 1
+    assert _got(spark, model, "incoming_region_variants") == variants
+
+
+def test_load_keeps_values_and_id_laws(spark, model, scratch):
+    from regspark.plans.load import load_registry
+    from regspark.plans.warehouse import Warehouse
+    from regspark.sources.tables import read_table
+
+    folder = model["folder"]
+    warehouse = Warehouse(spark, os.path.join(scratch, "warehouse"))
+    read_table(spark, folder, "region_dim").write.parquet(warehouse.path("regions"))
+    read_table(spark, folder, "facility_store").write.parquet(warehouse.path("facilities"))
+    rows = load_registry(read_table(spark, folder, "registry_lines"), warehouse).collect()
+    acc = model["accepted"]
+    assert Counter((r["file_id"], r["line_no"], r["name"], r["region"], r["address"], r["date"])
+                   for r in rows) == Counter((f, n, a, r, ad, d) for f, n, a, _, r, ad, d in acc)
+    max_object = max(f["object_id"] for f in model["facts"])
+    ids = [r["object_id"] for r in rows]
+    assert len(set(ids)) == len(ids) and min(ids) > max_object
+    stored_min = {}
+    for d in model["dim"]:
+        stored_min[d["region"]] = min(stored_min.get(d["region"], d["region_id"]), d["region_id"])
+    max_region = max(d["region_id"] for d in model["dim"])
+    new_ids = {}
+    for r in rows:
+        if r["region"] in stored_min:
+            assert r["region_id"] == stored_min[r["region"]]
+        else:
+            assert r["region_id"] > max_region
+            assert new_ids.setdefault(r["region"], r["region_id"]) == r["region_id"]
+    assert len(set(new_ids.values())) == len(new_ids)
+    assert warehouse.regions().count() == len(model["dim"]) + len(new_ids)
+    assert warehouse.facilities().count() == len(model["facts"]) + len(rows)
