@@ -101,3 +101,16 @@ def test_replayed_batch_repeats_nothing(spark, scratch, shuffled_chunks):
     loaded_per_region = _rows(loaded.groupBy("region").agg(F.count(F.lit(1)).alias("lines")),
                               ["region", "lines"])
     assert _rows(regions, ["region", "lines"]) == loaded_per_region
+
+
+def test_histogram_and_status_streams_match_batch(spark):
+    from regspark import jobs
+
+    folder = os.path.join(data_root(), "sf0.01")
+    cols = ["rank", "category", "value"]
+    assert _rows(jobs.stream_merged_histogram(spark, folder), cols) == _rows(
+        jobs.merged_histogram(spark, folder), cols)
+    status_cols = ["file_id", "status", "committed_at", "attempts"]
+    logged = {r[0] for r in spark.read.parquet(f"{folder}/load_log.parquet").select("file_id").distinct().collect()}
+    batch = jobs.load_status_by_file(spark, folder).where(F.col("file_id").isin(*logged))
+    assert _rows(jobs.stream_load_status(spark, folder), status_cols) == _rows(batch, status_cols)
