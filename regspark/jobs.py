@@ -422,3 +422,9 @@ def incoming_region_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def variant_merged_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facilities per region with spelling variants of a region counted together."""
     return reports.variant_merged_histogram(*_stored(spark, data_dir))
+
+
+def load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load run with its file, times, outcome and error message."""
+    (log,) = _tables(spark, data_dir, "load_log")
+    return file_ops.load_runs(log)

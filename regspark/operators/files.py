@@ -218,6 +218,32 @@ def load_status_by_file(files: DataFrame, log: DataFrame, keep_unlogged: bool =
                        F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"))
 
 
+def load_runs(log: DataFrame) -> DataFrame:
+    """One row per load run: its file, start, end, outcome, duration and error message.
+
+    The outcome is ``committed`` when the run logged a commit, else ``failed``
+    when it logged a failure, else ``stopped`` (started and never finished).
+    ``finished_at`` is the earliest commit, else the earliest failure; the
+    message is that of the earliest failure. Repeated log rows change nothing.
+    """
+    event = F.col("event")
+    first_failure = F.min_by(F.col("message"), F.when(event == "failed", F.col("logged_at")))
+    runs = log.groupBy("run_id").agg(
+        F.min("file_id").alias("file_id"),
+        F.min(F.when(event == "started", F.col("logged_at"))).alias("started_at"),
+        F.min(F.when(event == "committed", F.col("logged_at"))).alias("committed_at"),
+        F.min(F.when(event == "failed", F.col("logged_at"))).alias("failed_at"),
+        first_failure.alias("message"))
+    outcome = (F.when(F.col("committed_at").isNotNull(), F.lit("committed"))
+               .when(F.col("failed_at").isNotNull(), F.lit("failed"))
+               .otherwise(F.lit("stopped")))
+    finished = F.coalesce("committed_at", "failed_at")
+    seconds = F.timestamp_diff("SECOND", F.col("started_at"), finished)
+    return runs.select("run_id", "file_id", "started_at", finished.alias("finished_at"),
+                       outcome.alias("outcome"), seconds.alias("seconds"),
+                       F.when(outcome == "failed", F.col("message")).alias("message"))
+
+
 # Expected-result SQL (DuckDB dialect) for the views over registry_files and load_log.
 
 LATE_FILES_SQL = """
@@ -274,3 +300,19 @@ SELECT p.file_id, p.first_file_id,
          WHERE a.line_no IS NULL OR b.line_no IS NULL OR a.raw <> b.raw) AS identical
 FROM pairs p
 """
+
+LOAD_RUNS_SQL = """
+WITH r AS (
+  SELECT run_id, MIN(file_id) AS file_id,
+         MIN(CASE WHEN event = 'started' THEN logged_at END) AS started_at,
+         MIN(CASE WHEN event = 'committed' THEN logged_at END) AS committed_at,
+         MIN(CASE WHEN event = 'failed' THEN logged_at END) AS failed_at,
+         ARG_MIN(message, CASE WHEN event = 'failed' THEN logged_at END) AS message
+  FROM load_log GROUP BY run_id)
+SELECT run_id, file_id, started_at, COALESCE(committed_at, failed_at) AS finished_at,
+       CASE WHEN committed_at IS NOT NULL THEN 'committed'
+            WHEN failed_at IS NOT NULL THEN 'failed' ELSE 'stopped' END AS outcome,
+       DATE_DIFF('second', started_at, COALESCE(committed_at, failed_at)) AS seconds,
+       CASE WHEN committed_at IS NULL AND failed_at IS NOT NULL THEN message END AS message
+FROM r
+"""

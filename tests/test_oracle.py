@@ -41,6 +41,7 @@ CASES = {
     "load_status_by_file": (jobs.load_status_by_file, files.LOAD_STATUS_BY_FILE_SQL),
     "redelivered_files": (jobs.redelivered_files, files.REDELIVERED_FILES_SQL),
     "variant_merged_histogram": (jobs.variant_merged_histogram, reports.VARIANT_MERGED_HISTOGRAM_SQL),
+    "load_runs": (jobs.load_runs, files.LOAD_RUNS_SQL),
 }
 
 
