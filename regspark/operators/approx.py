@@ -7,10 +7,11 @@ instead of every distinct value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regspark.operators.integrity import CONTENT
+from regspark.operators.sizing import materialize
 
 # Relative standard deviations: 1% keeps every region's estimate within a few
 # percent; 0.5% for the single table-wide count.
@@ -37,13 +38,13 @@ def heavy_groups(rows: DataFrame, group: str = "region", share: float = 0.01,
     """Groups holding at least ``share`` of all rows, with their row counts.
 
     Counts are combined per task before the shuffle, so they are exact at the
-    cost of one scan. The total is summed over the grouped counts, whose number
-    is that of the groups, so the input is read once.
+    cost of one scan. They are materialised once, and the total is a scalar
+    summed over that copy, so the input is read once and no single task ever
+    holds all groups, however many distinct texts dirty data brings.
     """
-    counts = rows.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    return (counts.withColumn("total", total)
-            .where(F.col("n") >= F.col("total") * F.lit(share))
+    counts = materialize(rows.groupBy(group).agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.sum("n")).scalar()
+    return (counts.where(F.col("n") >= total * F.lit(share))
             .select(group, F.col("n").cast("double").alias(name)))
 
 
