@@ -42,20 +42,47 @@ def read_state(spark: SparkSession, state_root: str, batch_id: int) -> DataFrame
         return spark.createDataFrame([], STATE_SCHEMA)
 
 
+FINAL_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("header_line_no", T.LongType()),
+    T.StructField("batch", T.LongType()),
+])
+
+
+def read_final_headers(spark: SparkSession, state_root: str, batch_id: int) -> DataFrame:
+    """Files whose header became final in batches before ``batch_id``."""
+    try:
+        finals = spark.read.schema(FINAL_SCHEMA).parquet(f"{state_root.rstrip('/')}/final")
+    except AnalysisException:
+        return spark.createDataFrame([], FINAL_SCHEMA).drop("batch")
+    return finals.where(F.col("batch") < batch_id).select("file_id", "header_line_no")
+
+
 def decide_batch(batch: DataFrame, state_root: str, batch_id: int) -> DataFrame:
     """Data lines decided by this batch; writes the new pending state.
 
     Returns ``file_id, line_no, raw`` for every line known to follow a
     non-empty line of its file, among the pending lines and the new ones.
-    A micro-batch can be read again from its source, so only the per-file
-    minimum (one row per file) is materialised.
+    A pending line numbered 1 can never be preceded, so it is the header for
+    good: such files move to an append-only set (``final/batch=N``), written
+    once, and only files still waiting for an earlier line stay in the state
+    that each batch rewrites. A micro-batch can be read again from its
+    source, so only the per-file minimum is materialised.
     """
     spark = batch.sparkSession
     arrived = batch.select("file_id", "line_no", "raw").where(F.length("raw") > 0)
-    candidates = read_state(spark, state_root, batch_id - 1).unionByName(arrived)
+    finals = broadcast_if_small(read_final_headers(spark, state_root, batch_id))
+    settled = (arrived.join(finals, "file_id")
+               .where(F.col("line_no") > F.col("header_line_no")).select("file_id", "line_no", "raw"))
+    open_lines = arrived.join(finals, "file_id", "left_anti")
+    candidates = read_state(spark, state_root, batch_id - 1).unionByName(open_lines)
     smallest = candidates.groupBy("file_id").agg(F.min("line_no").alias("first_line_no"))
     smallest = smallest.checkpoint(eager=True)
     keyed = candidates.join(broadcast_if_small(smallest), "file_id")
     pending = keyed.where(F.col("line_no") == F.col("first_line_no")).select("file_id", "line_no", "raw")
-    pending.write.mode("overwrite").parquet(state_path(state_root, batch_id))
-    return keyed.where(F.col("line_no") > F.col("first_line_no")).select("file_id", "line_no", "raw")
+    (pending.where(F.col("line_no") == 1)
+     .select("file_id", F.col("line_no").alias("header_line_no"))
+     .write.mode("overwrite").parquet(f"{state_root.rstrip('/')}/final/batch={batch_id}"))
+    pending.where(F.col("line_no") > 1).write.mode("overwrite").parquet(state_path(state_root, batch_id))
+    decided = keyed.where(F.col("line_no") > F.col("first_line_no")).select("file_id", "line_no", "raw")
+    return decided.unionByName(settled)
