@@ -9,7 +9,10 @@ a smaller line turns up later. That pending line is the whole per-file state.
 The state lives in a folder of parquet versions, one per micro-batch
 (``<state>/batch=<id>``). Batch N reads version N-1, decides, and overwrites
 version N; a batch replayed after a restart reads the same input version and
-writes the same output, so nothing is lost or counted twice.
+writes the same output, so nothing is lost or counted twice. A pending line
+numbered 1 is the header for good; its file moves to an append-only set
+(``<state>/final/batch=<id>``, one id pair per file) that later batches read
+but never rewrite.
 """
 
 from __future__ import annotations
