@@ -428,3 +428,9 @@ def load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load run with its file, times, outcome and error message."""
     (log,) = _tables(spark, data_dir, "load_log")
     return file_ops.load_runs(log)
+
+
+def declared_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared code page of each delivered file, canonicalised, with lines holding unmapped bytes."""
+    files, lines = _tables(spark, data_dir, "registry_files", "registry_lines")
+    return file_ops.declared_encodings(files, lines)

@@ -7,7 +7,7 @@ before they meet them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regspark.functions.codepage import decode_cp1251
@@ -218,6 +218,36 @@ def load_status_by_file(files: DataFrame, log: DataFrame, keep_unlogged: bool =
                        F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"))
 
 
+# Spellings of the windows-1251 code page seen in declarations, after lower-casing and
+# removing spaces, hyphens and underscores.
+WINDOWS_1251_SPELLINGS = ("windows1251", "cp1251", "win1251", "1251", "xcp1251", "ansi1251")
+
+
+def canonical_encoding(declared: Column | str) -> Column:
+    """``windows-1251`` for any spelling of that code page, else the lower-cased declaration."""
+    col = F.col(declared) if isinstance(declared, str) else declared
+    squeezed = F.regexp_replace(F.lower(col), "[ _-]", "")
+    return F.when(squeezed.isin(*WINDOWS_1251_SPELLINGS), F.lit("windows-1251")).otherwise(
+        F.lower(F.trim(col)))
+
+
+def declared_encodings(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per delivered file: declared code page, its canonical name, lines, lines with an unmapped byte.
+
+    ``unmapped_lines`` counts lines holding byte 0x98, which windows-1251 lacks,
+    so a file declared as that code page with such lines is damaged or mislabelled.
+    Line counts are aggregated per file before meeting ``files``.
+    """
+    unmapped = F.instr(F.decode("raw", "ISO-8859-1"), "\u0098") > 0
+    per_file = lines.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(unmapped, F.lit(1))).alias("unmapped_lines"))
+    return (files.select("file_id", "encoding").join(per_file, "file_id", "left")
+            .select("file_id", "encoding", canonical_encoding("encoding").alias("canonical_encoding"),
+                    F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
+                    F.coalesce("unmapped_lines", F.lit(0)).cast("long").alias("unmapped_lines")))
+
+
 def load_runs(log: DataFrame) -> DataFrame:
     """One row per load run: its file, start, end, outcome, duration and error message.
 

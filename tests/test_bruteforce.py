@@ -228,3 +228,19 @@ def test_load_keeps_values_and_id_laws(spark, model, scratch):
     assert len(set(new_ids.values())) == len(new_ids)
     assert warehouse.regions().count() == len(model["dim"]) + len(new_ids)
     assert warehouse.facilities().count() == len(model["facts"]) + len(rows)
+
+
+def test_declared_encodings(spark, model):
+    lines = Counter(r["file_id"] for r in model["lines"])
+    unmapped = Counter(r["file_id"] for r in model["lines"] if b"\x98" in r["raw"])
+
+    def canonical(text):
+        if text is None:
+            return None
+        squeezed = re.sub("[ _-]", "", text.lower())
+        return "windows-1251" if squeezed in {"windows1251", "cp1251", "win1251", "1251", "xcp1251",
+                                              "ansi1251"} else text.strip().lower()
+
+    expected = Counter((f, r["encoding"], canonical(r["encoding"]), lines.get(f, 0), unmapped.get(f, 0))
+                       for f, r in model["files"].items())
+    assert _got(spark, model, "declared_encodings") == expected
