@@ -129,3 +129,23 @@ def test_long_line_splits_linearly(spark):
     rest = ",".join(f'"v{i}, w"' for i in range(20000))
     df = spark.createDataFrame([(rest,)], "rest string")
     assert df.select(F.size(split_quoted_fields("rest"))).first()[0] == 20000
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 10**12), st.integers(0, 10**12)), min_size=1, max_size=50),
+       st.sampled_from([1, 100]))
+def test_rounded_ratio_is_exact_half_up(spark, pairs, factor):
+    from fractions import Fraction
+
+    from regspark.functions import rounded_ratio
+
+    df = spark.createDataFrame(pairs, "a long, b long")
+    got = [r[0] for r in df.select(rounded_ratio("a", "b", factor=factor)).collect()]
+
+    def exact(a, b):
+        if b == 0:
+            return 0.0
+        q = Fraction(factor * a * 100, b)
+        return int(q + Fraction(1, 2)) / 100
+
+    assert got == [exact(a, b) for a, b in pairs]
