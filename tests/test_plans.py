@@ -44,3 +44,18 @@ def test_parse_reads_only_line_columns(spark, capsys):
 def test_fact_rows_never_funnel_into_one_partition(spark, capsys, name):
     plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")), capsys)
     assert "SinglePartition" not in plan
+
+
+def test_spreading_a_small_table_keeps_its_rows(spark):
+    from collections import Counter
+
+    from regspark.sources.tables import read_table
+
+    folder = os.path.join(data_root(), "sf0.001")
+    plain = read_table(spark, folder, "registry_lines")
+    spread = read_table(spark, folder, "registry_lines", spread=True)
+    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    def rows(df):
+        return Counter((r[0], r[1], bytes(r[2])) for r in df.collect())
+
+    assert rows(spread) == rows(plain)
