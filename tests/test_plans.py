@@ -55,6 +55,7 @@ def test_spreading_a_small_table_keeps_its_rows(spark):
     plain = read_table(spark, folder, "registry_lines")
     spread = read_table(spark, folder, "registry_lines", spread=True)
     assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
     def rows(df):
         return Counter((r[0], r[1], bytes(r[2])) for r in df.collect())
 
