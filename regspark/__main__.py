@@ -4,12 +4,14 @@
     python -m regspark run <job> <data folder> [--out <folder>] [--show N]
     python -m regspark import <warehouse> <delivered file>... [--strict]
     python -m regspark reports <warehouse>
+    python -m regspark resume <warehouse> <data folder>
 
 ``run`` executes one job over a folder of registry tables; without ``--out``
 the first rows are printed, with it the result is written as parquet.
 ``import`` loads delivered windows-1251 files into a warehouse and prints the
 histogram, the average and the top three, as the registry's main run does;
-``reports`` prints those three for a warehouse as it stands.
+``reports`` prints those three for a warehouse as it stands; ``resume`` loads
+the files of a data folder that have no committed load yet, in arrival order.
 """
 
 from __future__ import annotations
@@ -18,10 +20,11 @@ import argparse
 import inspect
 
 from regspark import jobs
+from regspark.plans.load import resume_registry_load
 from regspark.plans.main_run import registry_main_run, registry_reports
 from regspark.plans.warehouse import Warehouse
 from regspark.session import build_session
-from regspark.sources import read_delimited_files
+from regspark.sources import read_delimited_files, read_table
 
 
 def available_jobs() -> dict:
@@ -48,6 +51,9 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("--strict", action="store_true")
     show = commands.add_parser("reports", help="print the reports of a warehouse")
     show.add_argument("warehouse")
+    resume = commands.add_parser("resume", help="load the files without a committed load")
+    resume.add_argument("warehouse")
+    resume.add_argument("data_dir")
     args = parser.parse_args(argv)
 
     names = available_jobs()
@@ -67,6 +73,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "import":
         lines = read_delimited_files(spark, args.files).select("file_id", "line_no", "raw")
         _print_reports(registry_main_run(lines, Warehouse(spark, args.warehouse), strict=args.strict))
+    elif args.command == "resume":
+        warehouse = Warehouse(spark, args.warehouse)
+        loaded = resume_registry_load(read_table(spark, args.data_dir, "registry_lines", spread=True),
+                                      read_table(spark, args.data_dir, "registry_files"), warehouse)
+        loaded.groupBy("file_id").count().orderBy("file_id").show(1000, truncate=False)
     else:
         warehouse = Warehouse(spark, args.warehouse)
         _print_reports(registry_reports(warehouse.facilities(), warehouse.regions()))
