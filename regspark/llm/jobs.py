@@ -7,7 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regspark.llm import fingerprints, language_id, licenses, mixing, personal_data, secrets, token_files
+from regspark.llm import (
+    fingerprints,
+    language_id,
+    licenses,
+    mixing,
+    near_duplicates,
+    personal_data,
+    secrets,
+    token_files,
+)
 from regspark.llm.common import read_documents
 from regspark.llm.spans import span_list
 from regspark.session import fresh_run_folder
@@ -86,3 +95,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents mixed so that a source weighs the square root of its size, shuffled."""
     docs = read_documents(spark, folder)
     return mixing.mix(docs, mixing.source_rates(docs))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all documents, and the one of each that is kept."""
+    return near_duplicates.near_duplicates(read_documents(spark, folder))
