@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,38 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def ascii_lower(column: Column) -> Column:
-    """Lower-case A-Z only; every other character stays as it is."""
-    return F.translate(column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+# A-Z become a-z; ASCII characters other than letters and digits become spaces.
+_WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
+
+
+def plain_words(text: str) -> list[bytes]:
+    """The runs of letters, digits and non-ASCII characters of a text, A-Z lower-cased."""
+    return [w for w in text.encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split(b" ") if w]
+
+
+class WordHasher:
+    """64-bit hashes of words; a word that recurs is hashed once.
+
+    The table starts anew beyond ``most_words``, about 150 bytes each.
+    """
+
+    def __init__(self, most_words: int = 500_000):
+        self.known: dict[bytes, int] = {}
+        self.most_words = most_words
+
+    def __call__(self, words: list[bytes]) -> np.ndarray:
+        if len(self.known) > self.most_words:
+            self.known = {}
+        for w in set(words).difference(self.known):
+            self.known[w] = xxhash.xxh3_64_intdigest(w)
+        return np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
+
+
+def run_hashes(words: np.ndarray, run: int) -> np.ndarray:
+    """One hash for each run of ``run`` words, from the words' hashes."""
+    count = max(0, len(words) - run + 1)
+    h = np.full(count, np.uint64(run))
+    for i in range(run):
+        h = (h ^ words[i:count + i]) * np.uint64(0x9E3779B97F4A7C15)
+        h ^= h >> np.uint64(29)
+    return h

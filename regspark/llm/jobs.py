@@ -14,7 +14,9 @@ from regspark.llm import (
     mixing,
     near_duplicates,
     personal_data,
+    sampled_pieces,
     secrets,
+    text_search,
     token_files,
 )
 from regspark.llm.common import read_documents
@@ -100,3 +102,15 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents, and the one of each that is kept."""
     return near_duplicates.near_duplicates(read_documents(spark, folder))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Two different sampled SentencePiece segmentations of every document."""
+    return sampled_pieces.sample_pieces(read_documents(spark, folder), tokenizer_file("piece_bpe_32k.model"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for the whole text of every document whose id 20 divides."""
+    docs = read_documents(spark, folder)
+    queries = docs.where(F.col("doc_id") % 20 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return text_search.search(text_search.build_index(docs), queries, k=10)

@@ -88,6 +88,8 @@ class LanguageFilter:
 
     def predict(self, text: str | None, letters: np.ndarray) -> tuple[str, float, float]:
         """Language, its share of the corrected counts, and the share of n-grams it knows."""
+        if not self.languages:
+            return UNKNOWN, 0.0, 0.0
         hits, total = np.zeros(len(self.languages)), 0
         for h in gram_hashes(text or "", letters):
             a, b, c = _slots(h)

@@ -18,11 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regspark.llm.common import text_or_empty
+from regspark.llm.common import WordHasher, plain_words, run_hashes, text_or_empty
 
 RUN = 2
 SLACK = 2
@@ -47,39 +46,12 @@ NOTICES = {
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl",
 }
 
-# A-Z become a-z; ASCII characters other than letters and digits separate words.
-_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
-
-
-class RunHasher:
-    """64-bit hashes of the word runs of a text."""
-
-    def __init__(self, most_words: int = 500_000):
-        self.known: dict[bytes, int] = {}
-        self.most_words = most_words
-
-    def __call__(self, text: str) -> tuple[int, np.ndarray]:
-        """The number of words and one hash for each run of ``RUN`` words."""
-        words = text.encode("utf-8", "surrogatepass").translate(_WORDS).split(b" ")
-        words = [w for w in words if w]
-        if len(self.known) > self.most_words:
-            self.known = {}
-        for w in set(words).difference(self.known):
-            self.known[w] = xxhash.xxh3_64_intdigest(w)
-        one = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
-        h = np.zeros(max(0, len(one) - RUN + 1), np.uint64)
-        for i in range(RUN):
-            h = (h ^ one[i:len(one) - RUN + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
-            h ^= h >> np.uint64(29)
-        return len(words), h.view(np.int64)
-
-
 def template_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
     """``run, template, label, strict, at, runs``: one row per word run of each template."""
-    hasher, rows = RunHasher(), []
+    hasher, rows = WordHasher(), []
     for number, (text, label, strict) in enumerate(
             [(t, k, True) for t, k in phrases.items()] + [(t, k, False) for t, k in notices.items()]):
-        _, runs = hasher(text)
+        runs = run_hashes(hasher(plain_words(text)), RUN).view(np.int64)
         if not 1 <= len(runs) <= 63:
             raise ValueError(f"a template has 2 to 64 words: {text}")
         rows += [(int(h), number, label, strict, at, len(runs)) for at, h in enumerate(runs)]
@@ -94,13 +66,14 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     where a template starts, counted from 0, and the share of it that is there.
     """
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher = RunHasher()
+        hasher = WordHasher()
         for batch in batches:
             held, size = [], 0
             for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"]):
-                n_words, h = hasher(text)
+                words = hasher(plain_words(text))
+                h = run_hashes(words, RUN).view(np.int64)
                 # One more row for each document keeps those without any hit.
-                held.append((row, doc_id, n_words, np.arange(NO_PLACE, len(h)), [0], h))
+                held.append((row, doc_id, len(words), np.arange(NO_PLACE, len(h)), [0], h))
                 size += len(h) + 1
                 if size >= ROWS_OUT:
                     yield table(held)

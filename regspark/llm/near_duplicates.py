@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regspark.llm.common import staged, text_or_empty
+from regspark.llm.common import WordHasher, run_hashes, staged, text_or_empty
 from regspark.operators.components import component_labels
 from regspark.operators.sizing import broadcast_if_small
 
@@ -41,32 +41,14 @@ LEAST_PERCENT = 75
 ROWS, BANDS, LOW_BITS = 5, 40, 2
 # Standard deviations that a signature's estimate may lie below the limit.
 MARGIN = 4.5
-CACHED_WORDS = 500_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Shingler:
-    """The distinct hashes of a text's word runs; words keep the hash they once got."""
-
-    def __init__(self):
-        self.known: dict[bytes, int] = {}
-
-    def __call__(self, text: str) -> np.ndarray:
-        # Bytes split at the six ASCII white-space characters and lower-case A-Z only.
-        words = text.encode("utf-8", "surrogatepass").lower().split()
-        if not words:
-            return np.zeros(0, np.uint64)
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        for w in set(words).difference(self.known):
-            self.known[w] = xxhash.xxh3_64_intdigest(w)
-        one = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
-        run = min(WORDS, len(one))
-        h = np.full(len(one) - run + 1, np.uint64(run))
-        for i in range(run):
-            h = (h ^ one[i:len(one) - run + 1 + i]) * _MIX
-            h ^= h >> np.uint64(29)
-        return np.unique(h)
+def shingle_set(text: str, hasher: WordHasher) -> np.ndarray:
+    """The distinct hashes of a text's word runs."""
+    # Bytes split at the six ASCII white-space characters and lower-case A-Z only.
+    words = hasher(text.encode("utf-8", "surrogatepass").lower().split())
+    return np.unique(run_hashes(words, min(WORDS, max(1, len(words)))))
 
 
 def _factors(count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,29 +77,30 @@ def pack_low_bits(least: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, digest, bands, signature`` for every row of ``docs``."""
+    """``doc_id, text_key, n_shingles, digest, bands, signature`` for every row of ``docs``."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingles, factors = Shingler(), _factors(ROWS * BANDS)
+        hasher, factors = WordHasher(), _factors(ROWS * BANDS)
         seeds = np.arange(BANDS, dtype=np.uint64) * _MIX
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                found = shingles(text)
+            for doc_id, key, text in zip(batch["doc_id"], batch["text_key"], batch["text"]):
+                found = shingle_set(text, hasher)
                 if not len(found):
-                    rows.append((doc_id, 0, None, None, None))
+                    rows.append((doc_id, key, 0, None, None, None))
                     continue
                 least = minima(found, factors)
                 keys = seeds.copy()
                 for i in range(ROWS):
                     keys = (keys ^ least[i::ROWS]) * _MIX
                     keys ^= keys >> np.uint64(31)
-                rows.append((doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()),
+                rows.append((doc_id, key, len(found), xxhash.xxh3_128_digest(found.tobytes()),
                              keys.view(np.int64), pack_low_bits(least)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "bands", "signature"]).astype(
-                {"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "n_shingles", "digest", "bands",
+                                              "signature"]).astype({"doc_id": "Int64"})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")).mapInPandas(
-        sign, "doc_id long, n_shingles long, digest binary, bands array<long>, signature array<long>")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
+                       text_or_empty().alias("text")).mapInPandas(
+        sign, "doc_id long, text_key long, n_shingles long, digest binary, bands array<long>, signature array<long>")
 
 
 def estimated_similarity(a: Column, b: Column) -> Column:
@@ -159,12 +142,12 @@ def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingles = Shingler()
+        hasher = WordHasher()
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
                 yield pd.DataFrame({"doc_id": part["doc_id"],
-                                    "shingles": [shingles(t).view(np.int64) for t in part["text"]]})
+                                    "shingles": [shingle_set(t, hasher).view(np.int64) for t in part["text"]]})
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     full = (docs.select("doc_id", text_or_empty().alias("text"))
@@ -192,11 +175,11 @@ def _hub_pairs(crowded: DataFrame, links: DataFrame, components: DataFrame) -> D
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (doc_id, text).
+    """``doc_id, n_shingles, component_id, kept, text_key`` for every row of ``docs`` (doc_id, text).
 
     ``component_id`` is the smallest id that a document reaches over links, and
     ``kept`` tells whether that is the document itself. A row without an id is
-    kept, with no component.
+    kept, with no component. ``text_key`` is Spark's ``xxhash64`` of the text.
     """
     rows = staged(signatures(docs), "signatures")
     with_set = rows.where("n_shingles > 0 and doc_id is not null")
@@ -225,5 +208,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         components = component_labels(links)
     return (rows.join(members.select("doc_id", "digest", "class_id").distinct(), ["doc_id", "digest"], "left")
             .join(components, F.col("class_id") == F.col("node"), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+            .select("doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id"),
+                    "text_key")
+            .select("doc_id", "n_shingles", "component_id",
+                    F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"), "text_key"))
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, all columns as they were.
+
+    Of rows that repeat an id and text one stays as well. Rows without an id stay.
+    """
+    judged = staged(near_duplicates(docs), "near-duplicates")
+    keys = ["doc_id", "text_key"]
+    dropped = broadcast_if_small(judged.where("not kept").select(*keys).distinct())
+    repeated = broadcast_if_small(judged.where("kept and doc_id is not null").groupBy(*keys).count()
+                                  .where("count > 1").select(*keys))
+    left = docs.withColumn("text_key", F.xxhash64("text")).join(dropped, keys, "left_anti")
+    return (left.join(repeated, keys, "left_anti")
+            .unionByName(left.join(repeated, keys, "left_semi").dropDuplicates(keys))
+            .select(*docs.columns))
