@@ -25,6 +25,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,8 +36,8 @@ from pyspark.sql import functions as F
 from regspark.llm.common import text_or_empty
 
 NO_DOC_ID = -(2**63)
-# Words kept by a task's encoder before it starts a new table; about 200 bytes each.
-CACHED_WORDS = 800_000
+# Words kept by a worker's encoder before it starts a new table; about 200 bytes each.
+CACHED_WORDS = 1_400_000
 READ_ROWS = 20_000
 
 
@@ -84,6 +85,12 @@ class WordEncoder:
         return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str, id_type: str, by_word: bool) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, with the words they have seen."""
+    return WordEncoder(path, id_type, by_word)
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                       by_word: bool = True) -> DataFrame:
     """Encode ``docs`` (doc_id, text) into ``folder`` and return its table of parts.
@@ -97,7 +104,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
 
         wide = max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1) > 2**16
         id_type = "<u4" if wide else "<u2"
-        encoder = WordEncoder(tokenizer, id_type, by_word)
+        encoder = _encoder(tokenizer, id_type, by_word)
         end = np.array([end_id], id_type).tobytes()
         store, root = _store(folder)
         store.create_dir(root, recursive=True)
