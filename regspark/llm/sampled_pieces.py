@@ -26,6 +26,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -299,6 +300,12 @@ def _log_inclusion(gap: float) -> float:
     return float(np.log(-np.expm1(-np.exp(min(gap, 700.0))))) if gap < 4 else 0.0
 
 
+@lru_cache(maxsize=1)
+def _vocabulary(path: str) -> Vocabulary:
+    """One vocabulary for all tasks of a Python worker."""
+    return Vocabulary(path)
+
+
 def sample_pieces(docs: DataFrame, model: str, k: int = 2, seed: int = 0) -> DataFrame:
     """``doc_id, sample, ids, log_p, log_inclusion, restored``: up to ``k`` rows for each row of ``docs``.
 
@@ -306,7 +313,7 @@ def sample_pieces(docs: DataFrame, model: str, k: int = 2, seed: int = 0) -> Dat
     the path of a SentencePiece model that every executor can open.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = Vocabulary(model)
+        vocabulary = _vocabulary(model)
         sampler = Sampler(vocabulary, k)
         for batch in batches:
             texts = batch["text"].fillna("").tolist()
