@@ -366,7 +366,7 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def _table_stream(spark: SparkSession, data_dir: str, name: str):
     schema = {"registry_lines": schemas.REGISTRY_LINES, "facility_store": schemas.FACILITIES,
               "load_log": schemas.LOAD_LOG}[name]
-    return stream_jobs.read_stream(spark, data_dir, schema, file_glob=f"{name}.parquet")
+    return stream_jobs.read_table_stream(spark, data_dir, name, schema)
 
 
 def stream_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:

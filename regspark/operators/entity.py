@@ -3,10 +3,8 @@
 Two records link when they share a region and either a normalised address or
 a normalised name with the same date. Each shared key links its records to the
 key's smallest id only (a star), never all pairs, so a key held by millions of
-records still adds one edge per record. Connected components are then found by
-min-label propagation with pointer jumping: every round each node takes the
-smallest label among itself and its neighbours, then the label of that label.
-Each round is checkpointed, and the loop ends when no label changes.
+records still adds one edge per record. The clusters are the connected
+components of these links.
 """
 
 from __future__ import annotations
@@ -15,13 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regspark.functions.text import match_key
+from regspark.operators.components import component_labels
 from regspark.operators.sizing import materialize
 
-# Rounds allowed before giving up; star edges and pointer jumping converge in a
-# handful of rounds, so reaching this means the input is far from expected.
-MAX_ROUNDS = 100
-
-
 def blocking_keys(facts: DataFrame) -> DataFrame:
     """``object_id, key`` for every matchable record; records sharing a key link.
 
@@ -33,14 +27,16 @@ def blocking_keys(facts: DataFrame) -> DataFrame:
         match_key("address").alias("_addr"), match_key("name").alias("_name"))
     region, addr, name = F.col("region_id"), F.col("_addr"), F.col("_name")
     by_address = F.when(region.isNotNull() & (addr != ""),
-                        F.concat_ws("\u0001", F.lit("a"), region.cast("string"), addr))
+                        F.struct(F.lit("address").alias("kind"), region.alias("region_id"), addr.alias("text"),
+                                 F.lit(None).cast("string").alias("date")))
     by_name = F.when(region.isNotNull() & (name != "") & F.col("date").isNotNull(),
-                     F.concat_ws("\u0001", F.lit("n"), region.cast("string"), name, F.col("date")))
+                     F.struct(F.lit("name").alias("kind"), region.alias("region_id"), name.alias("text"),
+                              F.col("date").alias("date")))
     return staged.select("object_id", F.explode(F.array_compact(F.array(by_address, by_name))).alias("key"))
 
 
 def link_edges(facts: DataFrame) -> DataFrame:
-    """Undirected edges ``src, dst`` from each record to the smallest id of each of its keys.
+    """Edges ``src, dst`` from each record to the smallest id of each of its keys.
 
     The keys are materialised once and feed both the per-key minimum and the
     join back to it; the join is keyed by the text, and adaptive execution
@@ -48,43 +44,13 @@ def link_edges(facts: DataFrame) -> DataFrame:
     """
     keys = materialize(blocking_keys(facts))
     smallest = keys.groupBy("key").agg(F.min("object_id").alias("root"))
-    star = materialize(keys.join(smallest, "key").where(F.col("object_id") != F.col("root"))
-                       .select(F.col("object_id").alias("src"), F.col("root").alias("dst")).distinct())
-    return star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``node, component``: the smallest node id reachable from each node.
-
-    Only nodes with an edge take part in the rounds; the rest are their own
-    component and are added at the end, so the rounds' work follows the
-    number of linked records, not the table size.
-    """
-    edges = materialize(edges)
-    linked = edges.groupBy("src").agg(F.min("dst").alias("m"))
-    labels = materialize(linked.select(F.col("src").alias("node"),
-                                       F.least("src", "m").alias("label")))
-    for _ in range(max_rounds):
-        neighbour = (edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst")
-                     .groupBy("src").agg(F.min("nl").alias("nl")))
-        stepped = (labels.join(neighbour, F.col("node") == F.col("src"), "left")
-                   .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (stepped.join(stepped.select(F.col("node").alias("l_node"), F.col("label").alias("ll")),
-                               F.col("label") == F.col("l_node"), "left")
-                  .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        jumped = materialize(jumped)
-        changed = (jumped.join(labels.select("node", F.col("label").alias("old")), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            alone = nodes.select("node").distinct().join(labels.select("node"), "node", "left_anti")
-            return (labels.select("node", F.col("label").alias("component"))
-                    .unionByName(alone.select("node", F.col("node").alias("component"))))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    return (keys.join(smallest, "key").where(F.col("object_id") != F.col("root"))
+            .select(F.col("object_id").alias("src"), F.col("root").alias("dst")).distinct())
 
 
 def facility_clusters(facts: DataFrame) -> DataFrame:
     """``object_id, cluster_id``: one row per distinct id, cluster = smallest id of its component."""
-    nodes = facts.where(F.col("object_id").isNotNull()).select(F.col("object_id").alias("node"))
-    components = connected_components(nodes, link_edges(facts))
-    return components.select(F.col("node").alias("object_id"), F.col("component").alias("cluster_id"))
+    ids = facts.where(F.col("object_id").isNotNull()).select("object_id").distinct()
+    labels = component_labels(link_edges(facts))
+    return (ids.join(labels, F.col("object_id") == F.col("node"), "left")
+            .select("object_id", F.coalesce("component", "object_id").alias("cluster_id")))

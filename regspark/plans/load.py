@@ -114,7 +114,9 @@ def append_facts(numbered: DataFrame, warehouse: Warehouse, load_id: str,
                        F.count(F.lit(1)).alias("n"),
                        F.count(F.when(F.col("region_id").isNull(), F.lit(1))).alias("unresolved")).first()
     if bounds["n"] and (bounds["lo"] != start + 1 or bounds["hi"] - bounds["lo"] + 1 != bounds["n"]):
-        raise ValueError("refused: new object ids are not unique above the stored ones")
+        raise ValueError("refused: new object ids are not dense above the stored ones")
+    if not facts.groupBy("object_id").count().where("count > 1").isEmpty():
+        raise ValueError("refused: new object ids repeat")
     if bounds["unresolved"]:
         raise ValueError("refused: facilities without a stored region; insert regions first")
     if mode == "overwrite":
@@ -155,6 +157,10 @@ def load_registry(lines: DataFrame, warehouse: Warehouse, mode: str = "append",
     return loaded
 
 
+# Message of a 'started' event, before the load's id.
+STARTED_BY = "load "
+
+
 def _log_events(files: DataFrame, event: str, message: str | None, at: dt.datetime) -> DataFrame:
     return files.select(F.col("run_id").cast("long"), F.col("file_id").cast("long"),
                         F.lit(event).alias("event"),
@@ -163,11 +169,19 @@ def _log_events(files: DataFrame, event: str, message: str | None, at: dt.dateti
 
 
 def committed_files(warehouse: Warehouse) -> DataFrame:
-    """Files with a committed load: by the log, or by facts whose log entry was lost."""
+    """Files with a committed load: by the log, or by facts whose log entry was lost.
+
+    Facts count for a file only if the log says that their load was started for
+    it; other imports number their files on their own.
+    """
     log = warehouse.read("load_log")
     by_log = log.where(F.col("event") == "committed").select("file_id").distinct()
+    started = (log.where(F.col("event") == "started")
+               .select("file_id", F.col("message").alias("started_by")).distinct())
     by_facts = (warehouse.read("facilities", FACILITIES_WITH_LINEAGE)
-                .where(F.col("load_id").isNotNull()).select("file_id").distinct())
+                .where(F.col("load_id").isNotNull()).select("file_id", "load_id").distinct()
+                .withColumn("started_by", F.concat(F.lit(STARTED_BY), "load_id"))
+                .join(started, ["file_id", "started_by"], "left_semi").select("file_id").distinct())
     return by_log.unionByName(by_facts).distinct()
 
 
@@ -175,14 +189,15 @@ def resume_registry_load(lines: DataFrame, files: DataFrame, warehouse: Warehous
                          load_id: str | None = None) -> DataFrame:
     """Load the files that have no committed load yet, in arrival order, each at most once.
 
-    The log gets a 'started' event per file, then the facts of all pending
-    files are written in one job (all or none), then a 'committed' event per
+    The log gets a 'started' event per file, then come the rejected lines, then the
+    facts of all pending files in one job (all or none), then a 'committed' event per
     file. A stop between the facts and the log is repaired on the next run:
     files whose facts are stored count as committed and get their event.
     """
     load_id = load_id or uuid.uuid4().hex
     create_tables(warehouse)
     warehouse.create_table("load_log", schemas.LOAD_LOG)
+    warehouse.create_table("rejects", schemas.REJECTS)
     log = warehouse.read("load_log")
     by_log = log.where(F.col("event") == "committed").select("file_id").distinct()
     done = materialize(committed_files(warehouse))
@@ -204,15 +219,18 @@ def resume_registry_load(lines: DataFrame, files: DataFrame, warehouse: Warehous
         return warehouse.loaded_rows(load_id)
     runs = materialize(with_positions(pending, ["order_key"], name="run_id",
                                       start=_max_id(warehouse.read("load_log"), "run_id")))
-    warehouse.append("load_log", _log_events(runs, "started", f"load {load_id}", dt.datetime.now()))
+    warehouse.append("load_log", _log_events(runs, "started", f"{STARTED_BY}{load_id}", dt.datetime.now()))
     todo = lines.join(broadcast_if_small(pending.select("file_id", "order_key")), "file_id")
     headers = ingest.header_positions(todo.select("file_id", "line_no", "raw"))
     classified = ingest.classify_registry_lines(todo.select("file_id", "line_no", "raw"), headers)
     parsed = ingest.clean_rows(ingest.project_fields(classified)).join(
         broadcast_if_small(pending.select("file_id", "order_key")), "file_id")
     numbered = number_rows(parsed, warehouse, order_cols=("order_key", "file_id", "line_no"))
+    # Rejects first: once a file's facts are stored it counts as done. Those that a
+    # stopped run has written already are not written again.
+    written = warehouse.read("rejects").select("file_id", "line_no").distinct()
+    warehouse.append("rejects", ingest.reject_rows(classified).join(written, ["file_id", "line_no"], "left_anti"))
     insert_if_absent(numbered, warehouse)
     loaded = append_facts(numbered, warehouse, load_id)
-    warehouse.append("rejects", ingest.reject_rows(classified))
     warehouse.append("load_log", _log_events(runs, "committed", None, dt.datetime.now()))
     return loaded

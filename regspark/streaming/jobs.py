@@ -11,6 +11,7 @@ small partial aggregates.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -39,6 +40,14 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glo
     return reader.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType) -> DataFrame:
+    """A table of a data folder as a stream, whether it is one file or a folder of part files.
+
+    The last letter is written as a pattern: Spark then accepts a single file too.
+    """
+    return read_stream(spark, f"{folder}/{table}.parque[t]", schema)
+
+
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                 available_now: bool = True) -> StreamingQuery:
     """Run ``handler`` on every micro-batch; with ``available_now`` process what exists and stop."""
@@ -64,6 +73,17 @@ def _classify(data: DataFrame) -> DataFrame:
 
 # Registry load ---------------------------------------------------------------
 
+def stream_identity(spark: SparkSession, stream_root: str) -> str:
+    """The stream's own id, drawn once and stored below its root.
+
+    Batch numbers start at 0 for every stream, so they name a load only together
+    with the stream that they belong to.
+    """
+    path = f"{stream_root}/identity"
+    spark.range(1).select(F.lit(uuid.uuid4().hex).alias("id")).write.mode("ignore").parquet(path)
+    return spark.read.parquet(path).first()["id"]
+
+
 def registry_load_handler(warehouse: Warehouse, stream_root: str, prefix: str):
     """foreachBatch handler that loads each batch's decided data lines into ``warehouse``."""
 
@@ -87,12 +107,13 @@ def stream_registry_load(lines: DataFrame, warehouse: Warehouse, stream_root: st
                          available_now: bool = True) -> StreamingQuery:
     """Load arriving registry lines continuously into the warehouse tables."""
     create_tables(warehouse)
-    handler = registry_load_handler(warehouse, stream_root, "stream")
+    handler = registry_load_handler(
+        warehouse, stream_root, f"stream-{stream_identity(warehouse.spark, stream_root)}")
     return run_batches(lines, handler, f"{stream_root}/checkpoint", available_now)
 
 
 def stream_loaded_rows(warehouse: Warehouse, prefix: str = "stream") -> DataFrame:
-    """Rows loaded so far by a stream: ``file_id, line_no, object_id, name, region, address, date, region_id``."""
+    """Rows loaded so far by streams, or by the one whose load ids start with ``prefix``: ``file_id, line_no, object_id, name, region, address, date, region_id``."""
     rows = warehouse.read("facilities", FACILITIES_WITH_LINEAGE)
     return rows.where(F.col("load_id").startswith(prefix + "-")).select(
         "file_id", "line_no", "object_id", "name", "region", "address", "date", "region_id")
@@ -153,7 +174,8 @@ def stream_merged_histogram(facts: DataFrame, dim: DataFrame, stream_root: str,
 
     The stream counts names per region id in Spark's state store (one row per
     id); each trigger joins the complete per-id counts to the fixed regions,
-    merges labels, ranks them and replaces the current histogram.
+    merges labels, ranks them and writes the histogram as that of its batch, so a
+    reader finds the one before until the new one is there.
     """
     per_id = (facts.where(F.col("region_id").isNotNull())
               .groupBy("region_id").agg(F.count("name").alias("count")))
@@ -165,7 +187,7 @@ def stream_merged_histogram(facts: DataFrame, dim: DataFrame, stream_root: str,
                     .groupBy("label").agg(F.sum("count").cast("long").alias("value")))
         ranked = reports.sort_by_count(labelled, label="label", value="value")
         ranked.select("rank", F.col("label").alias("category"), "value").write.mode(
-            "overwrite").parquet(out)
+            "overwrite").parquet(f"{out}/batch={batch_id}")
 
     writer = (per_id.writeStream.outputMode("complete").foreachBatch(handle)
               .option("checkpointLocation", f"{stream_root}/checkpoint"))
@@ -176,8 +198,16 @@ def stream_merged_histogram(facts: DataFrame, dim: DataFrame, stream_root: str,
     return query
 
 
+HISTOGRAM = T.StructType([
+    T.StructField("rank", T.LongType()), T.StructField("category", T.StringType()),
+    T.StructField("value", T.LongType()), T.StructField("batch", T.LongType())])
+
+
 def current_histogram(spark: SparkSession, stream_root: str) -> DataFrame:
-    return spark.read.parquet(f"{stream_root}/histogram")
+    """The histogram of the last batch; no rows before the first one."""
+    batches = _parts(spark, f"{stream_root}/histogram", HISTOGRAM)
+    last = batches.agg(F.max("batch").alias("last")).first()["last"]
+    return batches.where(F.col("batch") == F.lit(last).cast("long")).drop("batch")
 
 
 # Load status over arriving log events --------------------------------------------

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regspark import schemas
 from regspark.operators import ingest
+from regspark.plans import load
 from regspark.plans.load import (
     append_facts, insert_if_absent, load_registry, number_rows, resume_registry_load,
 )
@@ -65,6 +66,9 @@ def test_stop_between_facts_and_log_is_repaired(spark, scratch):
     numbered = number_rows(parsed, warehouse)
     insert_if_absent(numbered, warehouse)
     append_facts(numbered, warehouse, "interrupted")
+    warehouse.append("load_log", spark.createDataFrame(
+        [(9, 2, "started", dt.datetime(2024, 1, 1), "load interrupted")],
+        "run_id long, file_id long, event string, logged_at timestamp_ntz, message string"))
     assert resume_registry_load(lines, files, warehouse).count() == 0
     assert warehouse.facilities().count() == 2
     committed = warehouse.read("load_log").where("event = 'committed' and file_id = 2").count()
@@ -111,3 +115,36 @@ def test_nested_lists_flatten_back(spark):
         tuple(r) for r in parsed.select("region", "name", "address", "date").collect())
     firsts = {r["part"]: [o["name"] for o in r["objects"]] for r in nested.where("region = 'R'").collect()}
     assert firsts == {1: ["n1", "n2"], 2: ["n3", "n4"], 3: ["n5"]}
+
+
+def test_repeated_object_ids_are_refused(spark, scratch):
+    warehouse = Warehouse(spark, scratch)
+    parsed = spark.createDataFrame([(1, n, f"n{n}", "R", "a", "d") for n in range(3)],
+                                   "file_id long, line_no long, name string, region string, address string, date string")
+    insert_if_absent(parsed, warehouse)
+    twice = parsed.withColumn("object_id", F.when(F.col("line_no") < 2, 1).otherwise(3).cast("long"))
+    with pytest.raises(ValueError, match="repeat"):
+        append_facts(twice, warehouse, "x")
+
+
+def test_resume_after_a_plain_import_skips_no_file(spark, scratch):
+    warehouse = Warehouse(spark, scratch)
+    load_registry(_lines(spark, _file(1, 2)), warehouse)  # numbers its files on its own
+    resume_registry_load(_lines(spark, _file(1, 3)), _files(spark, [1]), warehouse)
+    assert warehouse.facilities().count() == 5
+
+
+def test_a_stop_before_the_facts_repeats_no_reject(spark, scratch, monkeypatch):
+    warehouse = Warehouse(spark, scratch)
+    lines = _lines(spark, [*_file(1, 2), (1, 9, b"no delimiter")])
+
+    def stopped(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(load, "append_facts", stopped)
+    with pytest.raises(RuntimeError):
+        resume_registry_load(lines, _files(spark, [1]), warehouse)
+    monkeypatch.undo()
+    resume_registry_load(lines, _files(spark, [1]), warehouse)
+    assert warehouse.facilities().count() == 2
+    assert [r["line_no"] for r in warehouse.read("rejects").collect()] == [9]

@@ -1,9 +1,13 @@
 """Entity resolution against union-find, and region suggestions on held-out facts."""
 
 import os
+import random
 import re
 
+import pytest
 
+
+from regspark.operators.components import component_labels
 from regspark.operators.entity import facility_clusters
 from regspark.operators.suggest import suggest_regions, token_accuracy, _resolved
 from tests.conftest import data_root
@@ -124,3 +128,15 @@ def test_twins_vote_for_their_region(spark):
     out = {r["object_id"]: r for r in suggest_regions(facts, dim, use_tokens=False).collect()}
     assert (out[3]["suggested_region_id"], out[3]["method"], out[3]["confidence"]) == (2, "twin", 1.0)
     assert out[4]["method"] == "prior" and out[4]["region_id"] == 99
+
+
+@pytest.mark.parametrize("order", ["ascending", "descending", "shuffled"])
+def test_a_long_chain_is_one_component(spark, order):
+    ids = list(range(1000))
+    if order == "descending":
+        ids.reverse()
+    if order == "shuffled":
+        random.Random(1).shuffle(ids)
+    labels = component_labels(spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")).collect()
+    assert sorted(r["node"] for r in labels) == list(range(1000))
+    assert {r["component"] for r in labels} == {0}

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from regspark import schemas
+from regspark import jobs, schemas
 from regspark.operators import files, ingest
 from regspark.plans.load import load_registry
 from regspark.plans.warehouse import Warehouse
@@ -104,7 +104,7 @@ def test_replayed_batch_repeats_nothing(spark, scratch, shuffled_chunks):
 
 
 def test_histogram_and_status_streams_match_batch(spark):
-    from regspark import jobs
+
 
     folder = os.path.join(data_root(), "sf0.01")
     cols = ["rank", "category", "value"]
@@ -114,3 +114,31 @@ def test_histogram_and_status_streams_match_batch(spark):
     logged = {r[0] for r in spark.read.parquet(f"{folder}/load_log.parquet").select("file_id").distinct().collect()}
     batch = jobs.load_status_by_file(spark, folder).where(F.col("file_id").isin(*logged))
     assert _rows(jobs.stream_load_status(spark, folder), status_cols) == _rows(batch, status_cols)
+
+
+def test_streams_read_tables_stored_as_folders_of_part_files(spark, scratch):
+    folder = os.path.join(data_root(), "sf0.001")
+    for table in ("registry_lines", "facility_store", "load_log", "region_dim"):
+        spark.read.parquet(f"{folder}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    for job in (jobs.stream_region_counts, jobs.stream_reject_summary, jobs.stream_merged_histogram,
+                jobs.stream_load_status):
+        whole, parts = job(spark, folder), job(spark, scratch)
+        assert _rows(parts, whole.columns) == _rows(whole, whole.columns)
+        assert whole.count() > 0
+
+
+def test_two_streams_load_one_warehouse_and_a_replayed_batch_loads_nothing(spark, scratch):
+    # Two made-up deliveries of one facility each.
+    for n in (1, 2):
+        spark.createDataFrame(
+            [(n, 1, bytearray(b"id,name,region,address,date")), (n, 2, bytearray(b"1,n%d,R,a,d" % n))],
+            "file_id long, line_no long, raw binary").write.parquet(f"{scratch}/in{n}")
+    warehouse = Warehouse(spark, f"{scratch}/warehouse")
+    for n in (1, 2):
+        lines = stream_jobs.read_stream(spark, f"{scratch}/in{n}", schemas.REGISTRY_LINES)
+        stream_jobs.stream_registry_load(lines, warehouse, f"{scratch}/stream{n}")
+    assert {r["name"] for r in warehouse.facilities().collect()} == {"n1", "n2"}
+    own = f"stream-{stream_jobs.stream_identity(spark, f'{scratch}/stream2')}"
+    replay = stream_jobs.registry_load_handler(warehouse, f"{scratch}/stream2", own)
+    replay(spark.read.parquet(f"{scratch}/in2"), 0)
+    assert warehouse.facilities().count() == 2
