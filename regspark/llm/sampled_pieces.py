@@ -38,7 +38,8 @@ from pyspark.sql import functions as F
 SPACE, PLAIN_SPACE_MARK = 0x2581, 0x10FFFF + 1
 UNITS = re.compile(" +[^ ]*")
 SLOT_BITS = 20
-BATCH_CHARS = 4_000_000
+# Characters whose words share one lattice; a worker holds about 100 bytes for each.
+BATCH_CHARS = 1_500_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
