@@ -159,21 +159,23 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
-def _hub_pairs(classes: DataFrame, links: DataFrame, components: DataFrame) -> DataFrame:
+def _hub_pairs(crowded: DataFrame, links: DataFrame, components: DataFrame) -> DataFrame:
     """Members of large buckets with the bucket's most linked member, if in another component.
 
+    ``crowded`` has ``doc_id`` and ``buckets``, those of its buckets that are large.
+
     A large group of copies fills many buckets, but nearly all of them with one
     component: those are gone once the buckets are aggregated, before any join.
     """
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     known = components.join(degrees, "node").withColumnRenamed("node", "doc_id")
-    members = (classes.select("doc_id", "bands").join(known, "doc_id", "left")
+    members = (crowded.join(known, "doc_id", "left")
                .select("doc_id", F.coalesce("component", "doc_id").alias("component"),
-                       F.coalesce("links", F.lit(0)).alias("links"), F.explode("bands").alias("bucket")))
+                       F.coalesce("links", F.lit(0)).alias("links"), F.explode("buckets").alias("bucket")))
     hubs = (members.groupBy("bucket")
-            .agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"),
+            .agg(F.min("component").alias("low"), F.max("component").alias("high"),
                  F.max_by("doc_id", "links").alias("hub"), F.max_by("component", "links").alias("hub_component"))
-            .where("size > 3 and low < high").select("bucket", "hub", "hub_component"))
+            .where("low < high").select("bucket", "hub", "hub_component"))
     return (members.join(hubs, "bucket").where("component != hub_component")
             .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
 
@@ -194,15 +196,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                    ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"]),
                      "class-signatures")
     buckets = classes.select("doc_id", F.explode("bands").alias("bucket"))
-    ends = (buckets.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-            .where("first < last"))
-    tried = staged(_likely(buckets.join(ends, "bucket")
+    ends = staged(buckets.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+                                                F.count("*").alias("size")).where("first < last"), "shared-buckets")
+    # Most buckets have one member; from here on only the others are read.
+    shared = staged(buckets.join(ends, "bucket"), "bucket-members")
+    crowded = staged(shared.where("size > 3").groupBy("doc_id").agg(F.collect_list("bucket").alias("buckets")),
+                     "large-buckets")
+    tried = staged(_likely(shared
                            .select(F.col("doc_id").alias("a"), F.explode(F.array("first", "last")).alias("b"))
                            .where("a != b"), classes), "likely-pairs")
     links = staged(_confirmed(tried, docs), "links")
     components = component_labels(links)
     while True:
-        fresh = _hub_pairs(classes, links, components).join(tried, ["a", "b"], "left_anti")
+        fresh = _hub_pairs(crowded, links, components).join(tried, ["a", "b"], "left_anti")
         likely = staged(_likely(fresh, classes), "likely-pairs")
         found = staged(_confirmed(likely, docs), "links")
         if found.isEmpty():
