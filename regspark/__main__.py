@@ -33,7 +33,12 @@ def available_jobs() -> dict:
 
 
 def _print_reports(df) -> None:
-    df.orderBy("report", "rank").show(1000, truncate=False)
+    _print_all(df.orderBy("report", "rank"))
+
+
+def _print_all(df) -> None:
+    """Print every row; for results with a row per region or file."""
+    df.show(max(1, df.count()), truncate=False)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -77,7 +82,7 @@ def main(argv: list[str] | None = None) -> None:
         warehouse = Warehouse(spark, args.warehouse)
         loaded = resume_registry_load(read_table(spark, args.data_dir, "registry_lines", spread=True),
                                       read_table(spark, args.data_dir, "registry_files"), warehouse)
-        loaded.groupBy("file_id").count().orderBy("file_id").show(1000, truncate=False)
+        _print_all(loaded.groupBy("file_id").count().orderBy("file_id"))
     else:
         warehouse = Warehouse(spark, args.warehouse)
         _print_reports(registry_reports(warehouse.facilities(), warehouse.regions()))

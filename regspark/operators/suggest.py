@@ -34,15 +34,15 @@ def _resolved(facts: DataFrame, dim: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _twin_keys(df: DataFrame) -> DataFrame:
     addr, name = match_key("address"), match_key("name")
     keys = F.array_compact(F.array(
-        F.when(addr != "", F.concat(F.lit("a\u0001"), addr)),
+        F.when(addr != "", F.struct(F.lit("address").alias("kind"), addr.alias("text"), F.lit("").alias("date"))),
         F.when((name != "") & F.col("date").isNotNull(),
-               F.concat(F.lit("n\u0001"), name, F.lit("\u0001"), F.col("date")))))
+               F.struct(F.lit("name").alias("kind"), name.alias("text"), F.col("date").alias("date")))))
     return df.select("object_id", "region_id", F.explode(keys).alias("key"))
 
 
 def _tokens(df: DataFrame) -> DataFrame:
     text = F.lower(F.concat_ws(" ", F.coalesce("name", F.lit("")), F.coalesce("address", F.lit(""))))
-    words = F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda w: F.length(w) >= 3)
+    words = F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda w: w != "")
     return df.select("object_id", "region_id", F.explode(F.array_distinct(words)).alias("token"))
 
 
@@ -87,8 +87,8 @@ def _token_predictions(train: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def held_out(resolved: DataFrame, share: float = 0.1) -> tuple[DataFrame, DataFrame]:
-    """Deterministic split of resolved facts into training rows and held-out rows, by id hash."""
-    bucket = F.pmod(F.xxhash64("object_id"), F.lit(1000)) < int(share * 1000)
+    """Split of resolved facts into training and held-out rows by content, so that copies stay together."""
+    bucket = F.pmod(F.xxhash64(match_key("name"), match_key("address")), F.lit(1000)) < int(share * 1000)
     return resolved.where(~bucket), resolved.where(bucket)
 
 

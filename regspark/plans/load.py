@@ -191,8 +191,9 @@ def resume_registry_load(lines: DataFrame, files: DataFrame, warehouse: Warehous
 
     The log gets a 'started' event per file, then come the rejected lines, then the
     facts of all pending files in one job (all or none), then a 'committed' event per
-    file. A stop between the facts and the log is repaired on the next run:
-    files whose facts are stored count as committed and get their event.
+    file, or a 'failed' one with the error. A stop between the facts and the log is
+    repaired on the next run: files whose facts are stored count as committed and
+    get their event.
     """
     load_id = load_id or uuid.uuid4().hex
     create_tables(warehouse)
@@ -220,6 +221,17 @@ def resume_registry_load(lines: DataFrame, files: DataFrame, warehouse: Warehous
     runs = materialize(with_positions(pending, ["order_key"], name="run_id",
                                       start=_max_id(warehouse.read("load_log"), "run_id")))
     warehouse.append("load_log", _log_events(runs, "started", f"{STARTED_BY}{load_id}", dt.datetime.now()))
+    try:
+        loaded = _load_pending(lines, pending, warehouse, load_id)
+    except Exception as error:
+        warehouse.append("load_log", _log_events(runs, "failed", str(error), dt.datetime.now()))
+        raise
+    warehouse.append("load_log", _log_events(runs, "committed", None, dt.datetime.now()))
+    return loaded
+
+
+def _load_pending(lines: DataFrame, pending: DataFrame, warehouse: Warehouse, load_id: str) -> DataFrame:
+    """Store the rejects, new regions and facts of the ``pending`` files (file_id, order_key)."""
     todo = lines.join(broadcast_if_small(pending.select("file_id", "order_key")), "file_id")
     headers = ingest.header_positions(todo.select("file_id", "line_no", "raw"))
     classified = ingest.classify_registry_lines(todo.select("file_id", "line_no", "raw"), headers)
@@ -231,6 +243,4 @@ def resume_registry_load(lines: DataFrame, files: DataFrame, warehouse: Warehous
     written = warehouse.read("rejects").select("file_id", "line_no").distinct()
     warehouse.append("rejects", ingest.reject_rows(classified).join(written, ["file_id", "line_no"], "left_anti"))
     insert_if_absent(numbered, warehouse)
-    loaded = append_facts(numbered, warehouse, load_id)
-    warehouse.append("load_log", _log_events(runs, "committed", None, dt.datetime.now()))
-    return loaded
+    return append_facts(numbered, warehouse, load_id)

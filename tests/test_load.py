@@ -145,6 +145,8 @@ def test_a_stop_before_the_facts_repeats_no_reject(spark, scratch, monkeypatch):
     with pytest.raises(RuntimeError):
         resume_registry_load(lines, _files(spark, [1]), warehouse)
     monkeypatch.undo()
+    failed = warehouse.read("load_log").where("event = 'failed'").collect()
+    assert [(r["file_id"], r["message"]) for r in failed] == [(1, "stopped")]
     resume_registry_load(lines, _files(spark, [1]), warehouse)
     assert warehouse.facilities().count() == 2
     assert [r["line_no"] for r in warehouse.read("rejects").collect()] == [9]

@@ -140,3 +140,12 @@ def test_a_long_chain_is_one_component(spark, order):
     labels = component_labels(spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")).collect()
     assert sorted(r["node"] for r in labels) == list(range(1000))
     assert {r["component"] for r in labels} == {0}
+
+
+def test_copies_of_a_facility_are_held_out_together(spark):
+    from regspark.operators.suggest import _tokens, held_out
+    rows = [(n, f"Hall {n % 40}", f"Street {n % 40}", "d", 1) for n in range(120)]
+    facts = spark.createDataFrame(rows, "object_id long, name string, address string, date string, region_id long")
+    train, test = ({r["name"] for r in part.collect()} for part in held_out(facts, share=0.5))
+    assert train and test and not train & test
+    assert {r["token"] for r in _tokens(facts.where("object_id = 7")).collect()} == {"hall", "7", "street"}
