@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 # Largest row count broadcast for a narrow key table (a few columns of ids and short text).
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest total size of the texts in a broadcast table.
+BROADCAST_TEXT_BYTES = 256 * 2**20
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -24,14 +26,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                       rows: int | None = None) -> DataFrame:
-    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
+                       max_text_bytes: int = BROADCAST_TEXT_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint when its rows and the bytes of its texts are within limits.
 
-    ``rows`` is a count already known; otherwise ``df`` is counted, so pass a
-    materialised or cheaply scanned table.
+    One aggregation measures both, so pass a materialised or cheaply scanned table.
     """
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= max_rows else df
+    texts = [F.coalesce(F.sum(F.octet_length(F.col(f"`{name}`"))), F.lit(0))
+             for name, kind in df.dtypes if kind in ("string", "binary")]
+    size = df.agg(F.count(F.lit(1)).alias("rows"), sum(texts, F.lit(0)).alias("bytes")).first()
+    return F.broadcast(df) if size["rows"] <= max_rows and size["bytes"] <= max_text_bytes else df
 
 
 def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -149,3 +149,13 @@ def test_copies_of_a_facility_are_held_out_together(spark):
     train, test = ({r["name"] for r in part.collect()} for part in held_out(facts, share=0.5))
     assert train and test and not train & test
     assert {r["token"] for r in _tokens(facts.where("object_id = 7")).collect()} == {"hall", "7", "street"}
+
+
+def test_few_rows_with_long_texts_are_not_broadcast(spark):
+    from regspark.operators.sizing import broadcast_if_small
+    names = spark.createDataFrame([(1, "x" * 5000), (2, None)], "region_id long, region string")
+    facts = spark.range(1, 4).withColumnRenamed("id", "region_id")
+    for limit, hinted in ((10_000, True), (4_000, False)):
+        side = broadcast_if_small(names, max_text_bytes=limit)
+        assert ("ResolvedHint" in side._jdf.queryExecution().analyzed().toString()) == hinted
+        assert facts.join(side, "region_id").count() == 2
