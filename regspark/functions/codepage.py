@@ -35,3 +35,11 @@ def has_unmapped_byte(line: Column | str) -> Column:
     """True when a decoded line holds the replacement for a byte without a character."""
     line = F.col(line) if isinstance(line, str) else line
     return F.instr(line, REPLACEMENT_CHAR) > 0
+
+
+def encode_cp1251(text: Column | str) -> Column:
+    """Text to windows-1251 bytes; what has no byte there does not decode to itself again."""
+    text = F.col(text) if isinstance(text, str) else text
+    # Code points that the translation gives a byte of their own must not take that of others.
+    taken = "".join(c for c in _LATIN1_UPPER if c not in _CP1251_UPPER)
+    return F.encode(F.translate(text, _CP1251_UPPER + taken, _LATIN1_UPPER + "?" * len(taken)), "ISO-8859-1")

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regspark import schemas
-from regspark.operators import approx, entity, ingest, integrity, reports, suggest
+from regspark.operators import approx, entity, history, ingest, integrity, reports, suggest
 from regspark.operators import files as file_ops
 from regspark.operators.numbering import with_positions
+from regspark.operators.sizing import written_copy
+from regspark.plans import export, rounds
 from regspark.plans.load import load_registry
 from regspark.plans.warehouse import Warehouse
 from regspark.session import fresh_run_folder
@@ -434,3 +436,33 @@ def declared_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared code page of each delivered file, canonicalised, with lines holding unmapped bytes."""
     files, lines = _tables(spark, data_dir, "registry_files", "registry_lines")
     return file_ops.declared_encodings(files, lines)
+
+
+# The registry over time ---------------------------------------------------------
+
+def facility_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facilities registered per region and year, with the running total."""
+    return history.facility_growth(*_stored(spark, data_dir))
+
+
+def facility_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which snapshot to which each facility was listed, written as its own table."""
+    (files,) = _tables(spark, data_dir, "registry_files")
+    return written_copy(history.facility_history(_parsed(spark, data_dir), files), "facility-history")
+
+
+def load_history_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted and refused lines, stored facilities and new regions of each load run."""
+    log, runs = _tables(spark, data_dir, "load_log", "facility_runs")
+    return history.load_history_by_run(log, _classified(spark, data_dir), runs, *_stored(spark, data_dir))
+
+
+def export_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored facilities as windows-1251 registry files that an import reads back unchanged."""
+    return export.export_registry(*_stored(spark, data_dir), fresh_run_folder(spark, "export"))
+
+
+def import_in_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files imported year by year into one new store, with what came from each file."""
+    lines, files = _tables(spark, data_dir, "registry_lines", "registry_files")
+    return rounds.import_in_rounds(lines, files, Warehouse(spark, fresh_run_folder(spark, "rounds")))

@@ -25,6 +25,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written_copy(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder below the output root and read back.
+
+    Unlike a checkpoint it is columnar: later steps read only the columns they use.
+    """
+    from regspark.session import fresh_run_folder
+    path = fresh_run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                        max_text_bytes: int = BROADCAST_TEXT_BYTES) -> DataFrame:
     """``df`` with a broadcast hint when its rows and the bytes of its texts are within limits.

@@ -6,8 +6,10 @@ appends them with their region ids and writes the refused lines with their
 reasons. Stored rows are never changed, and loading is not idempotent: loading
 the same lines twice stores their facilities twice, as the registry always has.
 
-The writes go in dependency order (regions, then facts, then rejects), so a
-failure leaves no fact without its region. Each write is a single job.
+The lines are parsed once, into a table that feeds all writes. These go in
+dependency order (rejects, then regions, then facts), so a failure leaves no fact
+without its region, and a load whose facts are stored is complete. Each write is a
+single job. A rebuild writes new tables and then replaces the old ones at once.
 """
 
 from __future__ import annotations
@@ -23,8 +25,8 @@ from regspark import schemas
 from regspark.operators import ingest
 from regspark.operators.files import file_order
 from regspark.operators.numbering import with_positions
-from regspark.operators.sizing import broadcast_if_small, materialize
-from regspark.plans.warehouse import FACILITIES_WITH_LINEAGE, Warehouse, create_tables
+from regspark.operators.sizing import broadcast_if_small, materialize, written_copy
+from regspark.plans.warehouse import FACILITIES_WITH_LINEAGE, REJECTS_WITH_LOAD, Warehouse, create_tables
 
 
 def _max_id(df: DataFrame, column: str) -> int:
@@ -49,16 +51,15 @@ def refuse_duplicate_keys(stored: DataFrame, new: DataFrame, keys: Sequence[str]
 SMALL_NUMBERING_ROWS = 100_000
 
 
-def insert_if_absent(parsed: DataFrame, warehouse: Warehouse, mode: str = "append") -> DataFrame:
+def insert_if_absent(parsed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append one region row per region text not stored yet; returns the new rows.
 
     New ids are dense, in region-text order, above every stored id; a stored
-    text keeps its id. With ``mode='overwrite'`` the stored rows are ignored
-    and replaced.
+    text keeps its id.
     """
     create_tables(warehouse)
-    stored = warehouse.empty(schemas.REGIONS) if mode == "overwrite" else warehouse.regions()
-    start = 0 if mode == "overwrite" else _max_id(stored, "region_id")
+    stored = warehouse.regions()
+    start = _max_id(stored, "region_id")
     texts = parsed.select("region").distinct()
     known = stored.select("region").where(F.col("region").isNotNull()).distinct()
     new_texts = materialize(texts.join(known, "region", "left_anti"))
@@ -70,10 +71,7 @@ def insert_if_absent(parsed: DataFrame, warehouse: Warehouse, mode: str = "appen
         numbered = with_positions(new_texts, ["region"], name="region_id", start=start)
     new = materialize(numbered.select("region_id", "region"))
     refuse_duplicate_keys(stored, new, ["region_id", "region"])
-    if mode == "overwrite":
-        warehouse.overwrite("regions", new)
-    else:
-        warehouse.append("regions", new)
+    warehouse.append("regions", new)
     return new
 
 
@@ -83,29 +81,26 @@ def region_ids(warehouse: Warehouse) -> DataFrame:
             .groupBy("region").agg(F.min("region_id").alias("region_id")))
 
 
-def number_rows(parsed: DataFrame, warehouse: Warehouse, mode: str = "append",
-                order_cols: Sequence[str | Column] = ("file_id", "line_no")) -> DataFrame:
+def number_rows(parsed: DataFrame, warehouse: Warehouse,
+                order_cols: Sequence[str | Column] = ("file_id", "line_no"), stored_input: bool = False) -> DataFrame:
     """Parsed rows with dense ``object_id`` above the largest stored id, in ``order_cols`` order.
 
-    The numbering materialises the rows once; regions and facts of a load are
-    both taken from that copy, so the input is parsed a single time for them.
+    The numbering reads its input twice and keeps a copy of it first, unless
+    ``stored_input`` says that it is a cheap scan of a stored table.
     """
     create_tables(warehouse)
-    stored = warehouse.empty(schemas.FACILITIES) if mode == "overwrite" else warehouse.facilities()
-    start = 0 if mode == "overwrite" else _max_id(stored, "object_id")
-    return with_positions(parsed, list(order_cols), name="object_id", start=start)
+    return with_positions(parsed, list(order_cols), name="object_id",
+                          start=_max_id(warehouse.facilities(), "object_id"), materialize_input=not stored_input)
 
 
-def append_facts(numbered: DataFrame, warehouse: Warehouse, load_id: str,
-                 mode: str = "append") -> DataFrame:
+def append_facts(numbered: DataFrame, warehouse: Warehouse, load_id: str) -> DataFrame:
     """Append numbered rows as facilities under their region's id, without deduplication.
 
     Regions must be inserted first. Refuses ids that are not dense above the
     stored ones and rows whose region text is not stored. Returns the written
     rows with lineage.
     """
-    stored = warehouse.empty(schemas.FACILITIES) if mode == "overwrite" else warehouse.facilities()
-    start = 0 if mode == "overwrite" else _max_id(stored, "object_id")
+    start = _max_id(warehouse.facilities(), "object_id")
     ids = broadcast_if_small(materialize(region_ids(warehouse)))
     facts = numbered.join(ids, "region", "left").select(
         "object_id", "name", "address", "date", "region_id",
@@ -119,42 +114,46 @@ def append_facts(numbered: DataFrame, warehouse: Warehouse, load_id: str,
         raise ValueError("refused: new object ids repeat")
     if bounds["unresolved"]:
         raise ValueError("refused: facilities without a stored region; insert regions first")
-    if mode == "overwrite":
-        warehouse.overwrite("facilities", facts)
-    else:
-        warehouse.append("facilities", facts)
+    warehouse.append("facilities", facts)
     return warehouse.loaded_rows(load_id)
 
 
+def classified_copy(lines: DataFrame) -> DataFrame:
+    """All data lines with their fields and outcome, parsed once into a table of their own."""
+    return written_copy(ingest.classify_registry_lines(lines), "classified-lines")
+
+
+def append_rejects(classified: DataFrame, warehouse: Warehouse, load_id: str) -> None:
+    """Write the refused lines with their reasons, once for each ``load_id``."""
+    warehouse.create_table("rejects", REJECTS_WITH_LOAD)
+    if warehouse.read("rejects", REJECTS_WITH_LOAD).where(F.col("load_id") == load_id).isEmpty():
+        warehouse.append("rejects", ingest.reject_rows(classified).withColumn("load_id", F.lit(load_id)))
+
+
 def load_registry(lines: DataFrame, warehouse: Warehouse, mode: str = "append",
-                  load_id: str | None = None, write_rejects: bool = True,
-                  order_cols: Sequence[str | Column] = ("file_id", "line_no"),
-                  strict: bool = False) -> DataFrame:
-    """Import delivered lines: new regions, then facilities, then rejected lines.
+                  load_id: str | None = None, strict: bool = False) -> DataFrame:
+    """Import delivered lines: rejected lines, then new regions, then facilities.
 
     ``mode='append'`` adds to the stored tables; ``mode='overwrite'`` rebuilds
-    them from these lines alone. With ``strict`` a line with an unmapped byte,
-    no comma or fewer than two fields stops the import before anything is
-    written; otherwise such lines are only rejected. Returns the loaded rows:
-    ``file_id, line_no, object_id, name, region, address, date, region_id``.
+    them from these lines alone and replaces all three at once. With ``strict`` a
+    line with an unmapped byte, no comma or fewer than two fields stops the import
+    before anything is written; otherwise such lines are only rejected. Returns the
+    loaded rows: ``file_id, line_no, object_id, name, region, address, date, region_id``.
     """
     load_id = load_id or uuid.uuid4().hex
+    if mode == "overwrite":
+        version = warehouse.new_version()
+        load_registry(lines, version, load_id=load_id, strict=strict)
+        warehouse.publish(version, "regions", "facilities", "rejects")
+        return warehouse.loaded_rows(load_id)
     create_tables(warehouse)
-    headers = ingest.header_positions(lines)
-    classified = ingest.classify_registry_lines(lines, headers)
+    classified = classified_copy(lines)
     if strict:
         ingest.refuse_aborting_lines(classified)
-    parsed = ingest.clean_rows(ingest.project_fields(classified))
-    numbered = number_rows(parsed, warehouse, mode, order_cols)
-    insert_if_absent(numbered, warehouse, mode)
-    loaded = append_facts(numbered, warehouse, load_id, mode)
-    if write_rejects:
-        rejects = ingest.reject_rows(classified)
-        if mode == "overwrite":
-            warehouse.overwrite("rejects", rejects)
-        else:
-            warehouse.append("rejects", rejects)
-    return loaded
+    append_rejects(classified, warehouse, load_id)
+    numbered = number_rows(ingest.clean_rows(ingest.project_fields(classified)), warehouse, stored_input=True)
+    insert_if_absent(numbered, warehouse)
+    return append_facts(numbered, warehouse, load_id)
 
 
 # Message of a 'started' event, before the load's id.
@@ -168,21 +167,22 @@ def _log_events(files: DataFrame, event: str, message: str | None, at: dt.dateti
                         F.lit(message).cast("string").alias("message"))
 
 
-def committed_files(warehouse: Warehouse) -> DataFrame:
-    """Files with a committed load: by the log, or by facts whose log entry was lost.
+def of_logged_loads(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """The ``rows`` (file_id, load_id) whose load the log says was started for their file.
 
-    Facts count for a file only if the log says that their load was started for
-    it; other imports number their files on their own.
+    Plain imports number their files on their own, so a file id alone names no file.
     """
+    started = (log.where((F.col("event") == "started") & F.col("message").startswith(STARTED_BY))
+               .select("file_id", F.substring("message", len(STARTED_BY) + 1, 2**31 - 1).alias("load_id")).distinct())
+    return rows.join(broadcast_if_small(started), ["file_id", "load_id"], "left_semi")
+
+
+def committed_files(warehouse: Warehouse) -> DataFrame:
+    """Files with a committed load: by the log, or by facts whose log entry was lost."""
     log = warehouse.read("load_log")
     by_log = log.where(F.col("event") == "committed").select("file_id").distinct()
-    started = (log.where(F.col("event") == "started")
-               .select("file_id", F.col("message").alias("started_by")).distinct())
-    by_facts = (warehouse.read("facilities", FACILITIES_WITH_LINEAGE)
-                .where(F.col("load_id").isNotNull()).select("file_id", "load_id").distinct()
-                .withColumn("started_by", F.concat(F.lit(STARTED_BY), "load_id"))
-                .join(started, ["file_id", "started_by"], "left_semi").select("file_id").distinct())
-    return by_log.unionByName(by_facts).distinct()
+    loads = warehouse.read("facilities", FACILITIES_WITH_LINEAGE).select("file_id", "load_id").distinct()
+    return by_log.unionByName(of_logged_loads(loads, log).select("file_id")).distinct()
 
 
 def resume_registry_load(lines: DataFrame, files: DataFrame, warehouse: Warehouse,
@@ -198,7 +198,7 @@ def resume_registry_load(lines: DataFrame, files: DataFrame, warehouse: Warehous
     load_id = load_id or uuid.uuid4().hex
     create_tables(warehouse)
     warehouse.create_table("load_log", schemas.LOAD_LOG)
-    warehouse.create_table("rejects", schemas.REJECTS)
+    warehouse.create_table("rejects", REJECTS_WITH_LOAD)
     log = warehouse.read("load_log")
     by_log = log.where(F.col("event") == "committed").select("file_id").distinct()
     done = materialize(committed_files(warehouse))
@@ -233,14 +233,15 @@ def resume_registry_load(lines: DataFrame, files: DataFrame, warehouse: Warehous
 def _load_pending(lines: DataFrame, pending: DataFrame, warehouse: Warehouse, load_id: str) -> DataFrame:
     """Store the rejects, new regions and facts of the ``pending`` files (file_id, order_key)."""
     todo = lines.join(broadcast_if_small(pending.select("file_id", "order_key")), "file_id")
-    headers = ingest.header_positions(todo.select("file_id", "line_no", "raw"))
-    classified = ingest.classify_registry_lines(todo.select("file_id", "line_no", "raw"), headers)
+    classified = classified_copy(todo.select("file_id", "line_no", "raw"))
     parsed = ingest.clean_rows(ingest.project_fields(classified)).join(
         broadcast_if_small(pending.select("file_id", "order_key")), "file_id")
-    numbered = number_rows(parsed, warehouse, order_cols=("order_key", "file_id", "line_no"))
+    numbered = number_rows(parsed, warehouse, order_cols=("order_key", "file_id", "line_no"), stored_input=True)
     # Rejects first: once a file's facts are stored it counts as done. Those that a
     # stopped run has written already are not written again.
-    written = warehouse.read("rejects").select("file_id", "line_no").distinct()
-    warehouse.append("rejects", ingest.reject_rows(classified).join(written, ["file_id", "line_no"], "left_anti"))
+    written = of_logged_loads(warehouse.read("rejects", REJECTS_WITH_LOAD), warehouse.read("load_log")).select(
+        "file_id", "line_no").distinct()
+    warehouse.append("rejects", ingest.reject_rows(classified).join(written, ["file_id", "line_no"], "left_anti")
+                     .withColumn("load_id", F.lit(load_id)))
     insert_if_absent(numbered, warehouse)
     return append_facts(numbered, warehouse, load_id)

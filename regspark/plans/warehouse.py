@@ -1,9 +1,12 @@
 """The stored tables as plain parquet folders under one root.
 
 No metastore is needed: a table is a folder of parquet files read under its
-declared schema, and appending adds files. Each write is one Spark job, whose
-output becomes visible only when the job commits, so an append is all or
-nothing.
+declared schema, and appending adds files. Each append is one Spark job.
+
+Tables that must change together are replaced by a new version: they are written
+to a folder of their own, and then one small file names that folder. Readers find
+the old tables until that file is there and all the new ones from then on. Old
+versions stay, for readers that still use them. A warehouse has one writer at a time.
 
 Facility rows written by a load also carry their lineage (``file_id``,
 ``line_no``, the region text and a ``load_id``) in the same files. Readers of
@@ -14,6 +17,8 @@ themselves.
 
 from __future__ import annotations
 
+import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -32,6 +37,11 @@ LINEAGE = T.StructType([
 
 FACILITIES_WITH_LINEAGE = T.StructType(schemas.nullable(schemas.FACILITIES).fields + LINEAGE.fields)
 
+# Refused lines with the load that met them.
+REJECTS_WITH_LOAD = T.StructType([*schemas.REJECTS.fields, T.StructField("load_id", T.StringType())])
+
+_PUBLISHED = re.compile(r"/version=(\d+)/folder=(\w+)/tables=([\w-]+)/")
+
 DECLARED = {"regions": schemas.REGIONS, "facilities": schemas.FACILITIES}
 
 
@@ -43,7 +53,33 @@ class Warehouse:
     root: str
 
     def path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
+        """The table's folder in the last version that replaced it, else the one below the root."""
+        replaced = [(number, folder) for number, folder, tables in self._versions() if table in tables]
+        return f"{self._base}/versions/{max(replaced)[1]}/{table}" if replaced else f"{self._base}/{table}"
+
+    @property
+    def _base(self) -> str:
+        return self.root.rstrip("/")
+
+    def _versions(self) -> list[tuple[int, str, list[str]]]:
+        """Number, folder and tables of each published version, from file names alone."""
+        try:
+            names = self.spark.read.schema("at timestamp").parquet(f"{self._base}/published").inputFiles()
+        except AnalysisException:
+            return []
+        found = (_PUBLISHED.search(name) for name in names)
+        return [(int(m[1]), m[2], m[3].split("-")) for m in found if m]
+
+    def new_version(self) -> Warehouse:
+        """An empty warehouse to write replacing tables into, for :meth:`publish`."""
+        return Warehouse(self.spark, f"{self._base}/versions/{uuid.uuid4().hex}")
+
+    def publish(self, version: Warehouse, *tables: str) -> None:
+        """Replace ``tables`` by those of ``version``, all at once."""
+        number = max((n for n, _, _ in self._versions()), default=0) + 1
+        (self.spark.range(1).select(F.current_timestamp().alias("at")).coalesce(1).write
+         .parquet(f"{self._base}/published/version={number}/folder={version.root.rsplit('/', 1)[1]}/"
+                  f"tables={'-'.join(tables)}"))
 
     def exists(self, table: str) -> bool:
         try:
@@ -84,9 +120,6 @@ class Warehouse:
     def append(self, table: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(table))
 
-    def overwrite(self, table: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(table))
-
 
 def create_tables(warehouse: Warehouse) -> DataFrame:
     """Create the regions and facilities tables when absent, keeping existing rows.

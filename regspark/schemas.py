@@ -34,6 +34,12 @@ LOAD_LOG = T.StructType([
     T.StructField("message", T.StringType()),
 ])
 
+# Which load run wrote each stored facility.
+FACILITY_RUNS = T.StructType([
+    T.StructField("object_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+])
+
 # Stored regions dimension, as declared: both columns required.
 REGIONS = T.StructType([
     T.StructField("region_id", T.LongType(), nullable=False),

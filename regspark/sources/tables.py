@@ -16,6 +16,7 @@ KNOWN_SCHEMAS: dict[str, T.StructType] = {
     "registry_files": schemas.REGISTRY_FILES,
     "registry_lines": schemas.REGISTRY_LINES,
     "load_log": schemas.LOAD_LOG,
+    "facility_runs": schemas.FACILITY_RUNS,
     "region_dim": schemas.REGIONS,
     "facility_store": schemas.FACILITIES,
 }

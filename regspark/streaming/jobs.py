@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from regspark import schemas
 from regspark.functions.labels import merge_labels
 from regspark.operators import ingest, reports
-from regspark.plans.load import append_facts, insert_if_absent, number_rows
+from regspark.plans.load import append_facts, append_rejects, insert_if_absent, number_rows
 from regspark.plans.warehouse import FACILITIES_WITH_LINEAGE, Warehouse, create_tables
 from regspark.operators.sizing import broadcast_if_small
 from regspark.streaming.lines import decide_batch
@@ -92,13 +92,12 @@ def registry_load_handler(warehouse: Warehouse, stream_root: str, prefix: str):
         classified = _classify(data).checkpoint(eager=True)
         parsed = ingest.clean_rows(ingest.project_fields(classified))
         load_id = f"{prefix}-{batch_id}"
+        append_rejects(classified, warehouse, load_id)
         facts = warehouse.read("facilities", FACILITIES_WITH_LINEAGE)
         if facts.where(F.col("load_id") == load_id).isEmpty():
             numbered = number_rows(parsed, warehouse)
             insert_if_absent(numbered, warehouse)
             append_facts(numbered, warehouse, load_id)
-        ingest.reject_rows(classified).write.mode("overwrite").parquet(
-            f"{stream_root}/rejects/batch={batch_id}")
 
     return handle
 
