@@ -17,6 +17,9 @@ runs they have together. The steps:
 6. A bucket of four or more can hide a link that neither end has a part in. While
    such buckets hold separate components, their members are compared with the
    member that has the most links so far, until a round links nothing new.
+7. Members of buckets that are still divided are joined on their rarest runs, which
+   finds every link left between them: two sets that share enough runs also share
+   one among the rarest seventh of the smaller and the rarest quarter of the larger.
 
 A null or wordless text has an empty set and is linked with nothing. Rows that
 repeat an id and text are judged alike; a row without an id is never linked.
@@ -139,8 +142,8 @@ def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def _full_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc_id, shingles`` for every row of ``docs`` whose id is in ``ids``."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher()
         for batch in batches:
@@ -149,10 +152,14 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"doc_id": part["doc_id"],
                                     "shingles": [shingle_set(t, hasher).view(np.int64) for t in part["text"]]})
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = (docs.select("doc_id", text_or_empty().alias("text"))
+    return (docs.select("doc_id", text_or_empty().alias("text"))
             .join(broadcast_if_small(staged(ids, "near-duplicate-ids")), "doc_id", "left_semi")
             .mapInPandas(sets, "doc_id long, shingles array<long>"))
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    full = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), docs)
     common = F.size(F.array_intersect("x", "y"))
     return (pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b")
             .where(100 * common >= LEAST_PERCENT * (F.size("x") + F.size("y") - common))
@@ -180,6 +187,57 @@ def _hub_pairs(crowded: DataFrame, links: DataFrame, components: DataFrame) -> D
             .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
 
 
+def _divided(crowded: DataFrame, components: DataFrame) -> DataFrame:
+    """``doc_id, component`` of the members of large buckets that hold several components."""
+    members = (crowded.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .select("doc_id", F.coalesce("component", "doc_id").alias("component"),
+                       F.explode("buckets").alias("bucket")))
+    mixed = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("bucket"))
+    return members.join(mixed, "bucket", "left_semi").select("doc_id", "component").distinct()
+
+
+def _rare_run_pairs(divided: DataFrame, docs: DataFrame) -> DataFrame:
+    """All pairs ``a, b`` of ``divided`` in different components that can be similar enough.
+
+    Runs are ordered by the number of texts that hold them. At the first run that two
+    similar sets share, both still have as many runs left as they must have in common.
+    """
+    # Rows that repeat an id may have different texts, so each row is a set of its own.
+    sets = staged(_full_sets(divided.select("doc_id"), docs)
+                  .select(F.monotonically_increasing_id().alias("row"), "doc_id", F.size("shingles").alias("n"),
+                          "shingles"), "divided-sets")
+    runs = sets.select("row", "doc_id", "n", F.explode("shingles").alias("run"))
+    # A run in one text only links nothing; it just takes a place before all others.
+    common = runs.groupBy("run").agg(F.count("*").alias("texts")).where("texts > 1")
+    ordered = (runs.join(common, "run").groupBy("row", "doc_id", "n")
+               .agg(F.sort_array(F.collect_list(F.struct("texts", "run"))).alias("runs"))
+               .withColumn("alone", F.col("n") - F.size("runs")))
+    most = F.floor(F.col("n") * (100 - LEAST_PERCENT) / 100).cast("int") + 1
+    rare = staged(ordered.select("doc_id", "n", "alone", F.posexplode(
+        F.slice("runs", F.lit(1), F.greatest(F.lit(0), most - F.col("alone")))).alias("at", "found"))
+        .select("doc_id", "n", (F.col("n") - F.col("alone") - F.col("at")).alias("left"), "found.run")
+        .join(divided, "doc_id"), "rare-runs")
+    # Most runs of a large group lie in one component; its members need no comparison among themselves.
+    main = (rare.groupBy("run", "component").agg(F.count("*").alias("size")).groupBy("run")
+            .agg(F.max_by("component", "size").alias("main"), F.count("*").alias("parts"))
+            .where("parts > 1").select("run", "main"))
+    rare = staged(rare.join(main, "run").withColumn("in_main", F.col("component") == F.col("main")).drop("main"),
+                  "divided-runs")
+    needed = LEAST_PERCENT * (F.col("n_a") + F.col("n_b"))
+    small = rare.where((100 + LEAST_PERCENT) * F.col("left") >= 2 * LEAST_PERCENT * F.col("n"))
+
+    def joined(x: DataFrame, y: DataFrame) -> DataFrame:
+        x = x.select("run", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "n", "left", "component")])
+        y = y.select("run", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "left", "component")])
+        return (x.join(y, "run").where(
+            (F.col("n_a") <= F.col("n_b")) & (F.col("component_a") != F.col("component_b"))
+            & ((100 + LEAST_PERCENT) * F.least("left_a", "left_b") >= needed))
+            .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")))
+
+    return joined(small.where("not in_main"), rare).unionByName(joined(small.where("in_main"), rare.where("not in_main")))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept, text_key`` for every row of ``docs`` (doc_id, text).
 
@@ -215,6 +273,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             break
         tried, links = tried.unionByName(likely), links.unionByName(found)
         components = component_labels(links)
+    divided = staged(_divided(crowded, components), "divided-buckets")
+    if not divided.isEmpty():
+        likely = _likely(_rare_run_pairs(divided, docs), classes)
+        found = staged(_confirmed(staged(likely, "likely-pairs"), docs), "links")
+        if not found.isEmpty():
+            components = component_labels(links.unionByName(found))
     return (rows.join(members.select("doc_id", "digest", "class_id").distinct(), ["doc_id", "digest"], "left")
             .join(components, F.col("class_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id"),

@@ -58,6 +58,18 @@ def test_a_chain_hidden_in_a_large_group_is_linked(spark):
     assert {r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()} == {0}
 
 
+def test_near_copies_inside_a_family_of_similar_texts_are_linked(spark):
+    """Texts that share a long passage fill the buckets; pairs among them are just similar enough."""
+    passage = [f"w{i}" for i in range(300)]
+    texts = [" ".join([*passage, *(f"p{n // 2}-{i}" for i in range(8)), *(f"v{n}-{i}" for i in range(49))])
+             for n in range(120)]
+    sets = dict(enumerate(map(shingles, texts)))
+    want = {n: n - n % 2 for n in sets}
+    assert smallest_reachable(sets) == want
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()} == want
+
+
 def test_one_of_each_group_stays_with_its_columns(docs, no_docs, rows):
     left = near_duplicates.keep_one_of_each(docs)
     ids = Counter(r["doc_id"] for r in left.collect())
