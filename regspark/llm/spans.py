@@ -40,13 +40,27 @@ def find_spans(text: Column, pattern: str, value_group: int = 0) -> Column:
     return F.when(F.regexp_like(text, F.lit(pattern)), walked).otherwise(none)
 
 
-def replace_valid(text: Column, pattern: str, valid: Callable[[Column], Column], mark: str) -> Column:
-    """``text`` with each match of ``pattern`` that ``valid`` accepts replaced by ``mark``."""
+def replace_parts(text: Column, parts: Column, mark: str) -> Column:
+    """``text`` with each of its ``parts``, an ordered array of ``start, end``, replaced by ``mark``."""
+    def step(state: Column, part: Column) -> Column:
+        kept = F.substring(text, state["at"] + 1, part["start"] - state["at"])
+        return F.struct(part["end"].alias("at"), F.concat(state["done"], kept, F.lit(mark)).alias("done"))
+
+    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.lit("").alias("done")), step,
+                       lambda s: F.concat(s["done"], F.substr(text, s["at"] + 1)))
+
+
+def replace_valid(text: Column, pattern: str, valid: Callable[[Column], Column], mark: str,
+                  refused: Callable[[Column], Column] = lambda m: m) -> Column:
+    """``text`` with each match of ``pattern`` that ``valid`` accepts replaced by ``mark``.
+
+    ``refused`` gives what stands in place of each other match.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     # One piece more than matches: zip_with pads the shorter array with a null.
     joined = F.array_join(F.zip_with(
         F.split(text, pattern, -1), found,
-        lambda gap, m: F.concat(gap, F.when(m.isNull(), "").when(valid(m), mark).otherwise(m))), "")
+        lambda gap, m: F.concat(gap, F.when(m.isNull(), "").when(valid(m), mark).otherwise(refused(m)))), "")
     return F.when(F.regexp_like(text, F.lit(pattern)), joined).otherwise(text)
 
 
