@@ -17,18 +17,35 @@ from regspark.llm.jobs import tokenizer_file
 
 # A text of which the likeliest language knows less than this share of n-grams is in none of them.
 LEAST_KNOWN = 0.2
+# That limit fits a language if it passes this share of at least so many of its labelled texts.
+LEARNED_SHARE, LEARNED_TEXTS, TRIED_TEXTS = 0.75, 10, 400
+
+
+def _learned_languages(docs: DataFrame, model: language_id.LanguageFilter) -> list[str]:
+    """The labels with enough text to learn from, judged on about ``TRIED_TEXTS`` different texts each."""
+    labelled = docs.select("lang", "text").where("text is not null and lang is not null")
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    tried = (labelled.join(F.broadcast(counts), "lang")
+             .where(F.pmod(F.xxhash64(F.lit(1), "text"), F.lit(1_000_000)) * F.col("n") < TRIED_TEXTS * 1_000_000)
+             .select("lang", "text").distinct())
+    passed = F.avg((F.col("known") >= LEAST_KNOWN).cast("int"))
+    return [r["lang"] for r in language_id.identify(tried, model).groupBy("lang")
+            .agg(F.count("*").alias("n"), passed.alias("passed"))
+            .where((F.col("n") >= LEARNED_TEXTS) & (F.col("passed") >= LEARNED_SHARE)).collect()]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_folder: str) -> DataFrame:
     """Drop documents in no learned language, such as those without letters; fill in missing labels.
 
+    A labelled document with letters stays if its language had too little text to learn from.
     Without a single labelled document nothing can be learned and all stay.
     """
     model = language_id.fit(docs)
     if not model.languages:
         return docs
     found = language_id.identify(docs, model)
-    return (found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("known") >= LEAST_KNOWN))
+    unlearned = F.col("lang").isNotNull() & ~F.col("lang").isin(_learned_languages(docs, model))
+    return (found.where((F.col("lang_pred") != language_id.UNKNOWN) & ((F.col("known") >= LEAST_KNOWN) | unlearned))
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
 
 

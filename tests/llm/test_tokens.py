@@ -106,3 +106,11 @@ def test_every_stage_of_the_pipeline_takes_odd_and_empty_tables(spark, docs, no_
         assert corpus_pipeline.STAGES[-1][1](spark, rows, "").count() >= 0
     kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
     assert not kept & {60, 61, 62, 63} and set(range(40)) <= kept
+
+
+def test_labelled_documents_of_a_language_with_little_text_stay(spark, docs):
+    few = [(200, "ძველი სახლი მთის ძირას დგას", "ka"), (201, "დღეს კარგი ამინდია", "ka"), (202, "123 456", "ka"),
+           (203, "ぬるぽ ガッ", None), (204, "ぬるぽ ガッ", "n")]
+    rows = docs.unionByName(spark.createDataFrame(few, "doc_id long, text string, lang string"), allowMissingColumns=True)
+    kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, rows, "").collect()}
+    assert {200, 201} <= kept and not {202, 203, 204} & kept
