@@ -1,24 +1,32 @@
-"""License phrases and notices found by voting on diagonals.
+"""License phrases, names, notices and parts of license texts found by voting on diagonals.
 
-Every run of two words in a text is hashed and joined to the same runs of the
-known templates. A hit at word p of the text and word q of a template lies on
-diagonal p - q, where that copy of the template would start. A short phrase is
-present where every one of its runs votes for one diagonal. A notice may have
-words added or missing, which moves the rest to a neighbouring diagonal, so the
-runs found on diagonals at most ``SLACK`` apart are put together; it is present
-if they cover enough of the notice, which is checked on distinct runs and not
-on the mere number of votes.
+Every run of two words in a text is looked up among the same runs of the known
+templates. A hit at word p of the text and word q of a template lies on
+diagonal p - q, where that copy of the template would start. A phrase or a name
+is present where every one of its runs votes for one diagonal. A notice or a
+part of a license text may have words added or missing, which moves the rest to
+a neighbouring diagonal, so the runs found on diagonals at most ``SLACK`` apart
+are put together; it is present if they cover enough distinct places of the
+template. A copy that covers enough must hit one of the template's rarest runs,
+so only those are looked up first, and nothing is lost.
+
+Licenses borrow each other's words. Where templates of several licenses match
+the same words, the license that explains most of them is the one meant.
 
 Null texts count as empty. Repeated rows are judged alike, each on its own.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from importlib.resources import files
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regspark.llm.common import WordHasher, plain_words, run_hashes, text_or_empty
@@ -26,8 +34,11 @@ from regspark.llm.common import WordHasher, plain_words, run_hashes, text_or_emp
 RUN = 2
 SLACK = 2
 LEAST_COVER = 0.6
-NO_PLACE = -1
-ROWS_OUT = 200_000
+# License texts are looked for in parts of whole sentences with at least so many words.
+PART_WORDS = 20
+# Template places compared at once, which bounds the memory for a long text.
+PLACES_AT_ONCE = 500_000
+MASK = np.uint64((1 << 20) - 1)
 
 # Short phrases that count wherever their words stand together, and their labels.
 PHRASES = {
@@ -35,78 +46,217 @@ PHRASES = {
     "general public license": "gpl",
     "all rights reserved": "reserved",
 }
+# Names that tell a license from the one whose phrase they contain, and names of other licenses.
+NAMES = {
+    "lesser general public license": "lgpl",
+    "library general public license": "lgpl",
+    "affero general public license": "agpl",
+    "eclipse public license": "epl",
+    "cc by sa": "cc-by-sa",
+    "cc by nc": "cc-by-nc",
+    "cc by nd": "cc-by-nd",
+    "cc by nc sa": "cc-by-nc-sa",
+    "cc by nc nd": "cc-by-nc-nd",
+}
+_COMMONS = {
+    "attribution": "cc-by",
+    "attribution sharealike": "cc-by-sa",
+    "attribution noncommercial": "cc-by-nc",
+    "attribution noderivatives": "cc-by-nd",
+    "attribution noderivs": "cc-by-nd",
+    "attribution noncommercial sharealike": "cc-by-nc-sa",
+    "attribution noncommercial noderivatives": "cc-by-nc-nd",
+    "attribution noncommercial noderivs": "cc-by-nc-nd",
+}
 # Opening words of common license notices, and their labels.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "licensed under the apache license version 2 0 the license you may not use this file except in compliance":
         "apache",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
-    "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl",
+    "this program and the accompanying materials are made available under the terms of the eclipse public license":
+        "epl",
+} | {
+    f"you can redistribute it and or modify it under the terms of the gnu {kind}general public license": label
+    for kind, label in {"": "gpl", "lesser ": "lgpl", "library ": "lgpl", "affero ": "agpl"}.items()
+} | {
+    f"this work is licensed under a creative commons {kind} {version} license": label
+    for kind, label in _COMMONS.items() for version in ("4 0 international", "3 0 unported")
 }
 
-def template_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """``run, template, label, strict, at, runs``: one row per word run of each template."""
-    hasher, rows = WordHasher(), []
-    for number, (text, label, strict) in enumerate(
-            [(t, k, True) for t, k in phrases.items()] + [(t, k, False) for t, k in notices.items()]):
-        runs = run_hashes(hasher(plain_words(text)), RUN).view(np.int64)
-        if not 1 <= len(runs) <= 63:
-            raise ValueError(f"a template has 2 to 64 words: {text}")
-        rows += [(int(h), number, label, strict, at, len(runs)) for at, h in enumerate(runs)]
-    return spark.createDataFrame(rows, "run long, template int, label string, strict boolean, at int, runs int")
+
+def license_parts() -> dict[str, set[str]]:
+    """The known license texts in parts of whole sentences, each with the labels of all texts that hold it.
+
+    The texts are ``license_texts/<label>[.<version>].txt``. The label ``cc`` stands for what all
+    Creative Commons licenses share.
+    """
+    parts = defaultdict(set)
+    for file in files("regspark.llm").joinpath("license_texts").iterdir():
+        label, held, last = file.name.split(".")[0], [], []
+        for sentence in re.split(r"(?<=[.;:])\s+|\n\s*\n", file.read_text("utf-8")):
+            held += plain_words(sentence)
+            if len(held) > PART_WORDS:
+                parts[b" ".join(held).decode()].add(label)
+                # The next part starts with this one's last word, so that no run between them is left out.
+                last, held = held, held[-1:]
+        if len(held) > 1:
+            # The end is too short to stand alone and is looked for with the words before it.
+            parts[b" ".join(last + held[1:] if last else held).decode()].add(label)
+    return parts
+
+
+class Place(NamedTuple):
+    """A template found in a text; ``hits`` are the places of the text's runs that it explains."""
+
+    word: int
+    number: int
+    cover: float
+    hits: np.ndarray
+
+
+class Templates:
+    """Word runs of all templates, and the rare ones that each copy must hit."""
+
+    def __init__(self, phrases: dict[str, str], names: dict[str, str], notices: dict[str, str],
+                 parts: dict[str, set[str]]):
+        rows = [(text, {label}, exact, strict) for texts, exact, strict in
+                ((phrases, True, True), (names, True, False), (notices, False, False)) for text, label in texts.items()]
+        rows += [(text, labels, False, False) for text, labels in sorted(parts.items())]
+        hasher = WordHasher()
+        runs = [run_hashes(hasher(plain_words(text)), RUN) for text, *_ in rows]
+        if not all(len(r) for r in runs):
+            raise ValueError(f"a template has at least {RUN} words")
+        self.labels = [sorted(labels) for _, labels, *_ in rows]
+        self.exact = np.array([r[2] for r in rows])
+        self.strict = np.array([r[3] for r in rows])
+        self.runs, self.size = np.concatenate(runs), np.array([len(r) for r in runs])
+        self.begin = np.cumsum(self.size) - self.size
+        common = Counter(self.runs.tolist())
+        seeds = []
+        for number, r in enumerate(runs):
+            need = len(r) if self.exact[number] else int(np.ceil(LEAST_COVER * len(r)))
+            rarest = sorted(range(len(r)), key=lambda q: common[int(r[q])])[:len(r) - need + 1]
+            seeds += [(int(r[q]), number, q) for q in rarest]
+        seeds.sort()
+        self.seed = np.array([s[0] for s in seeds], np.uint64)
+        self.seed_number, self.seed_at = np.array([s[1:] for s in seeds], np.int64).T
+        self.seen = np.zeros(int(MASK) + 1, bool)
+        self.seen[self.seed & MASK] = True
+
+    def copies(self, h: np.ndarray) -> list[Place]:
+        """Every place of a text's runs ``h`` where a template is present."""
+        hit = np.flatnonzero(self.seen[h & MASK])
+        first = np.searchsorted(self.seed, h[hit], "left")
+        times = np.searchsorted(self.seed, h[hit], "right") - first
+        if not times.any():
+            return []
+        which = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+        number, start = self.seed_number[which], np.repeat(hit, times) - self.seed_at[which]
+        # The best diagonal of an altered copy may be one beside that of the rare run.
+        shifts = np.arange(-SLACK, SLACK + 1)
+        start = (start[:, None] + np.where(self.exact[number][:, None], 0, shifts)).ravel()
+        width = len(h) + int(self.size.max()) * 2
+        keys = np.unique(np.repeat(number, len(shifts)) * width + start + int(self.size.max()) + SLACK)
+        number, start = keys // width, keys % width - int(self.size.max()) - SLACK
+        found, ends = [], np.cumsum(self.size[number])
+        cuts = np.searchsorted(ends, np.arange(PLACES_AT_ONCE, ends[-1] + PLACES_AT_ONCE, PLACES_AT_ONCE), "left") + 1
+        for a, b in zip([0, *cuts], cuts):
+            if a < b and a < len(number):
+                found += self._present(h, number[a:b], start[a:b])
+        return found
+
+    def _present(self, h: np.ndarray, number: np.ndarray, start: np.ndarray) -> list[Place]:
+        size = self.size[number]
+        begin = np.cumsum(size) - size
+        at = np.arange(size.sum()) - np.repeat(begin, size)
+        want = self.runs[np.repeat(self.begin[number], size) + at]
+        place, loose = np.repeat(start, size) + at, np.repeat(~self.exact[number], size)
+
+        def same(shift: int) -> np.ndarray:
+            p = place + shift
+            return (h[np.clip(p, 0, len(h) - 1)] == want) & (p >= 0) & (p < len(h)) & (loose | (shift == 0))
+
+        hits = {shift: same(shift) for shift in range(-SLACK, SLACK + 1)}
+        cover = np.add.reduceat(np.logical_or.reduce(list(hits.values())), begin, dtype=np.int64) / size
+        found = []
+        for i in np.flatnonzero(cover >= np.where(self.exact[number], 1.0, LEAST_COVER)):
+            part = slice(begin[i], begin[i] + size[i])
+            explained = np.unique(np.concatenate([place[part][ok[part]] + shift for shift, ok in hits.items()]))
+            found.append(Place(int(start[i]), int(number[i]), float(cover[i]), explained))
+        return found
+
+    def places(self, h: np.ndarray) -> list[dict]:
+        """``word, label, strict, cover, meant`` of the phrases and of the licenses meant, in order."""
+        found = self.copies(h)
+        if not found:
+            return []
+        exact = [p for p in found if self.exact[p.number]]
+        loose = self._meant(self._best_diagonals([p for p in found if not self.exact[p.number]]), len(h))
+        out, spans = [], [(label, p.hits) for p, labels in loose for label in labels]
+        reach = defaultdict(lambda: np.full(len(h), -1))
+        for size in sorted({len(p.hits) for p in exact}, reverse=True):
+            # ``reach`` tells how far the words go that each label has from a place or before it.
+            for label, hits in spans:
+                reach[label][hits[0]] = max(reach[label][hits[0]], hits[-1])
+            upto, spans = {label: np.maximum.accumulate(r) for label, r in reach.items()}, []
+            for p in (p for p in exact if len(p.hits) == size):
+                label = self.labels[p.number][0]
+                # A name inside the words of another license, or inside a longer name, is a part of those.
+                around = {k for k, r in upto.items() if r[p.hits[0]] >= p.hits[-1]}
+                meant = not around or label in around
+                spans += [(label, p.hits)] if meant else []
+                if meant or self.strict[p.number]:
+                    out.append((p.word, label, bool(self.strict[p.number]), p.cover, meant))
+        out += [(p.word, label, False, p.cover, True) for p, labels in loose for label in labels]
+        return [dict(zip(("word", "label", "strict", "cover", "meant"), x)) for x in sorted(out)]
+
+    def _best_diagonals(self, found: list[Place]) -> list[Place]:
+        """One place for each copy of a template, which is also present on diagonals near its own."""
+        kept, taken = [], set()
+        for p in sorted(found, key=lambda p: (-p.cover, p.word)):
+            if (p.number, p.word) not in taken:
+                kept.append(p)
+                taken.update((p.number, p.word + shift) for shift in range(-2 * SLACK, 2 * SLACK + 1))
+        return kept
+
+    def _meant(self, found: list[Place], size: int) -> list[tuple[Place, set[str]]]:
+        """The places whose license explains most of their words, with the labels that do so equally well."""
+        explained = defaultdict(lambda: np.zeros(size + 1, np.int64))
+        for p in found:
+            for label in self.labels[p.number]:
+                explained[label][p.hits + 1] = 1
+        upto = {label: np.cumsum(marks) for label, marks in explained.items()}
+        best = []
+        for p in found:
+            count = {label: c[p.hits[-1] + 1] - c[p.hits[0]] for label, c in upto.items()}
+            equal = {label for label, n in count.items() if n == max(count.values())}
+            if equal.intersection(self.labels[p.number]):
+                best.append((p, equal))
+        # Words that several licenses share belong to the one that other words of the text name.
+        sure = {label for _, equal in best if len(equal) == 1 for label in equal}
+        chosen = [(p, (equal & sure or equal).intersection(self.labels[p.number])) for p, equal in best]
+        return [(p, labels) for p, labels in chosen if labels]
 
 
 def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
                   notices: dict[str, str] = NOTICES) -> DataFrame:
     """``doc_id, n_words, places`` for every row of ``docs`` (doc_id, text).
 
-    ``places`` is an array of ``word, label, strict, cover`` in order: the word
-    where a template starts, counted from 0, and the share of it that is there.
+    ``places`` is an array of ``word, label, strict, cover, meant`` in order: the word
+    where a template starts, counted from 0, the share of it that is there, and
+    whether its license is meant; only phrases (``strict``) are listed otherwise.
     """
-    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    templates = Templates(phrases, NAMES, notices, license_parts())
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher()
         for batch in batches:
-            held, size = [], 0
-            for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"]):
-                words = hasher(plain_words(text))
-                h = run_hashes(words, RUN).view(np.int64)
-                # One more row for each document keeps those without any hit.
-                held.append((row, doc_id, len(words), np.arange(NO_PLACE, len(h)), [0], h))
-                size += len(h) + 1
-                if size >= ROWS_OUT:
-                    yield table(held)
-                    held, size = [], 0
-            if held:
-                yield table(held)
-
-    def table(held: list[tuple]) -> pd.DataFrame:
-        counts = [len(x[3]) for x in held]
-
-        def repeat(i: int, kind: type) -> np.ndarray:
-            return np.repeat(np.array([x[i] for x in held], kind), counts)
-
-        return pd.DataFrame({"row": repeat(0, np.int64), "doc_id": pd.array(repeat(1, object), "Int64"),
-                             "n_words": repeat(2, np.int64), "place": np.concatenate([x[3] for x in held]),
-                             "run": np.concatenate([y for x in held for y in x[4:]])})
-
-    spark = docs.sparkSession
-    known = template_runs(spark, phrases, notices)
-    kept = spark.createDataFrame([(0, -1, None, False, 0, 1)], known.schema)
-    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                         text_or_empty().alias("text"))
-    # The templates are a fixed list of a few hundred runs.
-    hits = (source.mapInPandas(runs, "row long, doc_id long, n_words long, place long, run long")
-            .join(F.broadcast(known.unionByName(kept)), "run")
-            .where((F.col("place") == NO_PLACE) == (F.col("template") == -1)))
-    voted = (hits.groupBy("row", "doc_id", "n_words", "template", "label", "strict", "runs",
-                          (F.col("place") - F.col("at")).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("seen")))
-    near = (Window.partitionBy("row", "template").orderBy("word").rangeBetween(-SLACK, SLACK))
-    cover = F.bit_count(F.when(F.col("strict"), F.col("seen")).otherwise(F.bit_or("seen").over(near))) / F.col("runs")
-    found = voted.withColumn("cover", cover)
-    present = (F.col("template") >= 0) & (F.col("cover") >= F.when(F.col("strict"), 1.0).otherwise(LEAST_COVER))
-    place = F.when(present, F.struct("word", "label", "strict", "cover"))
-    return (found.groupBy("row", "doc_id", "n_words").agg(F.sort_array(F.collect_list(place)).alias("places"))
-            .drop("row"))
+            words = [hasher(plain_words(text)) for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_words": [len(w) for w in words],
+                                "places": [templates.places(run_hashes(w, RUN)) for w in words]})
+
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+            .mapInPandas(scan, "doc_id long, n_words long, places array<struct<"
+                               "word: long, label: string, strict: boolean, cover: double, meant: boolean>>"))
