@@ -7,8 +7,8 @@ per-language popcounts, corrected for each language's false-positive rate,
 decide. An n-gram is entered for a language when it is about as frequent there
 as in any other, so the counts tell related languages apart.
 
-The filter is fitted on a bounded sample of labelled documents (``sample_docs``
-per language, chosen by a hash of the text); predictions read whole texts.
+The filter is fitted on a bounded sample of labelled texts (``sample_docs`` different
+ones per language, chosen by a hash of the text); predictions read whole texts.
 """
 
 from __future__ import annotations
@@ -107,26 +107,29 @@ class LanguageFilter:
 def fit(docs: DataFrame, sample_docs: int = 1500, least_count: int = 3, share: float = 0.5) -> LanguageFilter:
     """Fit the filter on labelled ``docs`` (text, lang).
 
-    Rows without a text or label are left out. About ``sample_docs`` documents
-    of each language are read for the n-grams; an n-gram counts for a language
+    Rows without a text or label are left out. About ``sample_docs`` different
+    texts of each language are read for the n-grams, each once however often it
+    is repeated; an n-gram counts for a language
     if it was seen ``least_count`` times there and its relative frequency is at
     least ``share`` of the highest among the languages.
     """
     spark = docs.sparkSession
     labelled = docs.select("text", "lang").where("text is not null and lang is not null")
     # One row per language; the labels are the model's own classes.
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    found = labelled.groupBy("lang").agg(F.count("*").alias("docs"),
+                                         F.approx_count_distinct(F.xxhash64("text")).alias("texts")).collect()
+    counts, texts = ({r["lang"]: r[c] for r in found} for c in ("docs", "texts"))
     languages = sorted(counts, key=lambda k: (-counts[k], k))
     width = max(1, -(-len(languages) // 8))
     table = np.zeros((2**SLOT_BITS, width), np.uint8)
     if not languages:
         return LanguageFilter([], table)
     rates = spark.createDataFrame(
-        [(k, i, min(1.0, sample_docs / counts[k])) for i, k in enumerate(languages)],
+        [(k, i, min(1.0, sample_docs / texts[k])) for i, k in enumerate(languages)],
         "lang string, number int, rate double")
     sample = (labelled.join(F.broadcast(rates), "lang")
               .where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("rate") * 1_000_000)
-              .select("number", "text"))
+              .select("number", "text").distinct())
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         letters = _letters()

@@ -23,6 +23,14 @@ def test_languages_of_texts_not_learned_from(docs, no_docs):
     assert language_id.identify(no_docs, language_id.fit(no_docs)).count() == 0
 
 
+def test_repeated_texts_are_learned_from_once(spark):
+    texts = [("ab", f"anna backt brot {w} und kuchen") for w in ("eins", "zwei", "drei", "vier")]
+    texts += [("cd", f"carla drinks tea {w} and milk") for w in ("one", "two", "three")]
+    once = language_id.fit(spark.createDataFrame(texts, "lang string, text string"))
+    copied = language_id.fit(spark.createDataFrame(texts + texts[:1] * 50, "lang string, text string"))
+    assert copied.languages == once.languages and (copied.table == once.table).all() and once.table.any()
+
+
 def test_long_texts_lose_no_n_gram_between_chunks(monkeypatch):
     letters = language_id._letters()
     text = "some words, and MORE words 12 to cut apart; " * 40
