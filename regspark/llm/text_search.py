@@ -3,9 +3,9 @@
 The index is a table of shards, each with the postings of a few thousand whole
 documents. Within a shard, documents of similar wording and length stand together
 in blocks of ``BLOCK``, and each posting list keeps its highest value per block. A
-query first adds up these maxima: no document of a block can score more. The most
-promising blocks are scored, and then only the blocks whose bound reaches the k-th
-best score so far. Document frequencies and the average length are those of the
+query first adds up these maxima: no document of a block can score more. The blocks
+are scored by falling bound in growing groups. Each group raises the k-th best score
+so far, and the search ends at the first block whose bound is below it. Document frequencies and the average length are those of the
 whole corpus, so the shards' results merge into exactly the result of one index.
 
 Queries are texts, all words of which count. They are sent to the shards in blocks
@@ -124,6 +124,13 @@ class ShardSearch:
         ends = np.cumsum(sizes)
         return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
+    def _score(self, scores: np.ndarray, runs: np.ndarray, weight: np.ndarray, chosen: np.ndarray) -> None:
+        """Add the values of the ``chosen`` ones of a query's runs to their documents' scores."""
+        r = runs[chosen]
+        n = self.runs[r + 1] - self.runs[r]
+        at = self._spread(self.runs[r], n)
+        scores += np.bincount(self.places[at], np.repeat(weight[chosen], n) * self.values[at], len(scores))
+
     def top(self, places: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best documents for words at ``places`` of the term list."""
         first = self.term_runs[places]
@@ -131,20 +138,21 @@ class ShardSearch:
         runs, weight = self._spread(first, sizes), np.repeat(weights, sizes)
         blocks = self.run_block[runs]
         bound = np.bincount(blocks, weight * self.run_most[runs], self.n_blocks)
-        scores, limit, open_ = np.zeros(len(self.docs)), 0.0, bound > 0
-        best_blocks = np.argsort(-bound, kind="stable")[:FIRST_BLOCKS]
-        wave = np.zeros(self.n_blocks, bool)
-        wave[best_blocks] = True
-        for turn in range(2):
-            chosen = (wave & open_)[blocks]
-            r = runs[chosen]
-            n = self.runs[r + 1] - self.runs[r]
-            at = self._spread(self.runs[r], n)
-            scores += np.bincount(self.places[at], np.repeat(weight[chosen], n) * self.values[at], len(scores))
-            if turn == 0:
-                limit = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
-                # Rounding may put a bound just below the score that it bounds.
-                wave = ~wave & (bound * (1 + 1e-9) >= limit)
+        # The runs in order of their blocks' bounds; ``ends`` tells where each block's runs end.
+        order = np.argsort(-bound, kind="stable")
+        rank = np.empty(self.n_blocks, np.int16)
+        rank[order] = np.arange(self.n_blocks)
+        ranks = rank[blocks]
+        by_bound = np.argsort(ranks, kind="stable")
+        ends = np.append(0, np.cumsum(np.bincount(ranks, minlength=self.n_blocks)))
+        # Rounding may put a bound just below the score that it bounds.
+        falling = -bound[order] * (1 + 1e-9)
+        scores, best, done, group = np.zeros(self.n_blocks * BLOCK), np.zeros(k), 0, FIRST_BLOCKS
+        while done < (reach := min(done + group, np.searchsorted(falling, -best[0], "right"))):
+            self._score(scores, runs, weight, by_bound[ends[done]:ends[reach]])
+            scored = scores.reshape(-1, BLOCK)[order[done:reach]].ravel()
+            best = np.partition(np.concatenate((best, scored)), -k)[-k:]
+            done, group = reach, group * 2
         found = np.flatnonzero(scores > 0)
         if len(found) > k:
             least = np.partition(scores[found], -k)[-k]

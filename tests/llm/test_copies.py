@@ -3,7 +3,9 @@
 import math
 import random
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,3 +146,21 @@ def test_search_equals_scoring_every_document(docs, no_docs, rows):
             scores += [score] if score else []
         assert [r["score"] for r in got if r["query_id"] == query] == pytest.approx(sorted(scores, reverse=True)[:5])
     assert text_search.search(text_search.build_index(no_docs), queries, k=5).count() == 0
+
+
+def test_search_skips_blocks_below_the_best_score_so_far(monkeypatch):
+    # In most blocks the two words stand in different documents, so that no score reaches the bound.
+    n_blocks, size = 40, text_search.BLOCK
+    apart = {b: 8 if b < 4 else 2 for b in range(n_blocks) if not 4 <= b < 8}
+    lists = [sorted([(b * size + word, n) for b, n in apart.items()] + [(b * size, 4) for b in range(4, 8)])
+             for word in (0, 1)]
+    arrays = {"docs": np.arange(n_blocks * size), "lengths": np.full(n_blocks * size, 10), "terms": [1, 2],
+              "offsets": [0, n_blocks, 2 * n_blocks], "places": [p for x in lists for p, _ in x],
+              "counts": [n for x in lists for _, n in x]}
+    row = SimpleNamespace(**{k: np.asarray(v, text_search.ARRAYS[k]).tobytes() for k, v in arrays.items()})
+    shard, read = text_search.ShardSearch(row, 10.0), []
+    spread = shard._spread
+    monkeypatch.setattr(shard, "_spread", lambda starts, sizes: read.append(int(sizes.sum())) or spread(starts, sizes))
+    docs, scores = shard.top(np.array([0, 1]), np.ones(2), 1)
+    assert docs.tolist() == [4 * size] and scores == pytest.approx([2 * 4 * 2.2 / 5.2])
+    assert sum(read[1:]) < n_blocks  # of 2 * n_blocks postings; the first call lists the runs
