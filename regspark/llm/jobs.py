@@ -16,6 +16,7 @@ from regspark.llm import (
     personal_data,
     sampled_pieces,
     secrets,
+    simhash,
     text_search,
     token_files,
 )
@@ -114,3 +115,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder)
     queries = docs.where(F.col("doc_id") % 20 == 0).select(F.col("doc_id").alias("query_id"), "text")
     return text_search.search(text_search.build_index(docs), queries, k=10)
+
+
+def document_simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprints of all documents and the groups whose fingerprints differ in few bits."""
+    return simhash.simhash_duplicates(read_documents(spark, folder).select("doc_id", "text"))
