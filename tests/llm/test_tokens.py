@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from regspark.llm import language_id, sampled_pieces, token_files
@@ -62,21 +63,47 @@ def test_token_files_hold_the_tokenizer_s_ids(docs, no_docs, rows, scratch):
     assert token_files.read_token_files(empty, f"{scratch}/b").count() == 0
 
 
-def test_sampled_segmentations_are_distinct_and_follow_their_chances():
+def all_paths(lattice, place):
+    """Every way from a place to its word's end, with its log chance."""
+    if place < 0:
+        yield (), 0.0
+        return
+    for entry in range(lattice.first[place], lattice.first[place + 1]):
+        for rest, log_p in all_paths(lattice, int(lattice.to[entry])):
+            yield (int(lattice.piece[entry]), *rest), log_p + float(lattice.log_q[entry])
+
+
+def test_enough_samples_give_every_segmentation_once():
     vocabulary = sampled_pieces.Vocabulary(tokenizer("piece_bpe_32k.model"))
-    lattice = sampled_pieces.Lattice([" on it"[:3]], vocabulary)
-    n, k = 4000, 2
+    model = SentencePieceProcessor(model_file=tokenizer("piece_bpe_32k.model"))
+    known = {model.id_to_piece(i) for i in range(model.get_piece_size())}
+
+    def ways(text):
+        return [[]] if not text else [[text[:n], *rest] for n in range(1, len(text) + 1) if text[:n] in known
+                                      for rest in ways(text[n:])]
+
+    for text in ("on it", "the", "aaaa"):
+        want = {tuple(model.piece_to_id(p) for p in way) for way in ways("▁" + text.replace(" ", "▁"))}
+        (found,) = sampled_pieces.Sampler(vocabulary, 500).sample([text], np.array([3], np.uint64))
+        assert len(found) == len(want) and {tuple(ids.tolist()) for ids, _, _ in found} == want
+        assert sum(math.exp(log_p) for _, log_p, _ in found) == pytest.approx(1, abs=1e-4)
 
-    def paths(at, end):
-        if at == end:
-            yield (), 0.0
-        for length in range(1, end - at + 1):
-            entry = at * lattice.width + length - 1
-            if lattice.piece[entry]:
-                for rest, log_p in paths(at + length, end):
-                    yield (int(lattice.piece[entry]), *rest), log_p + float(lattice.log_q[entry])
 
-    chances = {p: math.exp(v) for p, v in paths(0, 3)}
+def test_samples_do_not_depend_on_the_texts_beside_them():
+    sampler = sampled_pieces.Sampler(sampled_pieces.Vocabulary(tokenizer("piece_bpe_32k.model")), 3)
+    texts = ["the other one", "x" * 3000, "", "no-one " * 50, "日本語のテキスト" * 40, "another one of these"]
+    seeds = np.arange(len(texts), dtype=np.uint64) * np.uint64(99)
+    together = list(sampler.sample(texts, seeds))
+    for text, seed, found in zip(texts, seeds, together):
+        (alone,) = sampler.sample([text], np.array([seed]))
+        assert [(ids.tolist(), *rest) for ids, *rest in alone] == [(ids.tolist(), *rest) for ids, *rest in found]
+
+
+def test_sampled_segmentations_are_distinct_and_follow_their_chances():
+    vocabulary = sampled_pieces.Vocabulary(tokenizer("piece_bpe_32k.model"))
+    lattice = sampled_pieces.Lattice([" on"], vocabulary)
+    n, k = 4000, 2
+    chances = {p: math.exp(v) for p, v in all_paths(lattice, int(lattice.starts[0]))}
     assert sum(chances.values()) == pytest.approx(1, abs=1e-5)
     seeds = np.arange(n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     found = list(sampled_pieces.Sampler(vocabulary, k).sample(["on"] * n, seeds))
@@ -111,7 +138,11 @@ def test_every_stage_of_the_pipeline_takes_odd_and_empty_tables(spark, docs, no_
         for _, stage in corpus_pipeline.STAGES[:-1]:
             rows = stage(spark, rows, "")
             assert rows.columns == table.columns
-        assert corpus_pipeline.STAGES[-1][1](spark, rows, "").count() >= 0
+        pieces = corpus_pipeline.STAGES[-1][1](spark, rows, "").collect()
+        want = {r["doc_id"]: r["text"] for r in rows.collect()}
+        assert {r["doc_id"] for r in pieces} == set(want)
+        decoder = sampled_pieces.Vocabulary(tokenizer("piece_bpe_32k.model"))
+        assert all(decoder.decode(np.array(r["ids"], int)) == want[r["doc_id"]] for r in pieces if r["doc_id"] is not None)
     kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
     assert not kept & {60, 61, 62, 63} and set(range(40)) <= kept
 
