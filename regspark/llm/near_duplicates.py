@@ -14,12 +14,10 @@ runs they have together. The steps:
 4. Signatures drop the candidates whose similarity, corrected for low bits that
    agree by chance, is clearly below the limit.
 5. The rest is confirmed on the full sets, made again for these documents only.
-6. A bucket of four or more can hide a link that neither end has a part in. While
-   such buckets hold separate components, their members are compared with the
-   member that has the most links so far, until a round links nothing new.
-7. Members of buckets that are still divided are joined on their rarest runs, which
-   finds every link left between them: two sets that share enough runs also share
-   one among the rarest seventh of the smaller and the rarest quarter of the larger.
+6. A bucket of four or more can hide a link that neither end has a part in. The members
+   of such buckets are joined on their rarest runs, which finds every link left between
+   separate groups: two sets that share enough runs also share one among the rarest
+   seventh of the smaller and the rarest quarter of the larger.
 
 A null or wordless text has an empty set and is linked with nothing. Rows that
 repeat an id and text are judged alike; a row without an id is never linked.
@@ -166,47 +164,16 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
-def _hub_pairs(crowded: DataFrame, links: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of large buckets with the bucket's most linked member, if in another component.
-
-    ``crowded`` has ``doc_id`` and ``buckets``, those of its buckets that are large.
-
-    A large group of copies fills many buckets, but nearly all of them with one
-    component: those are gone once the buckets are aggregated, before any join.
-    """
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-    known = components.join(degrees, "node").withColumnRenamed("node", "doc_id")
-    members = (crowded.join(known, "doc_id", "left")
-               .select("doc_id", F.coalesce("component", "doc_id").alias("component"),
-                       F.coalesce("links", F.lit(0)).alias("links"), F.explode("buckets").alias("bucket")))
-    hubs = (members.groupBy("bucket")
-            .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                 F.max_by("doc_id", "links").alias("hub"), F.max_by("component", "links").alias("hub_component"))
-            .where("low < high").select("bucket", "hub", "hub_component"))
-    return (members.join(hubs, "bucket").where("component != hub_component")
-            .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
-
-
-def _divided(crowded: DataFrame, components: DataFrame) -> DataFrame:
-    """``doc_id, component`` of the members of large buckets that hold several components."""
-    members = (crowded.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .select("doc_id", F.coalesce("component", "doc_id").alias("component"),
-                       F.explode("buckets").alias("bucket")))
-    mixed = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("bucket"))
-    return members.join(mixed, "bucket", "left_semi").select("doc_id", "component").distinct()
-
-
-def _rare_run_pairs(divided: DataFrame, docs: DataFrame) -> DataFrame:
-    """All pairs ``a, b`` of ``divided`` in different components that can be similar enough.
+def _rare_run_pairs(grouped: DataFrame, docs: DataFrame) -> DataFrame:
+    """All pairs ``a, b`` of ``grouped`` (doc_id, component) in different components that can be similar enough.
 
     Runs are ordered by the number of texts that hold them. At the first run that two
     similar sets share, both still have as many runs left as they must have in common.
     """
     # Rows that repeat an id may have different texts, so each row is a set of its own.
-    sets = staged(_full_sets(divided.select("doc_id"), docs)
+    sets = staged(_full_sets(grouped.select("doc_id"), docs)
                   .select(F.monotonically_increasing_id().alias("row"), "doc_id", F.size("shingles").alias("n"),
-                          "shingles"), "divided-sets")
+                          "shingles"), "large-bucket-sets")
     runs = sets.select("row", "doc_id", "n", F.explode("shingles").alias("run"))
     # A run in one text only links nothing; it just takes a place before all others.
     common = runs.groupBy("run").agg(F.count("*").alias("texts")).where("texts > 1")
@@ -217,13 +184,13 @@ def _rare_run_pairs(divided: DataFrame, docs: DataFrame) -> DataFrame:
     rare = staged(ordered.select("doc_id", "n", "alone", F.posexplode(
         F.slice("runs", F.lit(1), F.greatest(F.lit(0), most - F.col("alone")))).alias("at", "found"))
         .select("doc_id", "n", (F.col("n") - F.col("alone") - F.col("at")).alias("left"), "found.run")
-        .join(divided, "doc_id"), "rare-runs")
+        .join(grouped, "doc_id"), "rare-runs")
     # Most runs of a large group lie in one component; its members need no comparison among themselves.
     main = (rare.groupBy("run", "component").agg(F.count("*").alias("size")).groupBy("run")
             .agg(F.max_by("component", "size").alias("main"), F.count("*").alias("parts"))
             .where("parts > 1").select("run", "main"))
     rare = staged(rare.join(main, "run").withColumn("in_main", F.col("component") == F.col("main")).drop("main"),
-                  "divided-runs")
+                  "shared-rare-runs")
     needed = LEAST_PERCENT * (F.col("n_a") + F.col("n_b"))
     small = rare.where((100 + LEAST_PERCENT) * F.col("left") >= 2 * LEAST_PERCENT * F.col("n"))
 
@@ -258,24 +225,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                                 F.count("*").alias("size")).where("first < last"), "shared-buckets")
     # Most buckets have one member; from here on only the others are read.
     shared = staged(buckets.join(ends, "bucket"), "bucket-members")
-    crowded = staged(shared.where("size > 3").groupBy("doc_id").agg(F.collect_list("bucket").alias("buckets")),
-                     "large-buckets")
-    tried = staged(_likely(shared
-                           .select(F.col("doc_id").alias("a"), F.explode(F.array("first", "last")).alias("b"))
-                           .where("a != b"), classes), "likely-pairs")
-    links = staged(_confirmed(tried, docs), "links")
+    crowded = shared.where("size > 3").select("doc_id").distinct()
+    likely = _likely(shared.select(F.col("doc_id").alias("a"), F.explode(F.array("first", "last")).alias("b"))
+                     .where("a != b"), classes)
+    links = staged(_confirmed(staged(likely, "likely-pairs"), docs), "links")
     components = component_labels(links)
-    while True:
-        fresh = _hub_pairs(crowded, links, components).join(tried, ["a", "b"], "left_anti")
-        likely = staged(_likely(fresh, classes), "likely-pairs")
-        found = staged(_confirmed(likely, docs), "links")
-        if found.isEmpty():
-            break
-        tried, links = tried.unionByName(likely), links.unionByName(found)
-        components = component_labels(links)
-    divided = staged(_divided(crowded, components), "divided-buckets")
-    if not divided.isEmpty():
-        likely = _likely(_rare_run_pairs(divided, docs), classes)
+    grouped = staged(crowded.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                     .select("doc_id", F.coalesce("component", "doc_id").alias("component")), "large-bucket-members")
+    if not grouped.isEmpty():
+        likely = _likely(_rare_run_pairs(grouped, docs), classes)
         found = staged(_confirmed(staged(likely, "likely-pairs"), docs), "links")
         if not found.isEmpty():
             components = component_labels(links.unionByName(found))
