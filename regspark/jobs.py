@@ -94,10 +94,15 @@ def parse_registry_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted facilities of each cleaned region as ordered lists, in bounded parts."""
+    """Accepted facilities of each cleaned region as one ordered list."""
     return ingest.nest_by_key(_parsed(spark, data_dir))
 
 
+def nest_in_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted facilities of each cleaned region as ordered lists of bounded length, for regions of any size."""
+    return ingest.nest_in_parts(_parsed(spark, data_dir))
+
+
 # Reports over the stored tables -------------------------------------------
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:

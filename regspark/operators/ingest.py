@@ -143,34 +143,35 @@ def key_spellings(projected: DataFrame, pattern: str = CITY_MARKER_PATTERN,
                     "lines"))
 
 
-def nest_by_key(rows: DataFrame, key: str = "region",
-                fields: tuple[str, ...] = ("name", "address", "date"),
-                order_cols: tuple[str, ...] = ("file_id", "line_no"),
-                max_elements: int = 50_000) -> DataFrame:
-    """Rows of each key as ordered arrays of structs of ``fields``, in bounded parts.
-
-    A key's rows are numbered in ``order_cols`` order without one task holding
-    the key (see :func:`regspark.operators.numbering.with_positions`), then cut
-    into consecutive parts of at most ``max_elements``; ``part`` counts from 1.
-    A key with fewer rows has a single row with part 1. Flattening every key's
-    parts in part order gives back all rows exactly once.
+def nest_by_key(rows: DataFrame, key: str = "region", fields: tuple[str, ...] = ("name", "address", "date"),
+                order_cols: tuple[str, ...] = ("file_id", "line_no")) -> DataFrame:
+    """One row per key with all its rows as one list ``objects`` of structs of ``fields``, in order.
+
+    The whole list of a key is one value, so it must fit the memory of a task; for
+    larger keys see :func:`nest_in_parts`.
+    """
+    items = F.array_sort(F.collect_list(F.struct(*order_cols, F.struct(*fields).alias("object"))))
+    return rows.groupBy(key).agg(items.alias("items")).select(key, F.col("items.object").alias("objects"))
+
+
+def nest_in_parts(rows: DataFrame, key: str = "region", fields: tuple[str, ...] = ("name", "address", "date"),
+                  order_cols: tuple[str, ...] = ("file_id", "line_no"), max_elements: int = 50_000) -> DataFrame:
+    """Like :func:`nest_by_key`, in consecutive lists of at most ``max_elements``; ``part`` counts from 1.
+
+    A key's rows are numbered without one task holding them all (see
+    :func:`regspark.operators.numbering.with_positions`), so keys of any size will do.
     """
     from regspark.operators.numbering import with_positions
 
-    elem = F.struct(*[F.col(c) for c in fields])
-    positioned = with_positions(rows.select(key, *order_cols, *fields), list(order_cols), [key],
-                                name="_pos")
-    chunked = positioned.withColumn(
-        "part", F.call_function("div", F.col("_pos") - 1, F.lit(max_elements)) + 1)
-    return (chunked.groupBy(key, "part")
-            .agg(F.array_sort(F.collect_list(F.struct(F.col("_pos"), elem.alias("_e"))))
-                 .alias("_items"))
-            .select(key, F.transform("_items", lambda x: x["_e"]).alias("objects"), "part"))
+    positioned = with_positions(rows.select(key, *order_cols, *fields), list(order_cols), [key], name="_pos")
+    part = F.call_function("div", F.col("_pos") - 1, F.lit(max_elements)) + 1
+    return nest_by_key(positioned.select(F.struct(key, part.alias("part")).alias("_key"), "_pos", *fields),
+                       "_key", fields, ("_pos",)).select("_key." + key, "_key.part", "objects")
 
 
 def unnest_by_key(nested: DataFrame, key: str = "region") -> DataFrame:
-    """The inverse of :func:`nest_by_key`: one row per element, ``key`` plus the element's fields."""
-    return nested.select(key, "part", F.inline("objects")).drop("part")
+    """The inverse of both: one row per element, ``key`` plus the element's fields."""
+    return nested.select(key, F.inline("objects"))
 
 
 # Outcomes on which the registry's original loader stopped the whole import.

@@ -44,15 +44,15 @@ def repair_store(warehouse: Warehouse) -> DataFrame:
     judged = written_copy(judged.join(repeated, "object_id", "left").withColumn("outcome", outcome)
                           .drop("repeated"), "repaired-facilities")
     version = warehouse.new_version()
-    version.append("regions", kept.select(F.col("kept_id").alias("region_id"), "region"))
-    version.append("facilities", judged.where("outcome = 'ok'").drop("outcome"))
-    version.append("set_aside", judged.where("outcome != 'ok'"))
+    version.write("regions", kept.select(F.col("kept_id").alias("region_id"), "region"))
+    version.write("facilities", judged.where("outcome = 'ok'").drop("outcome"))
+    version.write("set_aside", judged.where("outcome != 'ok'"))
     warehouse.publish(version, "regions", "facilities", "set_aside")
     return judged.select(*columns, "outcome")
 
 
 def compact_tables(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Merge the files of regions, facilities and rejects: ``table_name, rows, files_before, files_after``.
+    """Merge the files and appended parts of regions, facilities and rejects: ``table_name, rows, files_before, files_after``.
 
     The number of files follows from the number of rows. Rows keep the load that wrote
     them, so a stream goes on afterwards and still knows its finished batches.
@@ -64,7 +64,7 @@ def compact_tables(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE) ->
     for table, schema in tables.items():
         rows = warehouse.read(table, schema)
         count, before = rows.count(), len(rows.inputFiles())
-        version.append(table, rows.coalesce(max(1, min(before, -(-count // rows_per_file)))))
+        version.write(table, rows.coalesce(max(1, min(before, -(-count // rows_per_file)))))
         found.append((table, count, before, len(version.read(table, schema).inputFiles())))
     warehouse.publish(version, *tables)
     return warehouse.spark.createDataFrame(

@@ -1,10 +1,12 @@
 """The stored tables as plain parquet folders under one root.
 
 No metastore is needed: a table is a folder of parquet files read under its
-declared schema, and appending adds files. Each append is one Spark job.
+declared schema, with the parts appended since. An append writes a part to a folder
+of its own and then one small file that names it, and readers take the named parts
+only: a stop while files are written leaves nothing behind that anyone reads.
 
 Tables that must change together are replaced by a new version: they are written
-to a folder of their own, and then one small file names that folder. Readers find
+to a folder of their own, which is then published in the same way. Readers find
 the old tables until that file is there and all the new ones from then on. Old
 versions stay, for readers that still use them. A warehouse has one writer at a time.
 
@@ -40,6 +42,7 @@ FACILITIES_WITH_LINEAGE = T.StructType(schemas.nullable(schemas.FACILITIES).fiel
 # Refused lines with the load that met them.
 REJECTS_WITH_LOAD = T.StructType([*schemas.REJECTS.fields, T.StructField("load_id", T.StringType())])
 
+_PART = re.compile(r"/part=(\w+)/")
 _PUBLISHED = re.compile(r"/version=(\d+)/folder=(\w+)/tables=([\w-]+)/")
 
 DECLARED = {"regions": schemas.REGIONS, "facilities": schemas.FACILITIES}
@@ -61,14 +64,20 @@ class Warehouse:
     def _base(self) -> str:
         return self.root.rstrip("/")
 
-    def _versions(self) -> list[tuple[int, str, list[str]]]:
-        """Number, folder and tables of each published version, from file names alone."""
+    def _names(self, folder: str, pattern: re.Pattern) -> list[re.Match]:
+        """The small files in a folder that publish something; their paths say what."""
         try:
-            names = self.spark.read.schema("at timestamp").parquet(f"{self._base}/published").inputFiles()
+            names = self.spark.read.schema("at timestamp").parquet(folder).inputFiles()
         except AnalysisException:
             return []
-        found = (_PUBLISHED.search(name) for name in names)
-        return [(int(m[1]), m[2], m[3].split("-")) for m in found if m]
+        return [m for m in map(pattern.search, names) if m]
+
+    def _publish(self, path: str) -> None:
+        self.spark.range(1).select(F.current_timestamp().alias("at")).coalesce(1).write.parquet(path)
+
+    def _versions(self) -> list[tuple[int, str, list[str]]]:
+        """Number, folder and tables of each published version."""
+        return [(int(m[1]), m[2], m[3].split("-")) for m in self._names(f"{self._base}/published", _PUBLISHED)]
 
     def new_version(self) -> Warehouse:
         """An empty warehouse to write replacing tables into, for :meth:`publish`."""
@@ -77,9 +86,8 @@ class Warehouse:
     def publish(self, version: Warehouse, *tables: str) -> None:
         """Replace ``tables`` by those of ``version``, all at once."""
         number = max((n for n, _, _ in self._versions()), default=0) + 1
-        (self.spark.range(1).select(F.current_timestamp().alias("at")).coalesce(1).write
-         .parquet(f"{self._base}/published/version={number}/folder={version.root.rsplit('/', 1)[1]}/"
-                  f"tables={'-'.join(tables)}"))
+        self._publish(f"{self._base}/published/version={number}/folder={version.root.rsplit('/', 1)[1]}/"
+                      f"tables={'-'.join(tables)}")
 
     def exists(self, table: str) -> bool:
         try:
@@ -93,7 +101,9 @@ class Warehouse:
             "regions": schemas.REGIONS, "facilities": schemas.FACILITIES,
             "rejects": schemas.REJECTS, "load_log": schemas.LOAD_LOG,
         }[table]
-        return self.spark.read.schema(schemas.nullable(schema)).parquet(self.path(table))
+        path = self.path(table)
+        parts = [f"{path}.parts/{m[1]}" for m in self._names(f"{path}.published", _PART)]
+        return self.spark.read.schema(schemas.nullable(schema)).parquet(path, *parts)
 
     def regions(self) -> DataFrame:
         return self.read("regions")
@@ -118,7 +128,15 @@ class Warehouse:
         return True
 
     def append(self, table: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(table))
+        """Add the rows of ``df`` to ``table``, all or none."""
+        self.create_table(table, df.schema)
+        path, part = self.path(table), uuid.uuid4().hex
+        df.write.parquet(f"{path}.parts/{part}")
+        self._publish(f"{path}.published/part={part}")
+
+    def write(self, table: str, df: DataFrame) -> None:
+        """Write a table of a new version, which is published later as a whole."""
+        df.write.parquet(self.path(table))
 
 
 def create_tables(warehouse: Warehouse) -> DataFrame:

@@ -147,8 +147,9 @@ def test_numbering_and_nesting(spark, model):
     nested = {}
     for f, n, name, _, r, ad, d in acc:
         nested.setdefault(r, []).append((name, ad, d))
-    got = _got(spark, model, "nest_by_key", ["region", "objects", "part"])
-    assert got == Counter((r, tuple(v), 1) for r, v in nested.items())
+    assert _got(spark, model, "nest_by_key", ["region", "objects"]) == Counter((r, tuple(v)) for r, v in nested.items())
+    assert _got(spark, model, "nest_in_parts", ["region", "objects", "part"]) == Counter(
+        (r, tuple(v), 1) for r, v in nested.items())
 
 
 def test_estimates_within_bounds(spark, model):

@@ -11,7 +11,7 @@ from regspark.plans import load
 from regspark.plans.load import (
     append_facts, insert_if_absent, load_registry, number_rows, resume_registry_load,
 )
-from regspark.plans.warehouse import FACILITIES_WITH_LINEAGE, Warehouse
+from regspark.plans.warehouse import FACILITIES_WITH_LINEAGE, Warehouse, create_tables
 
 # Made-up delivered files for the tests: file 1 is already committed by the log.
 HEADER = b"id,name,region,address,date"
@@ -108,11 +108,14 @@ def test_strict_import_stops_before_writing(spark, scratch):
 
 def test_nested_lists_flatten_back(spark):
     parsed = ingest.parse_registry_lines(_lines(spark, _file(1, 5) + _file(2, 3, region=b"Q")))
-    nested = ingest.nest_by_key(parsed, max_elements=2)
+    nested = ingest.nest_in_parts(parsed, max_elements=2)
     assert nested.where("region = 'R'").count() == 3
-    flat = ingest.unnest_by_key(nested)
-    assert sorted(tuple(r) for r in flat.collect()) == sorted(
-        tuple(r) for r in parsed.select("region", "name", "address", "date").collect())
+    whole = ingest.nest_by_key(parsed)
+    assert {r["region"]: [o["name"] for o in r["objects"]] for r in whole.collect()} == {
+        "R": ["n1", "n2", "n3", "n4", "n5"], "Q": ["n1", "n2", "n3"]}
+    for lists in (nested, whole):
+        assert sorted(tuple(r) for r in ingest.unnest_by_key(lists).collect()) == sorted(
+            tuple(r) for r in parsed.select("region", "name", "address", "date").collect())
     firsts = {r["part"]: [o["name"] for o in r["objects"]] for r in nested.where("region = 'R'").collect()}
     assert firsts == {1: ["n1", "n2"], 2: ["n3", "n4"], 3: ["n5"]}
 
@@ -150,3 +153,48 @@ def test_a_stop_before_the_facts_repeats_no_reject(spark, scratch, monkeypatch):
     resume_registry_load(lines, _files(spark, [1]), warehouse)
     assert warehouse.facilities().count() == 2
     assert [r["line_no"] for r in warehouse.read("rejects").collect()] == [9]
+
+
+class _StoppedCommit(Warehouse):
+    """A warehouse whose process ends while an append to one table is being published."""
+
+    table = "facilities"
+
+    def _publish(self, path):
+        if f"/{self.table}.published" in path:
+            raise KeyboardInterrupt
+        super()._publish(path)
+
+
+@pytest.mark.parametrize("table", ["facilities", "rejects", "regions"])
+def test_a_stop_while_files_are_written_loses_and_doubles_nothing(spark, scratch, table):
+    lines = _lines(spark, [*_file(1, 40), *_file(2, 30, b"Q"), (2, 99, b"no delimiter")]).repartition(6)
+    files = _files(spark, [1, 2])
+    stopped = _StoppedCommit(spark, scratch)
+    object.__setattr__(stopped, "table", table)
+    with pytest.raises(KeyboardInterrupt):
+        resume_registry_load(lines, files, stopped)
+    assert spark.read.parquet(f"{scratch}/{table}.parts/*").count() > 0  # written, but never named
+    warehouse = Warehouse(spark, scratch)
+    assert resume_registry_load(lines, files, warehouse).count() == 70
+    assert warehouse.facilities().select("name", "region_id").distinct().count() == 70
+    assert warehouse.facilities().count() == 70 and warehouse.regions().count() == 2
+    assert [r["line_no"] for r in warehouse.read("rejects").collect()] == [99]
+
+
+def test_creating_tables_twice_changes_no_row(spark, scratch):
+    warehouse = Warehouse(spark, scratch)
+    assert create_tables(warehouse).count() == 7
+    load_registry(_lines(spark, _file(1, 5)), warehouse)
+
+    def rows():
+        return [sorted(map(tuple, warehouse.read(t).collect())) for t in ("regions", "facilities")]
+
+    before = rows()
+    for _ in range(2):
+        assert [tuple(r) for r in create_tables(warehouse).collect()] == [
+            ("regions", 1, "region_id", "BIGINT", False), ("regions", 2, "region", "STRING", False),
+            ("facilities", 1, "object_id", "BIGINT", False), ("facilities", 2, "name", "STRING", False),
+            ("facilities", 3, "address", "STRING", False), ("facilities", 4, "date", "STRING", False),
+            ("facilities", 5, "region_id", "BIGINT", True)]
+        assert rows() == before and len(before[1]) == 5
