@@ -85,7 +85,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
         F.array_min(F.transform(phrases, lambda p: p["word"])).alias("first_word"),
         F.array_max(F.transform(phrases, lambda p: p["word"])).alias("last_word"),
-        labels(phrases).alias("base_labels"), labels(F.filter("places", lambda p: p["meant"])).alias("labels"),
+        labels(phrases).alias("base_labels"), labels(F.filter("places", lambda p: p["strict"] | p["meant"])).alias("labels"),
         F.coalesce(F.array_max(F.transform("places", lambda p: p["cover"])), F.lit(0.0)).alias("score"))
 
 

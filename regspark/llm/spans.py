@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
+# Matches whose places are added up in one list; a list is copied whenever it grows.
+STRETCH = 128
 SPAN = "struct<start: int, end: int, match: string, value: string, before: string>"
 
 
@@ -32,11 +34,32 @@ def find_spans(text: Column, pattern: str, value_group: int = 0) -> Column:
     def step(state: Column, row: Column) -> Column:
         start = state["at"] + F.length(row["gap"])
         end = start + F.length(row["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), row["match"].alias("match"),
-                        row["value"].alias("value"), F.right(row["gap"], F.lit(CONTEXT_CHARS)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    walked = F.aggregate(rows, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
+        return F.struct(end.alias("at"), F.concat(state["ends"], F.array(end)).alias("ends"))
+
+    def stretch(rows: Column, first: Column) -> Column:
+        """Some consecutive matches with their ends counted from the end of the match before them."""
+        part = F.slice(rows, first, F.lit(STRETCH))
+        ends = F.aggregate(part, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("ends")), step,
+                           lambda s: s["ends"])
+        return F.struct(part.alias("rows"), ends.alias("ends"))
+
+    def onward(state: Column, part: Column) -> Column:
+        return F.struct((state["at"] + F.get(part["ends"], F.size(part["ends"]) - 1)).alias("at"),
+                        F.concat(state["starts"], F.array(state["at"])).alias("starts"))
+
+    def spans(part: Column, begin: Column) -> Column:
+        return F.zip_with(part["rows"], part["ends"], lambda row, end: F.struct(
+            (begin + end - F.length(row["match"])).alias("start"), (begin + end).alias("end"),
+            row["match"].alias("match"), row["value"].alias("value"),
+            F.right(row["gap"], F.lit(CONTEXT_CHARS)).alias("before")))
+
+    # Lists of one element name the values that several places use, so that each is computed once.
+    parts = F.transform(F.array(F.struct(rows.alias("rows"))), lambda r: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(r["rows"]), F.lit(1)), F.lit(STRETCH)),
+        lambda first: stretch(r["rows"], first)))
+    walked = F.flatten(F.flatten(F.transform(parts, lambda p: F.zip_with(p, F.aggregate(
+        p, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")), onward,
+        lambda s: s["starts"]), spans))))
     return F.when(F.regexp_like(text, F.lit(pattern)), walked).otherwise(none)
 
 
