@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regspark import schemas
-from regspark.operators import approx, entity, history, ingest, integrity, reports, suggest
+from regspark.operators import approx, entity, history, ingest, integrity, reports, suggest, typos
 from regspark.operators import files as file_ops
 from regspark.operators.numbering import with_positions
 from regspark.operators.sizing import written_copy
-from regspark.plans import export, rounds
+from regspark.plans import export, periods, rounds, running_reports
 from regspark.plans.load import load_registry
 from regspark.plans.warehouse import Warehouse
 from regspark.session import fresh_run_folder
@@ -471,3 +471,25 @@ def import_in_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files imported year by year into one new store, with what came from each file."""
     lines, files = _tables(spark, data_dir, "registry_lines", "registry_files")
     return rounds.import_in_rounds(lines, files, Warehouse(spark, fresh_run_folder(spark, "rounds")))
+
+
+def reports_after_each_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram, average and top three regions as they stood after each load run."""
+    log, runs = _tables(spark, data_dir, "load_log", "facility_runs")
+    facts, dim = _stored(spark, data_dir)
+    warehouse = Warehouse(spark, fresh_run_folder(spark, "running-reports"))
+    running_reports.record_runs(log, runs, facts, warehouse)
+    return running_reports.reports_after_each_run(warehouse.read("report_changes", running_reports.CHANGES), dim)
+
+
+def distinct_addresses_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct addresses listed from any month to any later one, from monthly summaries."""
+    (files,) = _tables(spark, data_dir, "registry_files")
+    folder = fresh_run_folder(spark, "monthly-addresses")
+    periods.add_to_monthly_summaries(_parsed(spark, data_dir), files, folder)
+    return periods.distinct_addresses_by_period(periods.read_monthly_summaries(spark, folder))
+
+
+def facility_typing_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of stored facilities whose name or address differs by a single character."""
+    return typos.typing_errors(read_table(spark, data_dir, "facility_store", spread=True))

@@ -29,7 +29,7 @@ from regspark.operators.sizing import broadcast_if_small, materialize, written_c
 from regspark.plans.warehouse import FACILITIES_WITH_LINEAGE, REJECTS_WITH_LOAD, Warehouse, create_tables
 
 
-def _max_id(df: DataFrame, column: str) -> int:
+def largest_id(df: DataFrame, column: str) -> int:
     """The largest value of ``column`` in ``df``, 0 when it has none."""
     return int(df.agg(F.coalesce(F.max(column), F.lit(0)).alias("m")).first()["m"])
 
@@ -59,7 +59,7 @@ def insert_if_absent(parsed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     create_tables(warehouse)
     stored = warehouse.regions()
-    start = _max_id(stored, "region_id")
+    start = largest_id(stored, "region_id")
     texts = parsed.select("region").distinct()
     known = stored.select("region").where(F.col("region").isNotNull()).distinct()
     new_texts = materialize(texts.join(known, "region", "left_anti"))
@@ -90,7 +90,7 @@ def number_rows(parsed: DataFrame, warehouse: Warehouse,
     """
     create_tables(warehouse)
     return with_positions(parsed, list(order_cols), name="object_id",
-                          start=_max_id(warehouse.facilities(), "object_id"), materialize_input=not stored_input)
+                          start=largest_id(warehouse.facilities(), "object_id"), materialize_input=not stored_input)
 
 
 def append_facts(numbered: DataFrame, warehouse: Warehouse, load_id: str) -> DataFrame:
@@ -100,7 +100,7 @@ def append_facts(numbered: DataFrame, warehouse: Warehouse, load_id: str) -> Dat
     stored ones and rows whose region text is not stored. Returns the written
     rows with lineage.
     """
-    start = _max_id(warehouse.facilities(), "object_id")
+    start = largest_id(warehouse.facilities(), "object_id")
     ids = broadcast_if_small(materialize(region_ids(warehouse)))
     facts = numbered.join(ids, "region", "left").select(
         "object_id", "name", "address", "date", "region_id",
@@ -130,6 +130,15 @@ def append_rejects(classified: DataFrame, warehouse: Warehouse, load_id: str) ->
         warehouse.append("rejects", ingest.reject_rows(classified).withColumn("load_id", F.lit(load_id)))
 
 
+def append_new_rejects(classified: DataFrame, warehouse: Warehouse, load_id: str) -> None:
+    """Write the refused lines that are not stored yet, whichever load met them first."""
+    warehouse.create_table("rejects", REJECTS_WITH_LOAD)
+    refused = ingest.reject_rows(classified)
+    # Line numbers of other imports may be the same, so the text has to agree as well.
+    written = warehouse.read("rejects").distinct()
+    warehouse.append("rejects", refused.join(written, refused.columns, "left_anti").withColumn("load_id", F.lit(load_id)))
+
+
 def load_registry(lines: DataFrame, warehouse: Warehouse, mode: str = "append",
                   load_id: str | None = None, strict: bool = False) -> DataFrame:
     """Import delivered lines: rejected lines, then new regions, then facilities.
@@ -160,7 +169,7 @@ def load_registry(lines: DataFrame, warehouse: Warehouse, mode: str = "append",
 STARTED_BY = "load "
 
 
-def _log_events(files: DataFrame, event: str, message: str | None, at: dt.datetime) -> DataFrame:
+def log_events(files: DataFrame, event: str, message: str | None, at: dt.datetime) -> DataFrame:
     return files.select(F.col("run_id").cast("long"), F.col("file_id").cast("long"),
                         F.lit(event).alias("event"),
                         F.lit(at).cast("timestamp_ntz").alias("logged_at"),
@@ -204,9 +213,9 @@ def resume_registry_load(lines: DataFrame, files: DataFrame, warehouse: Warehous
     done = materialize(committed_files(warehouse))
     lost = materialize(done.join(by_log, "file_id", "left_anti"))
     if not lost.isEmpty():
-        start_run = _max_id(log, "run_id")
+        start_run = largest_id(log, "run_id")
         repaired = with_positions(lost, ["file_id"], name="run_id", start=start_run)
-        warehouse.append("load_log", _log_events(repaired, "committed", "recovered from stored facts",
+        warehouse.append("load_log", log_events(repaired, "committed", "recovered from stored facts",
                                                  dt.datetime.now()))
     all_files = lines.select("file_id").distinct()
     pending = all_files.join(broadcast_if_small(done), "file_id", "left_anti")
@@ -219,14 +228,14 @@ def resume_registry_load(lines: DataFrame, files: DataFrame, warehouse: Warehous
     if pending.isEmpty():
         return warehouse.loaded_rows(load_id)
     runs = materialize(with_positions(pending, ["order_key"], name="run_id",
-                                      start=_max_id(warehouse.read("load_log"), "run_id")))
-    warehouse.append("load_log", _log_events(runs, "started", f"{STARTED_BY}{load_id}", dt.datetime.now()))
+                                      start=largest_id(warehouse.read("load_log"), "run_id")))
+    warehouse.append("load_log", log_events(runs, "started", f"{STARTED_BY}{load_id}", dt.datetime.now()))
     try:
         loaded = _load_pending(lines, pending, warehouse, load_id)
     except Exception as error:
-        warehouse.append("load_log", _log_events(runs, "failed", str(error), dt.datetime.now()))
+        warehouse.append("load_log", log_events(runs, "failed", str(error), dt.datetime.now()))
         raise
-    warehouse.append("load_log", _log_events(runs, "committed", None, dt.datetime.now()))
+    warehouse.append("load_log", log_events(runs, "committed", None, dt.datetime.now()))
     return loaded
 
 

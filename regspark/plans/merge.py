@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from regspark.operators import ingest, reports
 from regspark.operators.sizing import written_copy
-from regspark.plans.load import append_facts, classified_copy, insert_if_absent, number_rows
-from regspark.plans.warehouse import REJECTS_WITH_LOAD, Warehouse, create_tables
+from regspark.plans.load import append_facts, append_new_rejects, classified_copy, insert_if_absent, number_rows
+from regspark.plans.warehouse import Warehouse, create_tables
 
 CONTENT = ("name", "region", "address", "date")
 
@@ -23,14 +23,9 @@ def merge_registry(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     lines appends nothing, nor does one after a stop repeat what was written.
     """
     create_tables(warehouse)
-    warehouse.create_table("rejects", REJECTS_WITH_LOAD)
     load_id = uuid.uuid4().hex
     classified = classified_copy(lines)
-    refused = ingest.reject_rows(classified)
-    # Line numbers of other imports may be the same, so the text has to agree as well.
-    written = warehouse.read("rejects").distinct()
-    warehouse.append("rejects", refused.join(written, refused.columns, "left_anti")
-                     .withColumn("load_id", F.lit(load_id)))
+    append_new_rejects(classified, warehouse, load_id)
     delivered = (ingest.clean_rows(ingest.project_fields(classified)).groupBy(*CONTENT)
                  .agg(F.min(F.struct("file_id", "line_no")).alias("at")))
     stored = reports.join_dimension(warehouse.facilities(), warehouse.regions()).select(*CONTENT)
