@@ -43,7 +43,7 @@ SPACE, PLAIN_SPACE_MARK = 0x2581, 0x10FFFF + 1
 UNITS = re.compile(" +[^ ]*")
 SLOT_BITS = 20
 # Characters whose words share one lattice; a worker holds about 100 bytes for each in a new word.
-BATCH_CHARS = 1_500_000
+BATCH_CHARS = 250_000
 # With so few words left, or so far from the next cut, steps over arrays give way to plain loops.
 FEW, FAR = 12, 200
 _MIX = np.uint64(0x9E3779B97F4A7C15)
