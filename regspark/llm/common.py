@@ -45,7 +45,7 @@ class WordHasher:
     The table starts anew beyond ``most_words``, about 150 bytes each.
     """
 
-    def __init__(self, most_words: int = 500_000):
+    def __init__(self, most_words: int = 100_000):
         self.known: dict[bytes, int] = {}
         self.most_words = most_words
 

@@ -26,6 +26,8 @@ UNKNOWN = "und"
 SIZES = (3, 4)
 SLOT_BITS = 20
 CHUNK_CHARS = 1_000_000
+# N-grams counted at once when the filter is fitted.
+COUNTED_GRAMS = 2_000_000
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -133,11 +135,21 @@ def fit(docs: DataFrame, sample_docs: int = 1500, least_count: int = 3, share: f
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         letters = _letters()
+
+        def counted(number: int, found: list[np.ndarray]) -> pd.DataFrame:
+            h, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
+            return pd.DataFrame({"number": number, "gram": h.view(np.int64), "n": n})
+
         for batch in batches:
             for number, texts in batch.groupby("number")["text"]:
-                found = [h for t in texts for h in gram_hashes(t, letters)]
-                h, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-                yield pd.DataFrame({"number": number, "gram": h.view(np.int64), "n": n})
+                found, size = [], 0
+                for h in (h for t in texts for h in gram_hashes(t, letters)):
+                    found.append(h)
+                    size += len(h)
+                    if size > COUNTED_GRAMS:
+                        yield counted(number, found)
+                        found, size = [], 0
+                yield counted(number, found)
 
     seen = (sample.mapInPandas(grams, "number int, gram long, n long")
             .groupBy("number", "gram").agg(F.sum("n").alias("n")))
