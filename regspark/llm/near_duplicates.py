@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regspark.llm.common import WordHasher, run_hashes, staged, text_or_empty
+from regspark.llm.common import WordHasher, map_texts, run_hashes, staged, text_or_empty
 from regspark.operators.components import component_labels
 from regspark.operators.sizing import broadcast_if_small
 
@@ -99,9 +99,10 @@ def signatures(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "text_key", "n_shingles", "digest", "bands",
                                               "signature"]).astype({"doc_id": "Int64"})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
-                       text_or_empty().alias("text")).mapInPandas(
-        sign, "doc_id long, text_key long, n_shingles long, digest binary, bands array<long>, signature array<long>")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
+                        text_or_empty().alias("text"))
+    return map_texts(texts, sign, "doc_id long, text_key long, n_shingles long, digest binary, bands array<long>, "
+                                  "signature array<long>")
 
 
 def estimated_similarity(a: Column, b: Column) -> Column:
@@ -145,14 +146,12 @@ def _full_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher()
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
-                yield pd.DataFrame({"doc_id": part["doc_id"],
-                                    "shingles": [shingle_set(t, hasher).view(np.int64) for t in part["text"]]})
-
-    return (docs.select("doc_id", text_or_empty().alias("text"))
-            .join(broadcast_if_small(staged(ids, "near-duplicate-ids")), "doc_id", "left_semi")
-            .mapInPandas(sets, "doc_id long, shingles array<long>"))
+            yield pd.DataFrame({"doc_id": batch["doc_id"],
+                                "shingles": [shingle_set(t, hasher).view(np.int64) for t in batch["text"]]})
+
+    return map_texts(docs.select("doc_id", text_or_empty().alias("text"))
+                     .join(broadcast_if_small(staged(ids, "near-duplicate-ids")), "doc_id", "left_semi"),
+                     sets, "doc_id long, shingles array<long>")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:

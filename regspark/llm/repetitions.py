@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regspark.llm.common import WordHasher, text_or_empty
+from regspark.llm.common import WordHasher, map_texts, text_or_empty
 
 LEAST_WORDS = 12
 BATCH_WORDS = 300_000
@@ -209,8 +209,8 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
                                        columns=["doc_id", "start", "length", "period", "collapsed"])
                     ids, split, count = [], [], 0
 
-    return (docs.select(F.col("doc_id").cast("string").alias("doc_id"), text_or_empty().alias("text"))
-            .mapInPandas(run, "doc_id string, start array<long>, length array<long>, period array<long>, collapsed string")
+    texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), text_or_empty().alias("text"))
+    return (map_texts(texts, run, "doc_id string, start array<long>, length array<long>, period array<long>, collapsed string")
             .select(F.col("doc_id").cast("long").alias("doc_id"),
                     F.arrays_zip("start", "length", "period").alias("runs"), "collapsed"))
 

@@ -39,6 +39,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regspark.llm.common import map_texts
+
 SPACE, PLAIN_SPACE_MARK = 0x2581, 0x10FFFF + 1
 UNITS = re.compile(" +[^ ]*")
 SLOT_BITS = 20
@@ -444,6 +446,6 @@ def sample_pieces(docs: DataFrame, model: str, k: int = 2, seed: int = 0) -> Dat
                         for n, (ids, log_p, score) in enumerate(found)]
                 yield pd.DataFrame(rows, columns=["doc_id", "sample", "ids", "log_p", "log_inclusion", "restored"])
 
-    return docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(
-        run, "doc_id string, sample int, ids array<int>, log_p double, log_inclusion double, restored boolean"
-    ).withColumn("doc_id", F.col("doc_id").cast("long"))
+    schema = "doc_id string, sample int, ids array<int>, log_p double, log_inclusion double, restored boolean"
+    return map_texts(docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text"), run, schema).withColumn(
+        "doc_id", F.col("doc_id").cast("long"))
