@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -177,12 +178,14 @@ def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a table of fixed size
 
-    @F.pandas_udf("lang_pred string, score double, known double")
-    def predicted(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("known", pa.float64())])
+
+    @F.arrow_udf("lang_pred string, score double, known double")
+    def predicted(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         letters = _letters()
         for texts in parts:
-            yield pd.DataFrame([shared.value.predict(t, letters) for t in texts],
-                               columns=["lang_pred", "score", "known"])
+            # One text at a time becomes a Python string.
+            yield pa.array([dict(zip(kind.names, shared.value.predict(t.as_py(), letters))) for t in texts], kind)
 
     rest = [c for c in docs.columns if c not in ("lang_pred", "score", "known")]
     found = docs.select(*rest, predicted("text").alias("_found"))

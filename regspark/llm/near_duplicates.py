@@ -156,7 +156,8 @@ def _full_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    full = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), docs)
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    full = staged(_full_sets(ids, docs), "full-sets")  # both sides of the join read them
     common = F.size(F.array_intersect("x", "y"))
     return (pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b")
             .where(100 * common >= LEAST_PERCENT * (F.size("x") + F.size("y") - common))
