@@ -1,14 +1,18 @@
 """License phrases, names, notices and parts of license texts found by voting on diagonals.
 
-Every run of two words in a text is looked up among the same runs of the known
-templates. A hit at word p of the text and word q of a template lies on
-diagonal p - q, where that copy of the template would start. A phrase or a name
-is present where every one of its runs votes for one diagonal. A notice or a
-part of a license text may have words added or missing, which moves the rest to
-a neighbouring diagonal, so the runs found on diagonals at most ``SLACK`` apart
-are put together; it is present if they cover enough distinct places of the
-template. A copy that covers enough must hit one of the template's rarest runs,
-so only those are looked up first, and nothing is lost.
+Spark joins every run of words of every text to the places of the same run in the
+known templates. A hit at word p of the text and word q of a template votes for
+diagonal p - q, where that copy of the template would start, and the votes of a text
+are put together by template and diagonal. A phrase or a name is present where every
+one of its runs votes for one diagonal. A notice or a part of a license text may have
+words added or missing, which moves the rest to a neighbouring diagonal, so votes on
+diagonals at most ``SLACK`` apart are merged; it is present if they cover enough of its
+words. Phrases and names are joined by runs of two words, all else by longer ones, as
+pairs like "of the" stand in every text.
+
+The templates belong to the library or the caller's code and never grow with the
+texts, so the join broadcasts them. Votes belong to a text, not to a row, so copies of a
+text add nothing to each other's votes, and a group holds the hits of one text.
 
 Licenses borrow each other's words. Where templates of several licenses match
 the same words, the license that explains most of them is the one meant.
@@ -19,7 +23,7 @@ Null texts count as empty. Repeated rows are judged alike, each on its own.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from importlib.resources import files
 from typing import NamedTuple
@@ -29,16 +33,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regspark.llm.common import WordHasher, plain_words, run_hashes, text_or_empty
+from regspark.llm.common import WordHasher, map_texts, plain_words, run_hashes, text_or_empty
 
-RUN = 2
+EXACT_RUN = 2
+RUN = 4
 SLACK = 2
 LEAST_COVER = 0.6
 # License texts are looked for in parts of whole sentences with at least so many words.
 PART_WORDS = 20
-# Template places compared at once, which bounds the memory for a long text.
-PLACES_AT_ONCE = 500_000
-MASK = np.uint64((1 << 20) - 1)
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]++"
 
 # Short phrases that count wherever their words stand together, and their labels.
 PHRASES = {
@@ -99,11 +102,11 @@ def license_parts() -> dict[str, set[str]]:
             held += plain_words(sentence)
             if len(held) > PART_WORDS:
                 parts[b" ".join(held).decode()].add(label)
-                # The next part starts with this one's last word, so that no run between them is left out.
-                last, held = held, held[-1:]
-        if len(held) > 1:
+                # The next part starts with this one's last words, so that no run between them is left out.
+                last, held = held, held[1 - RUN:]
+        if len(held) >= RUN:
             # The end is too short to stand alone and is looked for with the words before it.
-            parts[b" ".join(last + held[1:] if last else held).decode()].add(label)
+            parts[b" ".join(last + held[RUN - 1:] if last else held).decode()].add(label)
     return parts
 
 
@@ -114,99 +117,80 @@ class Place(NamedTuple):
     number: int
     cover: float
     hits: np.ndarray
+    last: int
 
 
 class Templates:
-    """Word runs of all templates, and the rare ones that each copy must hit."""
+    """The templates' runs of words, and what the votes for them say of a text."""
 
     def __init__(self, phrases: dict[str, str], names: dict[str, str], notices: dict[str, str],
                  parts: dict[str, set[str]]):
         rows = [(text, {label}, exact, strict) for texts, exact, strict in
                 ((phrases, True, True), (names, True, False), (notices, False, False)) for text, label in texts.items()]
         rows += [(text, labels, False, False) for text, labels in sorted(parts.items())]
-        hasher = WordHasher()
-        runs = [run_hashes(hasher(plain_words(text)), RUN) for text, *_ in rows]
-        if not all(len(r) for r in runs):
-            raise ValueError(f"a template has at least {RUN} words")
+        self.words = [plain_words(text) for text, *_ in rows]
         self.labels = [sorted(labels) for _, labels, *_ in rows]
         self.exact = np.array([r[2] for r in rows])
         self.strict = np.array([r[3] for r in rows])
-        self.runs, self.size = np.concatenate(runs), np.array([len(r) for r in runs])
-        self.begin = np.cumsum(self.size) - self.size
-        common = Counter(self.runs.tolist())
-        seeds = []
-        for number, r in enumerate(runs):
-            need = len(r) if self.exact[number] else int(np.ceil(LEAST_COVER * len(r)))
-            rarest = sorted(range(len(r)), key=lambda q: common[int(r[q])])[:len(r) - need + 1]
-            seeds += [(int(r[q]), number, q) for q in rarest]
-        seeds.sort()
-        self.seed = np.array([s[0] for s in seeds], np.uint64)
-        self.seed_number, self.seed_at = np.array([s[1:] for s in seeds], np.int64).T
-        self.seen = np.zeros(int(MASK) + 1, bool)
-        self.seen[self.seed & MASK] = True
-
-    def copies(self, h: np.ndarray) -> list[Place]:
-        """Every place of a text's runs ``h`` where a template is present."""
-        hit = np.flatnonzero(self.seen[h & MASK])
-        first = np.searchsorted(self.seed, h[hit], "left")
-        times = np.searchsorted(self.seed, h[hit], "right") - first
-        if not times.any():
-            return []
-        which = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
-        number, start = self.seed_number[which], np.repeat(hit, times) - self.seed_at[which]
-        # The best diagonal of an altered copy may be one beside that of the rare run.
-        shifts = np.arange(-SLACK, SLACK + 1)
-        start = (start[:, None] + np.where(self.exact[number][:, None], 0, shifts)).ravel()
-        width = len(h) + int(self.size.max()) * 2
-        keys = np.unique(np.repeat(number, len(shifts)) * width + start + int(self.size.max()) + SLACK)
-        number, start = keys // width, keys % width - int(self.size.max()) - SLACK
-        found, ends = [], np.cumsum(self.size[number])
-        cuts = np.searchsorted(ends, np.arange(PLACES_AT_ONCE, ends[-1] + PLACES_AT_ONCE, PLACES_AT_ONCE), "left") + 1
-        for a, b in zip([0, *cuts], cuts):
-            if a < b and a < len(number):
-                found += self._present(h, number[a:b], start[a:b])
-        return found
-
-    def _present(self, h: np.ndarray, number: np.ndarray, start: np.ndarray) -> list[Place]:
-        size = self.size[number]
-        begin = np.cumsum(size) - size
-        at = np.arange(size.sum()) - np.repeat(begin, size)
-        want = self.runs[np.repeat(self.begin[number], size) + at]
-        place, loose = np.repeat(start, size) + at, np.repeat(~self.exact[number], size)
+        self.size = np.array([len(w) for w in self.words])
+        if (self.size < np.where(self.exact, EXACT_RUN, RUN)).any():
+            raise ValueError(f"a phrase has at least {EXACT_RUN} words, a notice {RUN}")
 
-        def same(shift: int) -> np.ndarray:
-            p = place + shift
-            return (h[np.clip(p, 0, len(h) - 1)] == want) & (p >= 0) & (p < len(h)) & (loose | (shift == 0))
+    def runs(self) -> pd.DataFrame:
+        """``hash, template, at, least``: every run, its place and the votes that one diagonal needs."""
+        hasher, tables = WordHasher(), []
+        for number, words in enumerate(self.words):
+            h = run_hashes(hasher(words), EXACT_RUN if self.exact[number] else RUN).view(np.int64)
+            tables.append(pd.DataFrame({"hash": h, "template": number, "at": np.arange(len(h)),
+                                        "least": len(h) if self.exact[number] else 1}))
+        return pd.concat(tables)
 
-        hits = {shift: same(shift) for shift in range(-SLACK, SLACK + 1)}
-        cover = np.add.reduceat(np.logical_or.reduce(list(hits.values())), begin, dtype=np.int64) / size
-        found = []
-        for i in np.flatnonzero(cover >= np.where(self.exact[number], 1.0, LEAST_COVER)):
-            part = slice(begin[i], begin[i] + size[i])
-            explained = np.unique(np.concatenate([place[part][ok[part]] + shift for shift, ok in hits.items()]))
-            found.append(Place(int(start[i]), int(number[i]), float(cover[i]), explained))
+    def copies(self, number: np.ndarray, start: np.ndarray, words: list[np.ndarray]) -> list[Place]:
+        """The templates present in a text; ``words`` are its runs that vote for ``number`` at ``start``."""
+        exact = self.exact[number]
+        found = [Place(int(a), int(n), 1.0, np.arange(a, a + self.size[n] - 1), int(a + self.size[n] - 1))
+                 for n, a in zip(number[exact], start[exact])]
+        loose = np.flatnonzero(~exact)
+        if not len(loose):
+            return found
+        # One number for each template and diagonal, with room between templates.
+        low = start.min() - SLACK
+        keys = number[loose] * (start.max() - low + 2 * SLACK + 1) + start[loose] - low
+        order = np.argsort(keys)
+        keys, loose = keys[order], loose[order]
+        votes = np.concatenate([[0], np.cumsum([len(words[i]) for i in loose])])
+        first, last = np.searchsorted(keys, keys - SLACK, "left"), np.searchsorted(keys, keys + SLACK, "right")
+        enough = (votes[last] - votes[first]) * RUN >= LEAST_COVER * self.size[number[loose]]
+        for i in np.flatnonzero(enough):
+            near, n = loose[first[i]:last[i]], number[loose[i]]
+            there = np.unique(np.concatenate([words[j] - start[j] for j in near])[:, None] + np.arange(RUN))
+            if len(there) >= LEAST_COVER * self.size[n]:
+                hits = np.unique(np.concatenate([words[j] for j in near]))
+                found.append(Place(int(start[loose[i]]), int(n), len(there) / int(self.size[n]), hits,
+                                   int(hits[-1]) + RUN - 1))
         return found
 
-    def places(self, h: np.ndarray) -> list[dict]:
+    def places(self, number: np.ndarray, start: np.ndarray, words: list[np.ndarray]) -> list[dict]:
         """``word, label, strict, cover, meant`` of the phrases and of the licenses meant, in order."""
-        found = self.copies(h)
+        found = self.copies(number, start, words)
         if not found:
             return []
+        length = max(p.last for p in found) + 1
         exact = [p for p in found if self.exact[p.number]]
-        loose = self._meant(self._best_diagonals([p for p in found if not self.exact[p.number]]), len(h))
-        out, spans = [], [(label, p.hits) for p, labels in loose for label in labels]
-        reach = defaultdict(lambda: np.full(len(h), -1))
+        loose = self._meant(self._best_diagonals([p for p in found if not self.exact[p.number]]), length)
+        out, spans = [], [(label, p) for p, labels in loose for label in labels]
+        reach = defaultdict(lambda: np.full(length, -1))
         for size in sorted({len(p.hits) for p in exact}, reverse=True):
             # ``reach`` tells how far the words go that each label has from a place or before it.
-            for label, hits in spans:
-                reach[label][hits[0]] = max(reach[label][hits[0]], hits[-1])
+            for label, p in spans:
+                reach[label][p.hits[0]] = max(reach[label][p.hits[0]], p.last)
             upto, spans = {label: np.maximum.accumulate(r) for label, r in reach.items()}, []
             for p in (p for p in exact if len(p.hits) == size):
                 label = self.labels[p.number][0]
                 # A name inside the words of another license, or inside a longer name, is a part of those.
-                around = {k for k, r in upto.items() if r[p.hits[0]] >= p.hits[-1]}
+                around = {k for k, r in upto.items() if r[p.hits[0]] >= p.last}
                 meant = not around or label in around
-                spans += [(label, p.hits)] if meant else []
+                spans += [(label, p)] if meant else []
                 if meant or self.strict[p.number]:
                     out.append((p.word, label, bool(self.strict[p.number]), p.cover, meant))
         out += [(p.word, label, False, p.cover, True) for p, labels in loose for label in labels]
@@ -250,13 +234,31 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     """
     templates = Templates(phrases, NAMES, notices, license_parts())
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def text_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher()
         for batch in batches:
             words = [hasher(plain_words(text)) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_words": [len(w) for w in words],
-                                "places": [templates.places(run_hashes(w, RUN)) for w in words]})
+            for run in (EXACT_RUN, RUN):
+                yield pd.DataFrame({"key": batch["key"], "hashes": [run_hashes(w, run).view(np.int64) for w in words]})
+
+    def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"key": batch["key"], "places": [
+                templates.places(*votes) for votes in zip(batch["template"], batch["diagonal"], batch["words"])]})
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-            .mapInPandas(scan, "doc_id long, n_words long, places array<struct<"
-                               "word: long, label: string, strict: boolean, cover: double, meant: boolean>>"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+    texts = texts.withColumn("key", F.unhex(F.md5("text")))
+    known = docs.sparkSession.createDataFrame(templates.runs(), "hash long, template long, at long, least int")
+    votes = (map_texts(texts.select("key", "text"), text_runs, "key binary, hashes array<long>")
+             .select("key", F.posexplode("hashes").alias("word", "hash"))
+             .join(F.broadcast(known), "hash")
+             .groupBy("key", "template", (F.col("word") - F.col("at")).alias("diagonal"))
+             .agg(F.collect_set("word").alias("words"), F.max("least").alias("least"))
+             .where(F.size("words") >= F.col("least")))
+    found = (votes.groupBy("key").agg(F.collect_list(F.struct("template", "diagonal", "words")).alias("votes"))
+             .select("key", "votes.template", "votes.diagonal", "votes.words")
+             .mapInPandas(decide, "key binary, places array<struct<"
+                                  "word: long, label: string, strict: boolean, cover: double, meant: boolean>>"))
+    return (texts.select("doc_id", "key", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
+            .join(found, "key", "left")
+            .select("doc_id", "n_words", F.coalesce("places", F.array()).alias("places")))
