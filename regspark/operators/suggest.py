@@ -61,6 +61,10 @@ def _token_predictions(train: DataFrame, targets: DataFrame) -> DataFrame:
     vocabulary size. Words a region never saw add log(a / (N_r + a V)); written
     as that term times the record's word count plus a correction for the words
     the region did see, only regions sharing a word with the record need a row.
+
+    Records with the same words, such as copies from repeated loads, have the same
+    scores, so one of them is scored for all: a common word meets every region that
+    uses it once for each distinct text, not once for each record.
     """
     train_words = _tokens(train)
     token_counts = train_words.groupBy("token", "region_id").agg(F.count(F.lit(1)).alias("c"))
@@ -70,20 +74,27 @@ def _token_predictions(train: DataFrame, targets: DataFrame) -> DataFrame:
     total = train.agg(F.count(F.lit(1))).scalar()
     sizes = broadcast_if_small(region_rows.join(region_words, "region_id"))
     target_words = _tokens(targets).select("object_id", "token").distinct()
-    word_counts = target_words.groupBy("object_id").agg(F.count(F.lit(1)).alias("n_words"))
+    # A set of words is told by its size and two combined hashes, which need no list of the words.
+    same_words = ["n_words", "hash_a", "hash_b"]
+    word_sets = target_words.groupBy("object_id").agg(
+        F.count(F.lit(1)).alias("n_words"), F.bit_xor(F.xxhash64("token")).alias("hash_a"),
+        F.bit_xor(F.xxhash64(F.lit(1), "token")).alias("hash_b"))
+    scored_sets = word_sets.groupBy(*same_words).agg(F.min("object_id").alias("object_id"))
     unseen = F.log(F.lit(SMOOTHING)) - F.log(F.col("words") + SMOOTHING * vocabulary)
-    evidence = (target_words.join(token_counts, "token")
+    evidence = (target_words.join(scored_sets.select("object_id"), "object_id", "left_semi")
+                .join(token_counts, "token")
                 .groupBy("object_id", "region_id")
                 .agg(F.sum(F.log(F.col("c") + SMOOTHING) - F.log(F.lit(SMOOTHING))).alias("seen")))
-    scored = (evidence.join(word_counts, "object_id").join(sizes, "region_id")
+    scored = (evidence.join(scored_sets, "object_id").join(sizes, "region_id")
               .select("object_id", F.col("region_id").alias("suggested_region_id"),
                       (F.log(F.col("n_r") / total) + F.col("n_words") * unseen + F.col("seen"))
                       .alias("score")))
     per_object = Window.partitionBy("object_id")
     posterior = scored.withColumn("p", F.exp(F.col("score") - F.max("score").over(per_object)))
     shares = posterior.withColumn("share", F.col("p") / F.sum("p").over(per_object))
-    return _best(shares, "share").select("object_id", "suggested_region_id",
-                                         F.col("score").alias("confidence"))
+    best = _best(shares, "share").join(scored_sets, "object_id").drop("object_id")
+    return word_sets.join(best, same_words).select("object_id", "suggested_region_id",
+                                                   F.col("score").alias("confidence"))
 
 
 def held_out(resolved: DataFrame, share: float = 0.1) -> tuple[DataFrame, DataFrame]:

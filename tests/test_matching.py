@@ -1,15 +1,16 @@
 """Entity resolution against union-find, and region suggestions on held-out facts."""
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 
-
 from regspark.operators.components import component_labels
 from regspark.operators.entity import facility_clusters
-from regspark.operators.suggest import suggest_regions, token_accuracy, _resolved
+from regspark.operators.suggest import suggest_regions, token_accuracy, _resolved, _token_predictions
 from tests.conftest import data_root
 
 FACT_SCHEMA = "object_id long, name string, address string, date string, region_id long"
@@ -117,6 +118,30 @@ def test_word_model_learns_a_planted_signal(spark):
     assert hits / len(truth) > 0.8
 
 
+def test_word_model_equals_a_plain_count_and_scores_copies_alike(spark):
+    # Made-up facilities; each text without a region is stored under three ids.
+    draw = random.Random(3)
+    halls = ["каток", "тир", "корт", "зал", "бассейн", "ринг"]
+    known = [(i, " ".join(draw.choices(halls, k=2)), f"ул {draw.choice(halls)}", None, 1 + i % 3) for i in range(60)]
+    lost = [(100 + 3 * i, " ".join(draw.choices(halls, k=2)), "", None, None) for i in range(12)]
+    lost += [(i + c, name, "", None, None) for i, name, *_ in lost for c in (1, 2)] + [(900, "теннис", None, None, None)]
+    words, rows = {r: Counter() for r in (1, 2, 3)}, Counter(r[4] for r in known)
+    for _, name, address, _, region in known:
+        words[region].update(set(f"{name} {address}".split()))
+    vocabulary = len(set().union(*words.values()))
+
+    def plain(text):
+        score = {r: math.log(rows[r] / len(known)) + sum(
+            math.log((words[r][w] + 1) / (words[r].total() + vocabulary)) for w in set(text.split())) for r in words}
+        weight = {r: math.exp(x) for r, x in score.items() if any(words[r][w] for w in text.split())}
+        best = max(weight, key=weight.get, default=None)
+        return best and (best, pytest.approx(weight[best] / sum(weight.values())))
+
+    train, test = (spark.createDataFrame(r, FACT_SCHEMA) for r in (known, lost))
+    got = {r[0]: (r[1], r[2]) for r in _token_predictions(train, test).collect()}
+    assert got == {i: plain(name) for i, name, *_ in lost if plain(name)} and len(got) == 36
+
+
 def test_twins_vote_for_their_region(spark):
     # Made-up records: object 3 lost its region but has a stored twin in region 2.
     rows = [(1, "Каток", "ул. Ленина, 1", "01.01.2001", 1),
