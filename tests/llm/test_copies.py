@@ -114,6 +114,40 @@ def test_edited_texts_take_the_next_lower_document(docs, no_docs, rows):
     assert fingerprints.fingerprint_edits(no_docs).count() == 0
 
 
+def test_likeness_of_short_texts_equals_that_of_their_full_sets(spark):
+    draw = random.Random(8)
+    texts = {i: " ".join(draw.choices(["a", "b", "Cc"], k=draw.randrange(0, 90))) for i in range(30)}
+    texts |= {30: texts[29], 31: None, 32: "", 33: texts[12] + " end"}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+
+    def alike(a, b):
+        s, t = shingles(a), shingles(b)
+        return len(s & t) / len(s | t) if s | t else 1.0
+
+    for r in fingerprints.fingerprint_edits(rows).collect():
+        own, after = texts[r["doc_id"]] or "", texts[(r["doc_id"] - 1) % len(texts)] or ""
+        cut = len(own) // 3
+        assert r["near_edited"] == pytest.approx(alike(own, own[:len(own) - cut] + after[:cut]))
+        assert r["near_next"] == pytest.approx(alike(own, after))
+        assert r["shingles"] == len(shingles(own))
+
+
+def test_number_of_copies_inverts_the_poisson_distribution(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"),
+                                    F.concat(F.lit("s"), F.col("id") % 4).alias("source"))
+    rates = {"s0": 0.0, "s1": 0.3, "s2": 2.5, "s3": 40.0}
+    mixed = mixing.mix(docs, spark.createDataFrame(list(rates.items()), "source string, rate double"), seed=5)
+    got = Counter(r["doc_id"] for r in mixed.select("doc_id").collect())
+    for doc, source, h in docs.select("doc_id", "source", F.xxhash64(F.lit(5), "doc_id", "text")).collect():
+        even, n, chance = (h + 2**63) / 2**64, 0, math.exp(-rates[source])
+        at_most = chance
+        while at_most < even and rates[source]:
+            n += 1
+            chance *= rates[source] / n
+            at_most += chance
+        assert got[doc] == n
+
+
 def test_poisson_copies_follow_the_rates(spark, docs, no_docs):
     many = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"),
                                       F.when(F.col("id") % 3 == 0, "a").when(F.col("id") % 3 == 1, "b").alias("source"))
