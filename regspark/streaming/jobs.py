@@ -5,8 +5,7 @@ handled in ``foreachBatch`` with ordinary DataFrame operators. Every output of
 batch N goes to a place owned by N (``.../batch=N``, written in overwrite
 mode) or is guarded by a check for N's load id, so replaying a batch after a
 restart repeats no row. The query's checkpoint records which batches are done.
-Running results are read back as the sum of the per-batch parts, which are
-small partial aggregates.
+Running counts are partial aggregates of the batches, merged as their number grows.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ from regspark.plans.load import append_facts, append_rejects, insert_if_absent,
 from regspark.plans.warehouse import FACILITIES_WITH_LINEAGE, Warehouse, create_tables
 from regspark.operators.sizing import broadcast_if_small
 from regspark.streaming.lines import decide_batch
+from regspark.streaming.running import add_part, read_parts
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
@@ -127,6 +127,11 @@ OUTCOME_PARTS = T.StructType([T.StructField("file_id", T.LongType()),
                               T.StructField("lines", T.LongType())])
 
 
+def _sum_lines(parts: DataFrame) -> DataFrame:
+    keys = [c for c in parts.columns if c != "lines"]
+    return parts.groupBy(*keys).agg(F.sum("lines").cast("long").alias("lines"))
+
+
 def line_counts_handler(stream_root: str, regions: bool = True, outcomes: bool = True):
     """foreachBatch handler writing per-batch partial counts of regions and outcomes."""
 
@@ -137,11 +142,11 @@ def line_counts_handler(stream_root: str, regions: bool = True, outcomes: bool =
             classified = classified.checkpoint(eager=True)
         if regions:
             parsed = ingest.clean_rows(ingest.project_fields(classified))
-            (parsed.groupBy("region").agg(F.count(F.lit(1)).alias("lines"))
-             .write.mode("overwrite").parquet(f"{stream_root}/regions/batch={batch_id}"))
+            add_part(parsed.groupBy("region").agg(F.count(F.lit(1)).alias("lines")),
+                     f"{stream_root}/regions", batch_id, _sum_lines)
         if outcomes:
-            (classified.groupBy("file_id", "reason").agg(F.count(F.lit(1)).alias("lines"))
-             .write.mode("overwrite").parquet(f"{stream_root}/outcomes/batch={batch_id}"))
+            add_part(classified.groupBy("file_id", "reason").agg(F.count(F.lit(1)).alias("lines")),
+                     f"{stream_root}/outcomes", batch_id, _sum_lines)
 
     return handle
 
@@ -155,14 +160,12 @@ def stream_line_counts(lines: DataFrame, stream_root: str, available_now: bool =
 
 def current_region_counts(spark: SparkSession, stream_root: str) -> DataFrame:
     """Accepted lines per region over every batch processed so far."""
-    parts = _parts(spark, f"{stream_root}/regions", REGION_PARTS)
-    return parts.groupBy("region").agg(F.sum("lines").cast("long").alias("lines"))
+    return _sum_lines(read_parts(spark, f"{stream_root}/regions", REGION_PARTS))
 
 
 def current_outcome_counts(spark: SparkSession, stream_root: str) -> DataFrame:
     """Data lines per file and outcome over every batch processed so far."""
-    parts = _parts(spark, f"{stream_root}/outcomes", OUTCOME_PARTS)
-    return parts.groupBy("file_id", "reason").agg(F.sum("lines").cast("long").alias("lines"))
+    return _sum_lines(read_parts(spark, f"{stream_root}/outcomes", OUTCOME_PARTS))
 
 
 # Merged histogram over arriving facts -------------------------------------------
@@ -220,29 +223,32 @@ RUN_PARTS = T.StructType([
 ])
 
 
+def _merge_runs(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("file_id", "run_id").agg(
+        F.max("committed").alias("committed"), F.min("committed_at").alias("committed_at"),
+        F.max_by("latest_event", "latest_key").alias("latest_event"),
+        F.max("latest_key").alias("latest_key"))
+
+
 def stream_load_status(log: DataFrame, stream_root: str, available_now: bool = True) -> StreamingQuery:
-    """Fold arriving load-log events into per-run summaries, one part per batch."""
+    """Fold arriving load-log events into per-run summaries."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         committed = F.col("event") == "committed"
         latest_key = F.struct(F.col("logged_at"), (F.col("event") == "failed").alias("failed"))
-        (batch.groupBy("file_id", "run_id").agg(
+        runs = batch.groupBy("file_id", "run_id").agg(
             F.max(committed).alias("committed"),
             F.min(F.when(committed, F.col("logged_at"))).alias("committed_at"),
             F.max_by("event", latest_key).alias("latest_event"),
             F.max(latest_key).alias("latest_key"))
-         .write.mode("overwrite").parquet(f"{stream_root}/runs/batch={batch_id}"))
+        add_part(runs, f"{stream_root}/runs", batch_id, _merge_runs)
 
     return run_batches(log, handle, f"{stream_root}/checkpoint", available_now)
 
 
 def current_load_status(spark: SparkSession, stream_root: str) -> DataFrame:
     """Per logged file: committed, else latest event ('failed' wins a tie); runs counted once."""
-    parts = _parts(spark, f"{stream_root}/runs", RUN_PARTS)
-    per_run = parts.groupBy("file_id", "run_id").agg(
-        F.max("committed").alias("committed"), F.min("committed_at").alias("committed_at"),
-        F.max_by("latest_event", "latest_key").alias("latest_event"),
-        F.max("latest_key").alias("latest_key"))
+    per_run = _merge_runs(read_parts(spark, f"{stream_root}/runs", RUN_PARTS))
     per_file = per_run.groupBy("file_id").agg(
         F.max("committed").alias("committed"), F.min("committed_at").alias("committed_at"),
         F.max_by("latest_event", "latest_key").alias("latest_event"),

@@ -12,6 +12,7 @@ from regspark.operators import files, ingest
 from regspark.plans.load import load_registry
 from regspark.plans.warehouse import Warehouse
 from regspark.streaming import jobs as stream_jobs
+from regspark.streaming import running
 from tests.conftest import data_root
 
 
@@ -103,9 +104,25 @@ def test_replayed_batch_repeats_nothing(spark, scratch, shuffled_chunks):
     assert _rows(regions, ["region", "lines"]) == loaded_per_region
 
 
-def test_histogram_and_status_streams_match_batch(spark):
+def test_running_counts_read_few_parts_and_take_replayed_batches(spark, scratch):
+    def total(parts):
+        return parts.groupBy("key").agg(F.sum("lines").alias("lines"))
+
+    want = Counter()
+    for batch in range(21):
+        part = spark.createDataFrame([(batch % 3, batch + 1), (None, 1)], "key long, lines long")
+        for _ in range(2 if batch in (0, 7, 12) else 1):  # some batches run again, as after a restart
+            running.add_part(part, scratch, batch, total)
+        want.update({batch % 3: batch + 1, None: 1})
+        if batch in (0, 1, 7, 14, 20):
+            read = running.read_parts(spark, scratch, part.schema)
+            assert running.last_batch(spark, scratch) == batch + 1
+            assert {r["key"]: r["lines"] for r in total(read).collect()} == want
+            assert len({f.rsplit("/", 2)[1] for f in read.inputFiles()}) == (batch + 1).bit_count()
+    assert running.read_parts(spark, f"{scratch}/none", part.schema).count() == 0
 
 
+def test_histogram_and_status_streams_match_batch(spark):
     folder = os.path.join(data_root(), "sf0.01")
     cols = ["rank", "category", "value"]
     assert _rows(jobs.stream_merged_histogram(spark, folder), cols) == _rows(
