@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from regspark import jobs, schemas
 from regspark.operators import typos
+from regspark.operators.sizing import written_copy
 from regspark.plans import periods, running_reports, sync
 from regspark.plans.warehouse import Warehouse
 from regspark.sources.tables import read_table
@@ -60,6 +61,17 @@ def test_typing_errors_equal_all_pairs(spark):
     assert len(want) > 50 and Counter(map(tuple, typos.typing_errors(facts).collect())) == want
 
 
+def test_typing_errors_list_only_texts_that_share_a_half(spark, monkeypatch):
+    # Made-up addresses of one facility name; only the last two are nearly the same.
+    addresses = [f"{i * 7919 % 100000:05d} street of the {i}th house {i * 104729 % 100000:05d}" for i in range(1, 60)]
+    rows = [(i, "pool", a, "d", 1) for i, a in enumerate([*addresses, "a long road 17", "a long road 18"])]
+    written = []
+    monkeypatch.setattr(typos, "written_copy", lambda df, job: written.append(written_copy(df, job)) or written[-1])
+    found = typos.typing_errors(spark.createDataFrame(rows, schemas.nullable(schemas.FACILITIES))).collect()
+    assert [tuple(r) for r in found] == [(1, "address", "pool", "a long road 17", "a long road 18", 59, 60)]
+    assert max(df.count() for df in written) <= 2 * len(rows)
+
+
 def test_reports_after_each_run_equal_a_recount(spark, model):
     begun = {}
     for r in _table(model["folder"], "load_log"):
