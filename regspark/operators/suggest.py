@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regspark.functions.text import match_key
-from regspark.operators.sizing import broadcast_if_small
+from regspark.operators.sizing import broadcast_if_small, written_copy
 
 SMOOTHING = 1.0
+# The most frequent words, whose counts per region are sent to the records instead of joined by word.
+COMMON_WORDS = 10_000
 
 
 def _resolved(facts: DataFrame, dim: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -64,11 +66,12 @@ def _token_predictions(train: DataFrame, targets: DataFrame) -> DataFrame:
 
     Records with the same words, such as copies from repeated loads, have the same
     scores, so one of them is scored for all: a common word meets every region that
-    uses it once for each distinct text, not once for each record.
+    uses it once for each distinct text, not once for each record. The regions of common
+    words are looked up where a record's evidence is added up, so they are not shuffled.
     """
-    train_words = _tokens(train)
-    token_counts = train_words.groupBy("token", "region_id").agg(F.count(F.lit(1)).alias("c"))
-    region_words = train_words.groupBy("region_id").agg(F.count(F.lit(1)).alias("words"))
+    token_counts = written_copy(_tokens(train).groupBy("token", "region_id").agg(F.count(F.lit(1)).alias("c")),
+                                "word-counts")
+    region_words = token_counts.groupBy("region_id").agg(F.sum("c").alias("words"))
     region_rows = train.groupBy("region_id").agg(F.count(F.lit(1)).alias("n_r"))
     vocabulary = token_counts.select("token").distinct().agg(F.count(F.lit(1))).scalar()
     total = train.agg(F.count(F.lit(1))).scalar()
@@ -81,10 +84,19 @@ def _token_predictions(train: DataFrame, targets: DataFrame) -> DataFrame:
         F.bit_xor(F.xxhash64(F.lit(1), "token")).alias("hash_b"))
     scored_sets = word_sets.groupBy(*same_words).agg(F.min("object_id").alias("object_id"))
     unseen = F.log(F.lit(SMOOTHING)) - F.log(F.col("words") + SMOOTHING * vocabulary)
-    evidence = (target_words.join(scored_sets.select("object_id"), "object_id", "left_semi")
-                .join(token_counts, "token")
-                .groupBy("object_id", "region_id")
-                .agg(F.sum(F.log(F.col("c") + SMOOTHING) - F.log(F.lit(SMOOTHING))).alias("seen")))
+    common = F.broadcast(token_counts.groupBy("token").agg(F.sum("c").alias("n"))
+                         .orderBy(F.desc("n"), "token").limit(COMMON_WORDS).select("token"))
+    common_counts = broadcast_if_small(written_copy(token_counts.join(common, "token", "left_semi"), "common-words")
+                                       .withColumnsRenamed({"region_id": "common_region", "c": "common_c"}))
+    scored_words = target_words.join(scored_sets.select("object_id"), "object_id", "left_semi")
+    other_counts = scored_words.join(token_counts.join(common, "token", "left_anti"), "token")
+    found = (scored_words.join(common, "token", "left_semi")
+             .unionByName(other_counts.select("object_id", "region_id", "c"), allowMissingColumns=True)
+             .repartition("object_id").join(common_counts, "token", "left")
+             .select("object_id", F.coalesce("region_id", "common_region").alias("region_id"),
+                     F.coalesce("c", "common_c").alias("c")))
+    evidence = found.groupBy("object_id", "region_id").agg(
+        F.sum(F.log(F.col("c") + SMOOTHING) - F.log(F.lit(SMOOTHING))).alias("seen"))
     scored = (evidence.join(scored_sets, "object_id").join(sizes, "region_id")
               .select("object_id", F.col("region_id").alias("suggested_region_id"),
                       (F.log(F.col("n_r") / total) + F.col("n_words") * unseen + F.col("seen"))

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from regspark.operators import suggest
 from regspark.operators.components import component_labels
 from regspark.operators.entity import facility_clusters
 from regspark.operators.suggest import suggest_regions, token_accuracy, _resolved, _token_predictions
@@ -142,6 +143,18 @@ def test_word_model_equals_a_plain_count_and_scores_copies_alike(spark):
     assert got == {i: plain(name) for i, name, *_ in lost if plain(name)} and len(got) == 36
 
 
+def test_regions_of_common_words_are_not_shuffled(spark, capsys, monkeypatch):
+    # Made-up facilities; "каток" occurs in both regions, the other words in one.
+    known = spark.createDataFrame([(i, "каток", f"ул {i % 4}", None, 1 + i % 2) for i in range(40)], FACT_SCHEMA)
+    lost = spark.createDataFrame([(100 + i, "каток", f"{i}", None, None) for i in range(6)], FACT_SCHEMA)
+    predicted = _token_predictions(known, lost)
+    predicted.explain()
+    assert not re.search(r"hashpartitioning\(object_id#\d+L?, region_id#", capsys.readouterr().out)
+    want = {r[0]: (r[1], pytest.approx(r[2])) for r in predicted.collect()}
+    monkeypatch.setattr(suggest, "COMMON_WORDS", 1)
+    assert {r[0]: (r[1], r[2]) for r in _token_predictions(known, lost).collect()} == want and len(want) == 6
+
+
 def test_twins_vote_for_their_region(spark):
     # Made-up records: object 3 lost its region but has a stored twin in region 2.
     rows = [(1, "Каток", "ул. Ленина, 1", "01.01.2001", 1),
