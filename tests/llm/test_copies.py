@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regspark.llm import fingerprints, mixing, near_duplicates, text_search
-from regspark.llm.common import plain_words
+from regspark.llm.common import plain_words, staged
 
 
 def shingles(text):
@@ -198,3 +198,25 @@ def test_search_skips_blocks_below_the_best_score_so_far(monkeypatch):
     docs, scores = shard.top(np.array([0, 1]), np.ones(2), 1)
     assert docs.tolist() == [4 * size] and scores == pytest.approx([2 * 4 * 2.2 / 5.2])
     assert sum(read[1:]) < n_blocks  # of 2 * n_blocks postings; the first call lists the runs
+
+
+def test_many_queries_find_what_each_finds_alone(spark, monkeypatch):
+    # Made up for the test: two vocabularies, and one text that many documents repeat.
+    draw = random.Random(5)
+    texts = [" ".join(f"{'ab'[i % 2]}{int(draw.paretovariate(0.6)) % 900}" for _ in range(draw.choice((3, 40, 150))))
+             for i in range(700)] + ["a1 a2 a3 b1"] * 90 + ["", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(9)
+    queries = docs.where("doc_id % 10 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    monkeypatch.setattr(text_search, "SHARD_DOCS", 50)
+    monkeypatch.setattr(text_search, "COLUMNS", 40)
+    index = text_search.build_index(docs)
+    written = []
+    monkeypatch.setattr(text_search, "staged", lambda df, name: written.append((name, staged(df, name))) or written[-1][1])
+    together = text_search.search(index, queries, k=5).orderBy("query_id", "rank").collect()
+    lists = sum(df.count() for name, df in written if name == "shard-results")
+    monkeypatch.setattr(text_search, "FEW", 1000)
+    assert together == text_search.search(index, queries, k=5).orderBy("query_id", "rank").collect()
+    assert [r["doc_id"] for r in together if r["query_id"] == 780] == [700, 701, 702, 703, 704]
+    # A task hands on one list for each query, however many shards it reads.
+    assert index.count() > spark.sparkContext.defaultParallelism
+    assert lists <= 5 * queries.count() * spark.sparkContext.defaultParallelism
