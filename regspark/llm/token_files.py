@@ -38,6 +38,8 @@ from regspark.llm.common import text_or_empty
 NO_DOC_ID = -(2**63)
 # Words kept by a worker's encoder before it starts a new table; about 200 bytes each.
 CACHED_WORDS = 1_400_000
+# Stands between new words that are encoded together.
+MARK = "\x01"
 READ_ROWS = 20_000
 
 
@@ -67,21 +69,56 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.id_type, self.by_word = id_type, by_word
         self.known: dict[str, bytes] = {"": b""}
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.mark = mark[0] if len(mark) == 1 else None
+        self.closing = "".join(c for c in ".,;:!?" if self._parts_from_letters(c))
+
+    def _parts_from_letters(self, sign: str) -> bool:
+        """Whether the tokenizer never joins ``sign`` to the letters before it."""
+        split = self.tokenizer.pre_tokenizer
+        return split is not None and [at for _, at in split.pre_tokenize_str("ab" + sign)] == [(0, 2), (2, 3)]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.id_type).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, from one text of all of them: quicker than a text for each."""
+        if self.mark is not None:
+            ids = np.frombuffer(self._encode([f" {MARK} ".join(words)])[0], self.id_type)
+            ends = np.flatnonzero(ids == self.mark)
+            # There are more if a word has the mark's id as well.
+            if len(ends) == len(words) - 1:
+                size, found = ids.itemsize, ids.tobytes()
+                return [found[a:b] for a, b in zip([0, *((ends + 1) * size).tolist()],
+                                                   [*(ends * size).tolist(), len(found)])]
+        return self._encode(words)
+
+    def _learn(self, words: set[str]) -> None:
+        """Enter new words. Closing punctuation is encoded on its own: most such words are known without it."""
+        parts, whole = [], set()
+        for word in words:
+            core = word.rstrip(self.closing) if self.closing else word
+            if len(core) < len(word) and core and core[-1].isascii() and core[-1].isalpha():
+                parts.append((word, core, word[len(core):]))
+                whole.update(parts[-1][1:])
+            else:
+                whole.add(word)
+        if new := list(whole.difference(self.known)):
+            self.known.update(zip(new, self._encode_words(new)))
+        for word, core, signs in parts:
+            self.known[word] = self.known[core] + self.known[signs]
+
     def encode(self, text: str) -> bytes:
         if not self.by_word:
             return self._encode([text])[0]
         words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.known]
+        new = set(words).difference(self.known)
         if new:
             if len(self.known) + len(new) > CACHED_WORDS:
                 self.known = {"": b""}
-                new = list(set(words) - {""})
-            self.known.update(zip(new, self._encode(new)))
+                new = set(words) - {""}
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
 

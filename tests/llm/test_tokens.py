@@ -63,6 +63,21 @@ def test_token_files_hold_the_tokenizer_s_ids(docs, no_docs, rows, scratch):
     assert token_files.read_token_files(empty, f"{scratch}/b").count() == 0
 
 
+def test_new_words_are_encoded_together():
+    encoder, whole = (token_files.WordEncoder(tokenizer("word_bpe_49k.json"), "<u2", by_word) for by_word in (True, False))
+    calls, encode = [], encoder._encode
+    encoder._encode = lambda texts: calls.append(len(texts)) or encode(texts)
+    text = "Several new words, it's 12 of them:\nnaïve  cafés."
+    assert encoder.encode(text) == whole.encode(text)
+    assert calls == [1]
+    text = "new, them. words:"
+    assert encoder.encode(text) == whole.encode(text)
+    assert calls == [1]  # only the punctuation differs from known words
+    # Made up for the test: the mark itself, and punctuation that belongs to no word.
+    for text in ("words with the \x01 mark", "\x01", "!\x01! in\x01side", "it's... x.,! é. 3. a.b.", "", " \n "):
+        assert encoder.encode(text) == whole.encode(text)
+
+
 def all_paths(lattice, place):
     """Every way from a place to its word's end, with its log chance."""
     if place < 0:
