@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from regspark import schemas
 from regspark.functions.labels import merge_labels
 from regspark.operators import ingest, reports
-from regspark.plans.load import append_facts, append_rejects, insert_if_absent, number_rows
+from regspark.plans.load import append_facts, append_rejects, insert_if_absent, judged_copy, number_judged
 from regspark.plans.warehouse import FACILITIES_WITH_LINEAGE, Warehouse, create_tables
 from regspark.operators.sizing import broadcast_if_small
 from regspark.streaming.lines import decide_batch
@@ -89,13 +89,12 @@ def registry_load_handler(warehouse: Warehouse, stream_root: str, prefix: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         data = decide_batch(batch, f"{stream_root}/pending", batch_id)
-        classified = _classify(data).checkpoint(eager=True)
-        parsed = ingest.clean_rows(ingest.project_fields(classified))
+        judged = judged_copy(data)
         load_id = f"{prefix}-{batch_id}"
-        append_rejects(classified, warehouse, load_id)
+        append_rejects(judged, warehouse, load_id)
         facts = warehouse.read("facilities", FACILITIES_WITH_LINEAGE)
         if facts.where(F.col("load_id") == load_id).isEmpty():
-            numbered = number_rows(parsed, warehouse)
+            numbered = number_judged(judged, warehouse)
             insert_if_absent(numbered, warehouse)
             append_facts(numbered, warehouse, load_id)
 

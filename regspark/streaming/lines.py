@@ -70,7 +70,7 @@ def decide_batch(batch: DataFrame, state_root: str, batch_id: int) -> DataFrame:
     good: such files move to an append-only set (``final/batch=N``), written
     once, and only files still waiting for an earlier line stay in the state
     that each batch rewrites. A micro-batch can be read again from its
-    source, so only the per-file minimum is materialised.
+    source, so only the per-file minimum and its line are materialised.
     """
     spark = batch.sparkSession
     arrived = batch.select("file_id", "line_no", "raw").where(F.length("raw") > 0)
@@ -83,6 +83,7 @@ def decide_batch(batch: DataFrame, state_root: str, batch_id: int) -> DataFrame:
     smallest = smallest.checkpoint(eager=True)
     keyed = candidates.join(broadcast_if_small(smallest), "file_id")
     pending = keyed.where(F.col("line_no") == F.col("first_line_no")).select("file_id", "line_no", "raw")
+    pending = pending.checkpoint(eager=True)
     (pending.where(F.col("line_no") == 1)
      .select("file_id", F.col("line_no").alias("header_line_no"))
      .write.mode("overwrite").parquet(f"{state_root.rstrip('/')}/final/batch={batch_id}"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from regspark import jobs, schemas
 from regspark.operators import files, ingest
+from regspark.plans import load
 from regspark.plans.load import load_registry
 from regspark.plans.warehouse import Warehouse
 from regspark.streaming import jobs as stream_jobs
@@ -38,6 +39,23 @@ def lines_schema():
     return schemas.nullable(schemas.REGISTRY_LINES)
 
 
+def test_batches_are_numbered_in_order_from_one_copy_without_moving_rows_again(spark, scratch, shuffled_chunks, monkeypatch):
+    lines = spark.createDataFrame([r for chunk in shuffled_chunks[1] for r in chunk], lines_schema())
+    monkeypatch.setattr(load, "LEAST_LINES", 100)  # several parts, each with accepted and refused lines
+    warehouse = Warehouse(spark, f"{scratch}/warehouse")
+    load.create_tables(warehouse)
+    judged = load.judged_copy(ingest.data_lines(lines))
+    assert len(judged.inputFiles()) > 1
+    numbered = load.number_judged(judged, warehouse)
+    expected = load.number_rows(ingest.parse_registry_lines(lines), warehouse)
+    assert _rows(numbered, expected.columns) == _rows(expected, expected.columns)
+    refused = ingest.reject_rows(ingest.classify_registry_lines(lines))
+    assert _rows(ingest.reject_rows(judged), refused.columns) == _rows(refused, refused.columns)
+    assert judged.where("line is not null and name is not null").isEmpty()
+    assert "hashpartitioning" not in numbered._jdf.queryExecution().toString()
+    assert "rangepartitioning" not in numbered._jdf.queryExecution().toString()
+
+
 def test_line_counts_survive_restarts(spark, scratch, shuffled_chunks):
     lines, chunks = shuffled_chunks
     source, root = f"{scratch}/source", f"{scratch}/stream"
