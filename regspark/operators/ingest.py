import_in_rounds: read the lines once, not once for each year

Symptom: each yearly round read all delivered lines four times, so the work grew with lines times years.
Evidence: 41,960,289 rows read for 1.38 million lines in 30 files, 2,016,449 for 138,000 lines in 4 files.
Fix: the lines of files still to load are copied once, with a folder for each year, and a round reads only its own folder; known file ids are handed on instead of searched for again, and stored facts are looked through only for files without a log entry of their commit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1074 -> 1027 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 7.83 -> 4.09 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 109 -> 268 MB; at 6 GB of input CPU 3921 -> 3634 s, shuffle 7.84 -> 7.83 GB, spill 0.00 -> 0.00 GB, read 46.68 -> 24.29 GB, longest task 22 -> 30 s, peak JVM execution memory of a task 218 -> 537 MB; with hot keys, at 1 GB of input CPU 1161 -> 1043 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 7.83 -> 4.09 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 109 -> 268 MB.

@@ -36,16 +36,18 @@ def scan_encoded_lines(lines: DataFrame) -> DataFrame:
                         has_unmapped_byte(line).alias("bad"))
 
 
-def header_positions(lines: DataFrame, search_lines: int = HEADER_SEARCH_LINES) -> DataFrame:
+def header_positions(lines: DataFrame, search_lines: int = HEADER_SEARCH_LINES,
+                     files: DataFrame | None = None) -> DataFrame:
     """One row per file: ``header_line_no``, its first line with at least one byte.
 
-    Files without any non-empty line get no row. The result is materialised.
+    Files without any non-empty line get no row. The result is materialised. ``files``
+    has the ``file_id`` of each file once; without it the lines are read once more for them.
     """
     nonempty = F.length("raw") > 0
     early = (lines.where((F.col("line_no") <= search_lines) & nonempty)
              .groupBy("file_id").agg(F.min("line_no").alias("header_line_no")))
     early = materialize(early)
-    files = lines.select("file_id").distinct()
+    files = files if files is not None else lines.select("file_id").distinct()
     pending = files.join(broadcast_if_small(early), "file_id", "left_anti")
     if pending.isEmpty():
         return early

@@ -146,9 +146,9 @@ def append_facts(numbered: DataFrame, warehouse: Warehouse, load_id: str) -> Dat
     return warehouse.loaded_rows(load_id)
 
 
-def classified_copy(lines: DataFrame) -> DataFrame:
+def classified_copy(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """All data lines with their fields and outcome, parsed once into a table of their own."""
-    return written_copy(ingest.classify_registry_lines(lines), "classified-lines")
+    return written_copy(ingest.classify_registry_lines(lines, headers), "classified-lines")
 
 
 def append_rejects(classified: DataFrame, warehouse: Warehouse, load_id: str) -> None:
@@ -218,19 +218,22 @@ def committed_files(warehouse: Warehouse) -> DataFrame:
     """Files with a committed load: by the log, or by facts whose log entry was lost."""
     log = warehouse.read("load_log")
     by_log = log.where(F.col("event") == "committed").select("file_id").distinct()
-    loads = warehouse.read("facilities", FACILITIES_WITH_LINEAGE).select("file_id", "load_id").distinct()
-    return by_log.unionByName(of_logged_loads(loads, log).select("file_id")).distinct()
+    # Only facts of files without such an entry can add one; with no such file, Spark skips their scan.
+    unsettled = log.join(broadcast_if_small(by_log), "file_id", "left_anti")
+    loads = warehouse.read("facilities", FACILITIES_WITH_LINEAGE).select("file_id", "load_id")
+    return by_log.unionByName(of_logged_loads(loads, unsettled).select("file_id")).distinct()
 
 
 def resume_registry_load(lines: DataFrame, files: DataFrame, warehouse: Warehouse,
-                         load_id: str | None = None) -> DataFrame:
+                         load_id: str | None = None, file_ids: DataFrame | None = None) -> DataFrame:
     """Load the files that have no committed load yet, in arrival order, each at most once.
 
     The log gets a 'started' event per file, then come the rejected lines, then the
     facts of all pending files in one job (all or none), then a 'committed' event per
     file, or a 'failed' one with the error. A stop between the facts and the log is
     repaired on the next run: files whose facts are stored count as committed and
-    get their event.
+    get their event. ``file_ids`` has the ``file_id`` of each file in ``lines`` once;
+    without it the lines are read once more for them.
     """
     load_id = load_id or uuid.uuid4().hex
     create_tables(warehouse)
@@ -245,7 +248,7 @@ def resume_registry_load(lines: DataFrame, files: DataFrame, warehouse: Warehous
         repaired = with_positions(lost, ["file_id"], name="run_id", start=start_run)
         warehouse.append("load_log", log_events(repaired, "committed", "recovered from stored facts",
                                                  dt.datetime.now()))
-    all_files = lines.select("file_id").distinct()
+    all_files = file_ids if file_ids is not None else lines.select("file_id").distinct()
     pending = all_files.join(broadcast_if_small(done), "file_id", "left_anti")
     order = broadcast_if_small(file_order(files.dropDuplicates(["file_id"])))
     unknown = F.struct(F.lit(True).alias("unknown"),
@@ -269,8 +272,9 @@ def resume_registry_load(lines: DataFrame, files: DataFrame, warehouse: Warehous
 
 def _load_pending(lines: DataFrame, pending: DataFrame, warehouse: Warehouse, load_id: str) -> DataFrame:
     """Store the rejects, new regions and facts of the ``pending`` files (file_id, order_key)."""
-    todo = lines.join(broadcast_if_small(pending.select("file_id", "order_key")), "file_id")
-    classified = classified_copy(todo.select("file_id", "line_no", "raw"))
+    todo = (lines.join(broadcast_if_small(pending.select("file_id", "order_key")), "file_id")
+            .select("file_id", "line_no", "raw"))
+    classified = classified_copy(todo, ingest.header_positions(todo, files=pending.select("file_id")))
     parsed = ingest.clean_rows(ingest.project_fields(classified)).join(
         broadcast_if_small(pending.select("file_id", "order_key")), "file_id")
     numbered = number_rows(parsed, warehouse, order_cols=("order_key", "file_id", "line_no"), stored_input=True)

@@ -137,6 +137,18 @@ def test_resume_after_a_plain_import_skips_no_file(spark, scratch):
     assert warehouse.facilities().count() == 5
 
 
+def test_stored_facts_stand_in_for_a_lost_log_entry(spark, scratch):
+    warehouse = Warehouse(spark, scratch)
+    at = dt.datetime(2024, 1, 1)
+    warehouse.append("load_log", spark.createDataFrame(
+        [(1, 1, "started", at, "load x"), (1, 1, "committed", at, None), (2, 2, "started", at, "load x"),
+         (3, 3, "started", at, "load x"), (4, 4, "started", at, "load y")], schemas.nullable(schemas.LOAD_LOG)))
+    warehouse.append("facilities", spark.createDataFrame(
+        [(n, "n", "a", "d", 1, file_id, n, "R", "x") for n, file_id in enumerate([1, 2, 2, 4, 5], start=1)],
+        FACILITIES_WITH_LINEAGE))
+    assert sorted(r["file_id"] for r in load.committed_files(warehouse).collect()) == [1, 2]
+
+
 def test_a_stop_before_the_facts_repeats_no_reject(spark, scratch, monkeypatch):
     warehouse = Warehouse(spark, scratch)
     lines = _lines(spark, [*_file(1, 2), (1, 9, b"no delimiter")])

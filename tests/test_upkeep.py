@@ -9,6 +9,7 @@ import pytest
 
 from regspark import schemas
 from regspark.operators import history, ingest, integrity
+from regspark.plans import rounds
 from regspark.plans.export import export_registry
 from regspark.plans.load import load_registry
 from regspark.plans.merge import merge_registry
@@ -121,6 +122,37 @@ def test_rounds_lose_and_double_nothing(spark, scratch):
     assert warehouse.regions().count() == 2
 
 
+def test_a_round_reads_only_its_own_lines(spark, scratch, capsys, monkeypatch):
+    lines = _lines(spark, {1: ["1,n1,R,a,d"], 2: ["1,n2,R,a,d", "1,n2,R,a,d"], 3: ["junk"]})
+    files = _files(spark, [(1, None, dt.datetime(2024, 1, 1)), (2, None, dt.datetime(2022, 1, 1))])
+    read, resume = [], rounds.resume_registry_load
+
+    def watched(delivered, *args, **kwargs):
+        capsys.readouterr()
+        delivered.explain()
+        read.append((capsys.readouterr().out.partition("PartitionFilters: [")[2].partition("]")[0],
+                     sorted(r["line_no"] for r in delivered.collect())))
+        return resume(delivered, *args, **kwargs)
+
+    monkeypatch.setattr(rounds, "resume_registry_load", watched)
+    warehouse = Warehouse(spark, scratch)
+    want = [(1, 2024, 1, 0), (2, 2022, 2, 0), (3, None, 0, 1)]
+    assert _values(import_in_rounds(lines, files, warehouse)) == want
+    assert [n for _, n in read] == [[1, 2, 3], [1, 2], [1, 2]]
+    assert "2022" in read[0][0] and "2024" in read[1][0] and "isnull(round" in read[2][0]
+    assert _values(import_in_rounds(lines, files, warehouse)) == want
+    assert [n for _, n in read[3:]] == [[], [], []]
+
+
+def test_rounds_take_late_headers_repeats_and_unknown_files(spark, scratch):
+    empty = [(1, n, bytearray()) for n in range(1, 70)]
+    lines = spark.createDataFrame([*empty, (1, 70, bytearray(b"header")), (1, 71, bytearray(b"1,n1,R,a,d")),
+                                   (1, 71, bytearray(b"1,n1,R,a,d")), (2, 1, bytearray())],
+                                  "file_id long, line_no long, raw binary")
+    got = import_in_rounds(lines, _files(spark, []), Warehouse(spark, scratch))
+    assert _values(got) == [(1, None, 2, 0), (2, None, 0, 0)]
+
+
 def test_growth_counts_valid_dates_by_year(spark):
     facts = _facts(spark, [(i, "n", "a", date, 1) for i, date in enumerate(
         ["01.02.2020", "2020-03-04 23:59", "29.02.2021", "31.12.2021", "н/д", None, "01.01.2022  10:00", "01.01.2019\n"])]
