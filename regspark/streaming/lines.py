@@ -75,18 +75,18 @@ def decide_batch(batch: DataFrame, state_root: str, batch_id: int) -> DataFrame:
     spark = batch.sparkSession
     arrived = batch.select("file_id", "line_no", "raw").where(F.length("raw") > 0)
     finals = broadcast_if_small(read_final_headers(spark, state_root, batch_id))
-    settled = (arrived.join(finals, "file_id")
-               .where(F.col("line_no") > F.col("header_line_no")).select("file_id", "line_no", "raw"))
-    open_lines = arrived.join(finals, "file_id", "left_anti")
-    candidates = read_state(spark, state_root, batch_id - 1).unionByName(open_lines)
-    smallest = candidates.groupBy("file_id").agg(F.min("line_no").alias("first_line_no"))
+    waiting = read_state(spark, state_root, batch_id - 1)
+    candidates = waiting.unionByName(arrived.join(finals, "file_id", "left_anti"))
+    smallest = candidates.groupBy("file_id").agg(F.min("line_no").alias("header_line_no"))
     smallest = smallest.checkpoint(eager=True)
-    keyed = candidates.join(broadcast_if_small(smallest), "file_id")
-    pending = keyed.where(F.col("line_no") == F.col("first_line_no")).select("file_id", "line_no", "raw")
+    pending = (candidates.join(broadcast_if_small(smallest), "file_id")
+               .where(F.col("line_no") == F.col("header_line_no")).select("file_id", "line_no", "raw"))
     pending = pending.checkpoint(eager=True)
     (pending.where(F.col("line_no") == 1)
      .select("file_id", F.col("line_no").alias("header_line_no"))
      .write.mode("overwrite").parquet(f"{state_root.rstrip('/')}/final/batch={batch_id}"))
     pending.where(F.col("line_no") > 1).write.mode("overwrite").parquet(state_path(state_root, batch_id))
-    decided = keyed.where(F.col("line_no") > F.col("first_line_no")).select("file_id", "line_no", "raw")
-    return decided.unionByName(settled)
+    # A file is either final or still open, so one pass over the lines serves both.
+    headers = broadcast_if_small(finals.unionByName(smallest))
+    return (waiting.unionByName(arrived).join(headers, "file_id")
+            .where(F.col("line_no") > F.col("header_line_no")).select("file_id", "line_no", "raw"))

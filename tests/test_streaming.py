@@ -14,6 +14,7 @@ from regspark.plans.load import load_registry
 from regspark.plans.warehouse import Warehouse
 from regspark.streaming import jobs as stream_jobs
 from regspark.streaming import running
+from regspark.streaming.lines import decide_batch
 from tests.conftest import data_root
 
 
@@ -56,6 +57,21 @@ def test_batches_are_numbered_in_order_from_one_copy_without_moving_rows_again(s
     assert "rangepartitioning" not in numbered._jdf.queryExecution().toString()
 
 
+def test_a_batch_is_decided_in_one_pass_over_final_and_waiting_files(spark, scratch):
+    batches = [[(1, 1), (1, 3), (2, 5), (2, 5), (2, 7), (3, 4)], [(1, 2), (1, 2), (2, 6), (2, 3), (4, 1), (3, 4)], [(2, 1), (3, 9)]]
+    decided = []
+    for number, rows in enumerate(batches):
+        source = f"{scratch}/arrived-{number}"
+        made = [(f, n, bytearray(f"line {f} {n}", "ascii")) for f, n in rows] + [(1, 90 + number, bytearray())]
+        spark.createDataFrame(made, lines_schema()).write.parquet(source)
+        data = decide_batch(spark.read.parquet(source), f"{scratch}/pending", number)
+        decided.append(sorted((r["file_id"], r["line_no"]) for r in data.collect()))
+    assert decided == [[(1, 3), (2, 7)], [(1, 2), (1, 2), (2, 5), (2, 5), (2, 6)], [(2, 3), (3, 9)]]
+    plan = data._jdf.queryExecution().optimizedPlan().toString()
+    # One scan of the waiting lines and one of the batch.
+    assert len([x for x in plan.splitlines() if "Relation [" in x and "raw#" in x]) == 2
+
+
 def test_line_counts_survive_restarts(spark, scratch, shuffled_chunks):
     lines, chunks = shuffled_chunks
     source, root = f"{scratch}/source", f"{scratch}/stream"
