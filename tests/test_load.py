@@ -130,6 +130,22 @@ def test_repeated_object_ids_are_refused(spark, scratch):
         append_facts(twice, warehouse, "x")
 
 
+def test_only_the_end_of_the_store_is_searched_for_the_id_before_new_ones(spark, scratch):
+    def near(ids, new):
+        rows = spark.createDataFrame([(i,) for i in ids], "object_id long")
+        return load.largest_id_near(rows, "object_id", new)
+
+    assert (near([1, 5, 5, None], 6), near([1, 5], 5), near([], 1), near([-4], 1)) == (5, 5, 0, -4)
+    assert near([1, 5], 7) != 6 and near([], 2) != 1
+    warehouse = Warehouse(spark, scratch)
+    load_registry(_lines(spark, _file(1, 2)), warehouse)
+    gap = warehouse.loaded_rows("none").unionByName(spark.createDataFrame(
+        [(2, 2, 4, "n", "R", "a", "d", 1)], warehouse.loaded_rows("none").schema)).drop("region_id")
+    with pytest.raises(ValueError, match="not dense"):
+        append_facts(gap, warehouse, "x")
+    assert append_facts(gap.withColumn("object_id", F.lit(3).cast("long")), warehouse, "x").count() == 1
+
+
 def test_resume_after_a_plain_import_skips_no_file(spark, scratch):
     warehouse = Warehouse(spark, scratch)
     load_registry(_lines(spark, _file(1, 2)), warehouse)  # numbers its files on its own
